@@ -111,7 +111,7 @@ def cascade_delete(tables: dict[str, Table], rels: list[Relationship], root: str
     Tables are visited parents first.  A child row goes when any of its foreign keys names a removed
     parent key.  Returns (removed keys per table, surviving rows per table).
     """
-    order = _parents_first(list(tables), rels)
+    order = parents_first(list(tables), rels)
     removed: dict[str, DataFrame] = {root: root_keys.select(F.col(root_keys.columns[0]).alias("id")).distinct()}
     survivors: dict[str, DataFrame] = {}
     for name in order:
@@ -137,7 +137,7 @@ def cascade_delete(tables: dict[str, Table], rels: list[Relationship], root: str
     return removed, survivors
 
 
-def _parents_first(names: list[str], rels: list[Relationship]) -> list[str]:
+def parents_first(names: list[str], rels: list[Relationship]) -> list[str]:
     order, seen = [], set()
 
     def visit(n, stack=()):
@@ -146,7 +146,7 @@ def _parents_first(names: list[str], rels: list[Relationship]) -> list[str]:
         if n in stack:
             raise ValueError(f"foreign keys form a cycle through {n}")
         for r in rels:
-            if r.child == n and r.parent != n:
+            if r.child == n and r.parent != n and r.parent in names:
                 visit(r.parent, stack + (n,))
         seen.add(n)
         order.append(n)
