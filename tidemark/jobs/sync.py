@@ -184,3 +184,20 @@ def apply_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_changes(tables.visit_changes(spark, tables_dir))
     table.merge(latest, seq="lsn", deleted=F.col("op") == "d", ties_win=False)
     return table.read()
+
+
+FIRST_RUN_AT = 1751328000 + 1800  # the first run after the export, 2025-07-01 00:30 UTC
+RUN_INTERVAL = 1800
+RUNS = 336  # a week of 30-minute runs
+
+
+def replay_sync_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up the replica by replaying a week of 30-minute syncs over the change feed.
+
+    Each run sees the export with every change committed by its time applied, and appends its lanes to
+    the replica so far.  See :mod:`tidemark.plans.replay` for how the runs are evaluated together.
+    """
+    from tidemark.plans.replay import replay_runs
+    target = tables.visit_target(spark, tables_dir)
+    return replay_runs(tables.visit_source(spark, tables_dir), tables.visit_changes(spark, tables_dir),
+                       lanes.read_marks(target), FIRST_RUN_AT, RUN_INTERVAL, RUNS)

@@ -31,10 +31,12 @@ class CurrentTable:
             return None
         return self.spark.read.parquet(self.location)
 
-    def _resolved_with_meta(self) -> DataFrame | None:
+    def _resolved_with_meta(self, keys: DataFrame | None = None) -> DataFrame | None:
         stored = self._stored()
         if stored is None:
             return None
+        if keys is not None:
+            stored = stored.join(keys, self.key, "left_semi")
         w = Window.partitionBy(self.key).orderBy(F.col(SEQ).desc_nulls_last(), F.col(BATCH).desc())
         return stored.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
@@ -53,7 +55,7 @@ class CurrentTable:
         """
         ch = changes.select(*self.columns, F.col(seq).cast("bigint").alias(SEQ),
                             (deleted if deleted is not None else F.lit(False)).alias(DELETED))
-        current = self._resolved_with_meta()
+        current = self._resolved_with_meta(ch.select(self.key).distinct())
         if current is not None:
             cur = current.select(*[F.col(c).alias(f"_cur_{c}") for c in self.columns],
                                  F.col(SEQ).alias("_cur_seq"), F.col(DELETED).alias("_cur_del"))
