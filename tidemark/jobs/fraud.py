@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs import tables
 from tidemark.operators import fraud
+from tidemark.session import new_work_dir
 
 
 def held_out(id_col: str = "id"):
@@ -15,7 +17,12 @@ def held_out(id_col: str = "id"):
 
 
 def fraud_flag_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the training visits' is_fraud flag and score every held-out visit (one row per id)."""
+    """Train on the training visits' is_fraud flag and score every held-out visit (one row per id).
+
+    The fitted pipeline is saved to the shared work area and scoring uses the saved copy, which is
+    what a scheduled scorer would load; the copy also carries no training summary into the tasks.
+    """
     visits = tables.visit_source(spark, tables_dir).dropDuplicates(["id"])
-    model = fraud.train(visits.filter(~held_out()))
-    return fraud.score(model, visits.filter(held_out()))
+    path = new_work_dir(spark, "fraud_model")
+    fraud.train(visits.filter(~held_out())).write().save(path)
+    return fraud.score(PipelineModel.load(path), visits.filter(held_out()))

@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +55,12 @@ def _pipeline(feature_frame: DataFrame) -> Pipeline:
 
 
 def train(visits: DataFrame) -> PipelineModel:
-    f = features(visits)
-    return _pipeline(f).fit(f)
+    """Fit the pipeline; the feature rows are kept (memory, then disk) across its passes."""
+    f = features(visits).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _pipeline(f).fit(f)
+    finally:
+        f.unpersist()
 
 
 def score(model: PipelineModel, visits: DataFrame) -> DataFrame:
