@@ -67,6 +67,8 @@ class CurrentTable:
             tie = F.col(SEQ).eqNullSafe(F.col("_cur_seq")) & ~same if ties_win else F.lit(False)
             unknown = F.col(f"_cur_{self.key}").isNull()
             ch = j.filter(unknown & ~F.col(DELETED) | newer | tie).select(*self.columns, SEQ, DELETED)
+        else:
+            ch = ch.filter(~F.col(DELETED))  # deleting an unknown key changes nothing
         batch = len(self.batches())
         obs = Observation(f"merge_{batch}")
         ch.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
