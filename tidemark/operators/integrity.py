@@ -67,21 +67,33 @@ def not_null_violations(tables: list[Table], required: dict[str, list[str]] | No
     return _union(frames).distinct()
 
 
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str = "id") -> DataFrame:
+    """Distinct non-NULL values of ``child.column`` that name no parent key (one column, ``_orphan``).
+
+    Both sides are reduced to distinct keys first, with map-side combining, so a value carried by a
+    third of the child rows (a walk-in account, a busy branch) costs one row per task, not a hot task.
+    """
+    values = child.select(F.col(column).alias("_orphan")).filter(F.col("_orphan").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
+    return values.join(keys, F.col("_orphan") == F.col("_parent_key"), "left_anti")
+
+
 def fk_orphans(tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
     """(table_name, id, column_name, value) of child rows whose non-NULL key matches no parent key.
 
-    Matching is exact (case, white space and Unicode count), so '' is an orphan.
+    Matching is exact (case, white space and Unicode count), so '' is an orphan.  The orphan values are
+    found on distinct keys; only then are the child rows carrying them picked out, a join against a
+    table no larger than the set of bad values, which Spark broadcasts when its size estimate allows.
     """
     frames = []
     for r in rels:
         child = tables[r.child]
-        parent = tables[r.parent].df.select(F.col(r.parent_key).alias("_parent_key"))
+        bad = orphan_values(child.df, r.column, tables[r.parent].df, r.parent_key)
         key = child.spec.key[0]
-        orphans = (child.df.select(F.col(key).alias("id"), F.col(r.column).alias("value"))
-                   .filter(F.col("value").isNotNull())
-                   .join(parent, F.col("value") == F.col("_parent_key"), "left_anti"))
-        frames.append(orphans.select(F.lit(r.child).alias("table_name"), "id",
-                                     F.lit(r.column).alias("column_name"), "value"))
+        rows = (child.df.select(F.col(key).alias("id"), F.col(r.column).alias("value"))
+                .join(bad, F.col("value") == F.col("_orphan"), "left_semi"))
+        frames.append(rows.select(F.lit(r.child).alias("table_name"), "id",
+                                  F.lit(r.column).alias("column_name"), "value"))
     return _union(frames).distinct()
 
 
@@ -92,15 +104,18 @@ def pk_duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def orphan_flags(df: DataFrame, tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
-    """Add ``_orphan_<column>`` booleans: the column is non-NULL and names no parent row."""
+    """Add ``_orphan_<column>`` booleans: the column is non-NULL and names no parent row.
+
+    Each flag comes from a left join with that column's orphan values (see :func:`orphan_values`),
+    never with the parent table itself, so a hot key is not shuffled into one task.
+    """
     out = df
     for i, r in enumerate(rels):
-        tag = f"_hit_{i}"
-        parent = (tables[r.parent].df.select(F.col(r.parent_key).alias(f"_pk_{i}")).distinct()
-                  .withColumn(tag, F.lit(True)))
-        out = (out.join(parent, F.col(r.column) == F.col(f"_pk_{i}"), "left")
-               .withColumn(f"_orphan_{r.column}", F.col(r.column).isNotNull() & F.col(tag).isNull())
-               .drop(f"_pk_{i}", tag))
+        bad = orphan_values(df, r.column, tables[r.parent].df, r.parent_key).withColumnRenamed(
+            "_orphan", f"_bad_{i}")
+        out = (out.join(bad, F.col(r.column) == F.col(f"_bad_{i}"), "left")
+               .withColumn(f"_orphan_{r.column}", F.col(f"_bad_{i}").isNotNull())
+               .drop(f"_bad_{i}"))
     return out
 
 
