@@ -35,6 +35,7 @@ PAIRS = [
     (quality.dedupe_source_extract, quality.DEDUPE_SOURCE_EXTRACT_SQL),
     (quality.cascade_delete_branch, quality.CASCADE_DELETE_BRANCH_SQL),
     (quality.erase_customer, quality.ERASE_CUSTOMER_SQL),
+    (quality.branch_mismatches, quality.BRANCH_MISMATCHES_SQL),
     (drift.verify_load, drift.VERIFY_LOAD_SQL),
     (drift.drift_summary, drift.DRIFT_SUMMARY_SQL),
     (drift.stale_column_diffs, drift.STALE_COLUMN_DIFFS_SQL),

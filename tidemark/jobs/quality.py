@@ -226,3 +226,31 @@ def erase_customer(spark: SparkSession, tables_dir: str, customer_id: str = WALK
         counts.append((name, int(obs.get["removed"])))
     return spark.createDataFrame(counts, "table_name string, removed_rows bigint")
 
+
+
+BRANCH_MISMATCHES_SQL = """
+WITH v AS (SELECT DISTINCT id, branch_id, store_id, cashier_id FROM visit_source)
+SELECT v.id, 'store_id' AS column_name, v.branch_id AS visit_branch, s.branch_id AS other_branch
+FROM v JOIN stores s ON s.id = v.store_id WHERE s.branch_id IS DISTINCT FROM v.branch_id
+UNION ALL
+SELECT v.id, 'cashier_id', v.branch_id, c.branch_id
+FROM v JOIN cashiers c ON c.id = v.cashier_id WHERE c.branch_id IS DISTINCT FROM v.branch_id
+"""
+
+
+def branch_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits whose store or cashier belongs to another branch than the visit itself.
+
+    Such visits point at data-entry or sync problems and distort per-branch reports.  The visits are
+    joined with the two dimensions by key; Spark broadcasts a dimension when its size estimate allows.
+    """
+    visits = (tables.visit_source(spark, tables_dir).select("id", "branch_id", "store_id", "cashier_id")
+              .dropDuplicates(["id"]))
+    frames = []
+    for column, dim in (("store_id", tables.stores(spark, tables_dir)), ("cashier_id", tables.cashiers(spark, tables_dir))):
+        d = dim.select(F.col("id").alias("_dim_id"), F.col("branch_id").alias("other_branch"))
+        j = visits.join(d, F.col(column) == F.col("_dim_id"))
+        frames.append(j.filter(~F.col("other_branch").eqNullSafe(F.col("branch_id")))
+                      .select("id", F.lit(column).alias("column_name"), F.col("branch_id").alias("visit_branch"),
+                              "other_branch"))
+    return frames[0].unionByName(frames[1])

@@ -72,6 +72,15 @@ def microbatch_sync(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger
     return _start(rows, "microbatch_sync", checkpoint, trigger, "append", lambda df, bid: sink.write(df, bid))
 
 
+def _latest_struct():
+    """Greatest lsn first; among deliveries of one lsn, the first extract (smallest extract_id)."""
+    return F.max(F.struct(F.col("lsn"), (-F.col("extract_id")).alias("neg_extract"), F.col("op"),
+                          *[F.col(f"`{c}`") for c in VISIT_COLUMNS if c != "id"]))
+
+
+_VISIT_FIELDS = [c for c in VISIT_COLUMNS if c != "id"]
+
+
 def current_state(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict = ALL_AVAILABLE
                   ) -> StreamingQuery:
     """Keep, per visit, the change with the greatest lsn seen so far (state: one row per visit).
@@ -79,21 +88,19 @@ def current_state(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger:
     Ordering is by lsn, never by arrival, so a late-landing older change cannot replace a newer state.
     Each micro-batch emits the visits whose state changed.
     """
-    best = F.max(F.struct(F.col("lsn"), F.col("op"), *[F.col(f"`{c}`") for c in VISIT_COLUMNS if c != "id"]))
-    agg = stream.groupBy("id").agg(best.alias("_s")).select(
-        "id", "_s.lsn", "_s.op", *[F.col(f"_s.`{c}`") for c in VISIT_COLUMNS if c != "id"])
+    agg = stream.groupBy("id").agg(_latest_struct().alias("_s")).select(
+        "id", F.col("_s.lsn").alias("lsn"), (-F.col("_s.neg_extract")).alias("extract_id"), "_s.op",
+        *[F.col(f"_s.`{c}`") for c in _VISIT_FIELDS])
     return _start(agg, "current_state", checkpoint, trigger, "update", lambda df, bid: sink.write(df, bid))
 
 
 def read_current_state(sink: BatchSink) -> DataFrame:
     """Resolve the emitted states: per visit the greatest lsn; visits deleted last are absent."""
-    schema = T.StructType([T.StructField("lsn", T.LongType()), T.StructField("op", T.StringType())]
-                          + list(VISITS.schema.fields))
-    emitted = sink.read(schema)
-    best = F.max(F.struct(F.col("lsn"), F.col("op"), *[F.col(f"`{c}`") for c in VISIT_COLUMNS if c != "id"]))
-    top = emitted.groupBy("id").agg(best.alias("_s"))
+    schema = T.StructType([T.StructField("lsn", T.LongType()), T.StructField("extract_id", T.LongType()),
+                           T.StructField("op", T.StringType())] + list(VISITS.schema.fields))
+    top = sink.read(schema).groupBy("id").agg(_latest_struct().alias("_s"))
     return (top.filter(F.col("_s.op") != "d")
-            .select(F.col("_s.lsn").alias("lsn"), "id", *[F.col(f"_s.`{c}`") for c in VISIT_COLUMNS if c != "id"]))
+            .select(F.col("_s.lsn").alias("lsn"), "id", *[F.col(f"_s.`{c}`") for c in _VISIT_FIELDS]))
 
 
 def first_deliveries(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict = ALL_AVAILABLE
@@ -158,9 +165,8 @@ def cdc_to_replica(stream: DataFrame, table: CurrentTable, checkpoint: str, trig
     changes newer than the stored state, so replays and late older changes are harmless.
     """
     def apply(df: DataFrame, _bid: int) -> None:
-        best = F.max(F.struct(F.col("lsn"), F.col("op"), *[F.col(f"`{c}`") for c in VISIT_COLUMNS if c != "id"]))
-        latest = (df.groupBy("id").agg(best.alias("_s"))
-                  .select("id", "_s.lsn", "_s.op", *[F.col(f"_s.`{c}`") for c in VISIT_COLUMNS if c != "id"]))
+        latest = (df.groupBy("id").agg(_latest_struct().alias("_s"))
+                  .select("id", "_s.lsn", "_s.op", *[F.col(f"_s.`{c}`") for c in _VISIT_FIELDS]))
         table.merge(fill_nulls(latest.select(*VISIT_COLUMNS), VISITS)
                     .join(latest.select("id", "lsn", "op"), "id"),
                     seq="lsn", deleted=F.col("op") == "d", ties_win=False)
