@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.jobs import tables
 from tidemark.operators import lanes
 from tidemark.operators.conform import conform_schema, fill_defaults
+from tidemark.operators.inspect import preview
 from tidemark.sources.tables import split_read, table_path
 from tidemark.spec import VISIT_COLUMNS, VISIT_SCHEMA, VISITS
 
@@ -161,4 +161,4 @@ PREVIEW_SOURCE_SQL = "SELECT * FROM visit_source ORDER BY id LIMIT 10"
 
 def preview_source(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Ten source rows, the first by id, for a quick repeatable look (a top-k, not a full sort)."""
-    return tables.visit_source(spark, tables_dir).orderBy(F.col("id").asc()).limit(n)
+    return preview(tables.visit_source(spark, tables_dir), n, ["id"])

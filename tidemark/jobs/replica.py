@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.jobs import tables
 from tidemark.jobs.tables import VISIT_COLS_SQL
 from tidemark.operators import versions
+from tidemark.operators.inspect import preview
 from tidemark.spec import VISIT_COLUMNS
 
 SNAPSHOT_AS_OF = 1746057600  # 2025-05-01 00:00 UTC
@@ -113,8 +113,7 @@ LIMIT 10
 
 def preview_target(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Ten replica rows, first in the order of all 21 columns, for a quick repeatable look."""
-    return (tables.visit_target(spark, tables_dir)
-            .orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in VISIT_COLUMNS]).limit(n))
+    return preview(tables.visit_target(spark, tables_dir), n, VISIT_COLUMNS)
 
 
 CHANGED_VISIT_HISTORY_SQL = """

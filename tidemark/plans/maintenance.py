@@ -23,6 +23,12 @@ def sorted_write(df: DataFrame, path: str, sort_columns: list[str], partitions:
      .write.mode(mode).parquet(path))
 
 
+def sorted_append(df: DataFrame, path: str, sort_columns: list[str] | tuple[str, ...] = ("id", "created_at",
+                                                                                      "updated_at")) -> None:
+    """Append rows as new files that are key-ordered like :func:`sorted_write`; earlier files stay."""
+    sorted_write(df, path, list(sort_columns), mode="append")
+
+
 def compact(replica: ParquetReplica, state_dir: str, new_location: str,
             sort_columns: tuple[str, ...] = ("id", "created_at", "updated_at")) -> ParquetReplica:
     """Rewrite the replica with every distinct row once, then switch readers to the rewrite.

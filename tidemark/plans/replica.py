@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.operators.lanes import Marks, read_marks
 from tidemark.session import exists
-from tidemark.sources.jdbc import Connection, jdbc_append, jdbc_table_scan
+from tidemark.sources.jdbc import Connection, jdbc_append, jdbc_query_scan, jdbc_table_scan, marks_query
 from tidemark.sources.tables import read_declared
 from tidemark.spec import VISIT_SCHEMA
 
@@ -47,6 +48,10 @@ class ParquetReplica:
             out = df if out is None else out.unionByName(df)
         return out
 
+    def marks(self, spec) -> Marks:
+        """The sync marks, from one aggregate over the stored files (an absent replica is empty)."""
+        return read_marks(self.read(), spec)
+
     def append(self, df: DataFrame) -> None:
         """Append rows; the first append creates the table.  With ``sort_columns`` each written file is
         range partitioned and sorted on them, so readers can skip files by key."""
@@ -77,6 +82,16 @@ class JdbcReplica:
                 return None
             raise
 
+    def marks(self, spec) -> Marks:
+        """The sync marks, computed inside the database; an absent table is an empty replica."""
+        try:
+            row = jdbc_query_scan(self.spark, self.conn, marks_query(self.table, spec.created, spec.updated)).first()
+        except Exception as e:
+            if "not exist" in str(e).lower() or "not found" in str(e).lower():
+                return Marks(None, None, 0)
+            raise
+        return Marks(row["last_updated"], row["last_created"], int(row["row_count"] or 0))
+
     def append(self, df: DataFrame) -> None:
         jdbc_append(df, self.conn, self.table, self.batch_size, self.isolation,
                     create_column_types=self.create_column_types)

@@ -156,8 +156,7 @@ def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec
     lock = state.acquire()
     try:
         recovered = recover(replica, state, spec)
-        current = replica.read()
-        marks = lanes.read_marks(current, spec)
+        marks = replica.marks(spec)
         run_id = new_run_id()
         if marks.empty:
             _, created = stage_delta(source, marks, state, run_id, spec, backfill=True)
@@ -181,7 +180,6 @@ def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec
 
 def full_backfill(source: DataFrame, replica, state_dir: str, spec: TableSpec = VISITS) -> SyncReport:
     """Copy every source row into an empty (or absent) replica; an empty source writes nothing."""
-    current = replica.read()
-    if current is not None and lanes.read_marks(current, spec).row_count:
+    if replica.marks(spec).row_count:
         raise ValueError("full_backfill needs an empty replica; use incremental_sync")
     return incremental_sync(source, replica, state_dir, spec)

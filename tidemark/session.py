@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,4 +97,4 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["local_session", "shared_root", "new_work_dir", "exists", "write_marker", "rename", "list_dir",
-           "local_path", "is_local_fs", "os"]
+           "local_path", "is_local_fs"]

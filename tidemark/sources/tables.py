@@ -7,7 +7,6 @@ missing column or a changed type fails the job instead of silently turning into
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.spec import TableSpec
