@@ -46,12 +46,12 @@ def features(visits: DataFrame) -> DataFrame:
 def _pipeline(feature_frame: DataFrame) -> Pipeline:
     cats = [c for c in feature_frame.columns if c.startswith("c_")]
     nums = [c for c in feature_frame.columns if c.startswith("f_")]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=nums + [f"{c}_oh" for c in cats], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train(visits: DataFrame) -> PipelineModel:
