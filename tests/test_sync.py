@@ -8,6 +8,7 @@ from tidemark.operators import lanes
 from tidemark.plans import sync
 from tidemark.plans.replica import ParquetReplica
 from tidemark.session import list_dir, new_work_dir
+from tidemark.spec import VISITS
 
 
 @pytest.fixture
@@ -28,6 +29,8 @@ def test_backfill_then_delta_then_noop(spark, work):
     third = sync.incremental_sync(changed, replica, f"{work}/state")
     assert (third.mode, third.rows_after) == ("noop", 6)
     assert replica.read().count() == 6
+    # The recorded marks that spare the next run a scan equal the replica's own.
+    assert sync.SyncState(spark, f"{work}/state").load_marks() == replica.marks(VISITS)
 
 
 def test_empty_source_writes_nothing(spark, work):

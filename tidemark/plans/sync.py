@@ -10,7 +10,11 @@ chosen source rows in three durable steps:
 
 A run first re-appends every complete stage without a ``done`` marker.  It never recomputes marks from a
 half-written replica, so no delta row is lost; rows appended twice are exact copies, which
-:func:`tidemark.operators.versions.collapse_replays` removes.  Only one writer may run per replica: a lock
+:func:`tidemark.operators.versions.collapse_replays` removes.
+
+Each finished run records the new marks (the old ones raised by the maxima observed while staging), so
+the next run reads one tiny record instead of aggregating the whole replica.  After a recovery, or when
+the record is not from the latest run, the marks are computed from the replica again.  Only one writer may run per replica: a lock
 file, created exclusively, guards the state folder.
 """
 
@@ -80,6 +84,23 @@ class SyncState:
     def mark_done(self, run_id: str) -> None:
         write_marker(self.spark, self.done_path(run_id))
 
+    def save_marks(self, marks: lanes.Marks, run_id: str) -> None:
+        """Record the replica's marks after a finished run, so the next run need not scan the replica."""
+        row = [(marks.last_updated, marks.last_created, marks.row_count)]
+        (self.spark.createDataFrame(row, "last_updated bigint, last_created bigint, row_count bigint")
+         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/marks/{run_id}"))
+
+    def load_marks(self) -> lanes.Marks | None:
+        """The marks recorded by the latest finished run, if that run is the latest one staged."""
+        recorded = [r for r in list_dir(self.spark, f"{self.root}/marks")
+                    if exists(self.spark, f"{self.root}/marks/{r}/_SUCCESS")]
+        staged = list_dir(self.spark, f"{self.root}/staged")
+        if not recorded or (staged and staged[-1] != recorded[-1]):
+            return None
+        row = self.spark.read.schema("last_updated bigint, last_created bigint, row_count bigint").json(
+            f"{self.root}/marks/{recorded[-1]}").first()
+        return lanes.Marks(row["last_updated"], row["last_created"], int(row["row_count"]))
+
     def acquire(self) -> str:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -104,8 +125,12 @@ def new_run_id() -> str:
 
 
 def stage_delta(source: DataFrame, marks: lanes.Marks, state: SyncState, run_id: str, spec: TableSpec = VISITS,
-                backfill: bool = False) -> tuple[int, int]:
-    """Write the filled delta of ``source`` to the stage of ``run_id``; return (updated, created) counts."""
+                backfill: bool = False, maxima: dict | None = None) -> tuple[int, int]:
+    """Write the filled delta of ``source`` to the stage of ``run_id``; return (updated, created) counts.
+
+    The counts, and the cursor maxima of the staged rows (put into ``maxima`` when given), are
+    observed during the same write, so the source is scanned once.
+    """
     if backfill:
         chosen = source.withColumn("_lane", F.lit("created"))
     else:
@@ -114,9 +139,12 @@ def stage_delta(source: DataFrame, marks: lanes.Marks, state: SyncState, run_id:
     staged = chosen.select(*_filled_columns(spec), F.col("_lane"))
     obs = Observation(f"stage_{run_id}")
     staged = staged.observe(obs, F.count_if(F.col("_lane") == "updated").alias("updated"),
-                            F.count_if(F.col("_lane") == "created").alias("created"))
+                            F.count_if(F.col("_lane") == "created").alias("created"),
+                            F.max(spec.updated).alias("max_updated"), F.max(spec.created).alias("max_created"))
     staged.write.mode("errorifexists").parquet(state.stage_path(run_id))
     got = obs.get
+    if maxima is not None:
+        maxima.update(updated=got["max_updated"], created=got["max_created"])
     return int(got["updated"]), int(got["created"])
 
 
@@ -156,14 +184,15 @@ def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec
     lock = state.acquire()
     try:
         recovered = recover(replica, state, spec)
-        marks = replica.marks(spec)
+        marks = (state.load_marks() if not recovered else None) or replica.marks(spec)
         run_id = new_run_id()
+        maxima: dict = {}
         if marks.empty:
-            _, created = stage_delta(source, marks, state, run_id, spec, backfill=True)
+            _, created = stage_delta(source, marks, state, run_id, spec, backfill=True, maxima=maxima)
             mode, updated = "backfill", 0
             report_marks = (None, None)
         else:
-            updated, created = stage_delta(source, marks.lowered(lookback), state, run_id, spec)
+            updated, created = stage_delta(source, marks.lowered(lookback), state, run_id, spec, maxima=maxima)
             mode = "delta" if updated + created else "noop"
             report_marks = (marks.last_updated, marks.last_created)
         total = updated + created
@@ -171,6 +200,9 @@ def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec
             append_stage(replica, state, run_id, spec)
         else:
             state.mark_done(run_id)
+        state.save_marks(lanes.Marks(_greater(marks.last_updated, maxima.get("updated")),
+                                     _greater(marks.last_created, maxima.get("created")),
+                                     marks.row_count + total), run_id)
         log.info("sync %s: mode=%s updated=%d created=%d", run_id, mode, updated, created)
         return SyncReport(mode, updated, created, report_marks[0], report_marks[1], marks.row_count + total,
                           run_id, recovered)
@@ -178,6 +210,10 @@ def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec
         state.release(lock)
 
 
+def _greater(a, b):
+    return b if a is None else a if b is None else max(a, b)
+
+
 def full_backfill(source: DataFrame, replica, state_dir: str, spec: TableSpec = VISITS) -> SyncReport:
     """Copy every source row into an empty (or absent) replica; an empty source writes nothing."""
     if replica.marks(spec).row_count:
