@@ -78,3 +78,11 @@ def test_second_run_on_real_tables_writes_nothing(spark, sf0001, work):
     first = sync.incremental_sync(source, replica, f"{work}/state")
     second = sync.incremental_sync(source, replica, f"{work}/state")
     assert first.mode == "delta" and second.mode == "noop" and second.rows_after == first.rows_after
+
+
+def test_lock_of_a_crashed_run_ages_out(spark, work):
+    state = sync.SyncState(spark, f"{work}/state")
+    state.acquire()  # never released, as after a crash
+    with pytest.raises(sync.WriterBusy):
+        state.acquire()
+    state.release(state.acquire(lease_seconds=0))

@@ -14,8 +14,11 @@ half-written replica, so no delta row is lost; rows appended twice are exact cop
 
 Each finished run records the new marks (the old ones raised by the maxima observed while staging), so
 the next run reads one tiny record instead of aggregating the whole replica.  After a recovery, or when
-the record is not from the latest run, the marks are computed from the replica again.  Only one writer may run per replica: a lock
-file, created exclusively, guards the state folder.
+the record is not from the latest run, the marks are computed from the replica again.
+
+Only one writer may run per replica.  Each run leaves a lock file under the state folder and backs off
+if another run's lock is younger than the lease; the lock of a run that crashed simply ages out, so
+the next run after the lease recovers its work.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ from tidemark.spec import TableSpec, VISITS
 
 log = logging.getLogger("tidemark.sync")
 
+LOCK_LEASE_SECONDS = 6 * 3600  # longer than any run; a crashed run's lock stops counting after it
+
 
 @dataclass
 class SyncReport:
@@ -101,23 +106,34 @@ class SyncState:
             f"{self.root}/marks/{recorded[-1]}").first()
         return lanes.Marks(row["last_updated"], row["last_created"], int(row["row_count"]))
 
-    def acquire(self) -> str:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        lock = f"{self.root}/_lock"
-        p = jvm.org.apache.hadoop.fs.Path(lock)
-        fs = p.getFileSystem(conf)
-        try:
-            fs.create(p, False).close()
-        except Exception as e:
-            raise WriterBusy(f"another sync holds {lock}") from e
-        return lock
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def acquire(self, lease_seconds: int = LOCK_LEASE_SECONDS) -> str:
+        """Take the writer lock or raise :class:`WriterBusy` if a live run holds it."""
+        mine = f"{self.root}/locks/{new_run_id()}"
+        p, fs = self._fs(mine)
+        fs.create(p, False).close()
+        now = fs.getFileStatus(p).getModificationTime()
+        for name in list_dir(self.spark, f"{self.root}/locks"):
+            other = f"{self.root}/locks/{name}"
+            if other == mine:
+                continue
+            op, _ = self._fs(other)
+            try:
+                age_ms = now - fs.getFileStatus(op).getModificationTime()
+            except Exception:
+                continue  # released meanwhile
+            if age_ms < lease_seconds * 1000:
+                fs.delete(p, False)
+                raise WriterBusy(f"another sync holds {other}")
+        return mine
 
     def release(self, lock: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(lock)
-        p.getFileSystem(conf).delete(p, False)
+        p, fs = self._fs(lock)
+        fs.delete(p, False)
 
 
 def new_run_id() -> str:
