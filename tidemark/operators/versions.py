@@ -49,15 +49,15 @@ def latest_by_key(df: DataFrame, spec: TableSpec = VISITS, drop_deleted: bool =
 def current_rows(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """All distinct rows of each key that carry its greatest ``updated`` cursor (there may be several).
 
-    Exact copies are removed first with a map-side combining aggregate, then a per-key window keeps
-    the rows at the key's maximum.
+    Exact copies are removed with a map-side combining aggregate; each key's greatest cursor is a
+    partial aggregate too; the rows at that cursor are then picked by a semi join on (key, cursor),
+    which spreads even a very hot key over as many tasks as it has versions.
     """
     keys = list(spec.key)
     d = df.distinct()
-    w = Window.partitionBy(*keys)
-    return (d.withColumn("_top", F.max(spec.updated).over(w))
-            .filter(F.col(spec.updated).eqNullSafe(F.col("_top")))
-            .drop("_top"))
+    top = d.groupBy(*keys).agg(F.max(spec.updated).alias("_top"))
+    on = [d[k] == top[k] for k in keys] + [d[spec.updated].eqNullSafe(top["_top"])]
+    return d.join(top, on, "left_semi")
 
 
 def soft_deleted(df: DataFrame, spec: TableSpec = VISITS, deleted_column: str = "is_deleted") -> DataFrame:
