@@ -119,3 +119,16 @@ def test_merging_the_same_changes_again_writes_nothing(spark):
     assert table.merge(rows, seq="lsn", deleted=F.col("op") == "d", ties_win=False) == 1
     assert table.merge(rows, seq="lsn", deleted=F.col("op") == "d", ties_win=False) == 0
     assert [r["id"] for r in table.read().collect()] == ["a"]
+
+
+def test_batch_sink_lands_each_batch_once(spark):
+    sink = stream.BatchSink(spark, new_work_dir(spark, "test-sink"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n bigint, v string")
+    # An attempt cut short by a failure: files but no commit marker.
+    spark.createDataFrame([(9, "partial")], "n bigint, v string").write.parquet(f"{sink.batch_path(0)}/attempt=0")
+    os.remove(os.path.join(local_path(sink.batch_path(0)), "attempt=0", "_SUCCESS"))
+    sink.write(rows, 0)
+    sink.write(rows, 0)  # replayed after a restart
+    sink.write(rows.limit(1), 1)
+    got = sorted(tuple(r) for r in sink.read(rows.schema).collect())
+    assert got == [(1, "a"), (1, "a"), (2, "b")]

@@ -36,7 +36,12 @@ def change_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 class BatchSink:
-    """An append-only folder of micro-batch outputs, one ``batch=<id>`` folder each."""
+    """An append-only folder of micro-batch outputs: ``batch=<id>/attempt=<n>`` per write.
+
+    A replayed batch that already has a committed attempt is skipped; an attempt cut short by a failure
+    is left alone and a new attempt is written beside it.  Readers see exactly one committed attempt
+    per batch, so every micro-batch lands once.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location.rstrip("/")
@@ -44,16 +49,33 @@ class BatchSink:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.location}/batch={batch_id:012d}"
 
+    def _committed(self, batch_dir: str) -> str | None:
+        for attempt in list_dir(self.spark, batch_dir):
+            if exists(self.spark, f"{batch_dir}/{attempt}/_SUCCESS"):
+                return f"{batch_dir}/{attempt}"
+        return None
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         path = self.batch_path(batch_id)
-        if exists(self.spark, f"{path}/_SUCCESS"):
-            return  # already committed before a restart: appending it again would duplicate it
-        df.write.mode("append").parquet(path)
+        if self._committed(path):
+            return  # committed before a restart: writing it again would duplicate it
+        attempts = list_dir(self.spark, path)
+        df.write.mode("errorifexists").parquet(f"{path}/attempt={len(attempts)}")
+
+    def committed_paths(self) -> list[str]:
+        out = []
+        for name in list_dir(self.spark, self.location):
+            if name.startswith("batch="):
+                done = self._committed(f"{self.location}/{name}")
+                if done:
+                    out.append(done)
+        return out
 
     def read(self, schema) -> DataFrame:
-        if not [n for n in list_dir(self.spark, self.location) if n.startswith("batch=")]:
+        paths = self.committed_paths()
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.location).select(*[f.name for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str, handler) -> StreamingQuery:
