@@ -40,11 +40,13 @@ PAIRS = [
     (drift.drift_summary, drift.DRIFT_SUMMARY_SQL),
     (drift.stale_column_diffs, drift.STALE_COLUMN_DIFFS_SQL),
     (drift.missing_reasons, drift.MISSING_REASONS_SQL),
+    (drift.missing_reasons_by_branch, drift.MISSING_REASONS_BY_BRANCH_SQL),
     (drift.branch_reconciliation, drift.BRANCH_RECONCILIATION_SQL),
     (drift.drift_after_lookback_sync, drift.DRIFT_AFTER_LOOKBACK_SYNC_SQL),
     (reports.visits_by_branch_day, reports.VISITS_BY_BRANCH_DAY_SQL),
     (reports.customer_visit_summary, reports.CUSTOMER_VISIT_SUMMARY_SQL),
     (reports.top_customers_by_visits, reports.TOP_CUSTOMERS_BY_VISITS_SQL),
+    (reports.fraud_rate_by_branch, reports.FRAUD_RATE_BY_BRANCH_SQL),
     (sync.full_backfill, sync.FULL_BACKFILL_SQL),
     (sync.incremental_sync, sync.INCREMENTAL_SYNC_SQL),
     (sync.target_after_sync, sync.TARGET_AFTER_SYNC_SQL),

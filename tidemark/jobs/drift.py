@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.columns import fill_nulls
 from tidemark.jobs import tables
@@ -124,3 +125,23 @@ def drift_after_lookback_sync(spark: SparkSession, tables_dir: str) -> DataFrame
     delta = fill_nulls(lanes.incremental_delta(source, marks, lane=None), VISITS)
     after = target.unionByName(delta)
     return drift.status_counts(drift.load_status(source, after))
+
+
+MISSING_REASONS_BY_BRANCH_SQL = f"""
+WITH r AS ({MISSING_REASONS_SQL}),
+b AS (SELECT DISTINCT id, branch_id FROM visit_source)
+SELECT b.branch_id, r.reason, count(*) AS visits FROM r JOIN b ON b.id = r.id GROUP BY b.branch_id, r.reason
+"""
+
+
+def missing_reasons_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many source visits each branch is missing from the replica, by lane reason.
+
+    Tells whether drift is concentrated (one branch's late commits, one branch's NULL cursors) and so
+    whether a lookback or a repair backfill is the remedy.
+    """
+    source, target = tables.visit_source(spark, tables_dir), tables.visit_target(spark, tables_dir)
+    reasons = drift.missing_reasons(source, target, lanes.read_marks(target))
+    branch = source.select("id", "branch_id").dropDuplicates(["id"])
+    return (reasons.join(branch, "id").groupBy("branch_id", "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("visits")))

@@ -61,3 +61,16 @@ def approx_distinct_customers_by_branch(spark: SparkSession, tables_dir: str) ->
 def approx_receipt_quantiles_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of receipt per branch over distinct visits."""
     return reports.approx_receipt_quantiles_by_branch(tables.visit_source(spark, tables_dir))
+
+
+FRAUD_RATE_BY_BRANCH_SQL = """
+SELECT branch_id, coalesce(lower(trim(sync_mechanism)), '') AS sync_mechanism, count(*) AS visits,
+       count(*) FILTER (WHERE is_fraud = 1) AS flagged, CAST(avg(CASE WHEN is_fraud = 1 THEN 1.0 ELSE 0.0 END) AS DOUBLE)
+       AS flagged_share
+FROM (SELECT DISTINCT * FROM visit_source) v GROUP BY ALL
+"""
+
+
+def fraud_rate_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits flagged as fraud per branch and sync mechanism (mechanism trimmed, one case; '' if none)."""
+    return reports.fraud_rate_by_branch(tables.visit_source(spark, tables_dir))

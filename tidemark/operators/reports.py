@@ -77,3 +77,14 @@ def branch_reconciliation(source: DataFrame, live: DataFrame) -> DataFrame:
                     F.coalesce(F.col("source_receipts"), F.lit(0.0)).cast("double").alias("source_receipts"),
                     F.coalesce(F.col("replica_receipts"), F.lit(0.0)).cast("double").alias("replica_receipts"),
                     (sv - rv).alias("visit_gap"))
+
+
+def fraud_rate_by_branch(source: DataFrame) -> DataFrame:
+    """Distinct visits, fraud-flagged visits and their share per (branch, sync mechanism)."""
+    mechanism = F.coalesce(F.lower(F.trim(F.col("sync_mechanism"))), F.lit(""))
+    flagged = F.coalesce(F.col("is_fraud") == 1, F.lit(False))
+    return (source.dropDuplicates(["id"])
+            .groupBy("branch_id", mechanism.alias("sync_mechanism"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("visits"),
+                 F.count_if(flagged).cast("bigint").alias("flagged"),
+                 F.avg(flagged.cast("double")).alias("flagged_share")))
