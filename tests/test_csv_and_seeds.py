@@ -3,12 +3,13 @@
 import csv
 import io
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from tidemark.jobs import seeding
 from tidemark.operators import synth
-from tidemark.session import new_work_dir
+from tidemark.session import local_path, new_work_dir
 from tidemark.sources import csv_text
 from tidemark.spec import BRANCHES
 
@@ -110,3 +111,19 @@ def test_generated_values_stay_in_range(spark, sf001):
                for r in branches)
     listed = {r["id"] for r in seeding._file(seeding._keys(spark, sf001), "branch_ids.csv").collect()}
     assert {r["branch_id"] for r in seeding.synth_stores(spark, sf001).collect()} <= listed
+
+
+def test_files_from_storage_skip_each_header(spark):
+    folder = local_path(new_work_dir(spark, "test-files"))
+    os.makedirs(folder)
+    # Made-up seed files: one with CRLF endings and a trailing blank line, one plain.
+    with open(os.path.join(folder, "a_ids.csv"), "w", newline="") as f:
+        f.write("id\r\n  'k1' \r\nk2\r\n\r\n")
+    with open(os.path.join(folder, "b_ids.csv"), "w", newline="") as f:
+        f.write("id\nk3\n")
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["id"]) for r in csv_text.key_list_scan(spark, folder).collect())
+    assert got == [("a_ids.csv", ""), ("a_ids.csv", "k1"), ("a_ids.csv", "k2"), ("b_ids.csv", "k3")]
+    with open(os.path.join(folder, "..", os.path.basename(folder) + "-branches.csv"), "w", newline="") as f:
+        f.write("".join(BRANCH_LINES[0:1]) + "\n" + "\n".join(line for line in BRANCH_LINES[1:]) + "\n")
+    loaded = csv_text.csv_bulk_load(spark, folder + "-branches.csv", BRANCHES.schema)
+    assert sorted(r["id"] for r in loaded.collect()) == ["b1", "b2", "b3"]

@@ -4,6 +4,7 @@ import glob
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.ordinal import with_row_number
@@ -59,3 +60,20 @@ def test_row_numbers_do_not_depend_on_partitioning(spark):
     assert sorted(r["row_number"] for r in a) == list(range(1, 501))
     first = min(a, key=lambda r: r["row_number"])
     assert (first["f"], first["n"]) == ("f0", 0)
+
+
+def test_sorted_append_keeps_earlier_files(spark):
+    from tidemark.plans.maintenance import sorted_append
+    path = new_work_dir(spark, "test-append")
+    a = spark.createDataFrame([("b", 1, 1), ("a", 1, 2)], "id string, created_at bigint, updated_at bigint")
+    sorted_append(a, path)
+    sorted_append(a, path)
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_distinct_changes_keep_the_first_delivery(spark):
+    from tidemark.operators.changes import distinct_changes
+    df = spark.createDataFrame([(1, 5, "x"), (1, 3, "x"), (2, 4, "y")], "lsn bigint, extract_id bigint, id string")
+    df = df.withColumn("landed_at", F.current_timestamp())
+    got = sorted((r["lsn"], r["extract_id"]) for r in distinct_changes(df).collect())
+    assert got == [(1, 3), (2, 4)]

@@ -64,10 +64,25 @@ def key_lists(lines: DataFrame) -> DataFrame:
     return data_lines(lines).select("file_name", "line_no", strip_key_text(F.col("line")).alias("id"))
 
 
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with ``file_name`` and ``is_header`` (the first line of its file).
+
+    Files are read in parallel splits.  The first line of a file is the earliest line of the split that
+    starts at byte 0; finding it takes one row per file, a bounded table that is broadcast back.
+    Carriage returns of CRLF files stay on the lines, as in the stored line tables.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
+    first = raw.filter(F.col("_start") == 0).groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    return (raw.join(F.broadcast(first), "file_name", "left")
+            .select("file_name", "line", (F.col("_pos") == F.col("_first")).alias("is_header")))
+
+
 def key_list_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read id files from storage (one id per line after a header) with the same clean-up."""
-    raw = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-    return raw.filter(F.col("line") != "id").select("file_name", strip_key_text(F.col("line")).alias("id"))
+    """Read id files from storage (one id per line after a header) with the clean-up of :func:`key_lists`."""
+    lines = text_lines(spark, path)
+    return lines.filter(~F.col("is_header")).select("file_name", strip_key_text(F.col("line")).alias("id"))
 
 
 def csv_export(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
@@ -88,8 +103,7 @@ def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType, delete_chars: str = APOSTROPHE_AND_CR
                   ) -> DataFrame:
-    """Load CSV files from storage the way the seed loader does: header skipped, ``delete_chars``
-    removed from every line, then fields parsed by position and cast to ``schema``."""
-    raw = (spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-           .filter(~F.col("line").startswith(",".join(f.name for f in schema.fields))))
-    return parse_lines(raw.withColumn("line_no", F.lit(2)), schema, delete_chars)
+    """Load CSV files from storage the way the seed loader does: each file's header skipped,
+    ``delete_chars`` removed from every line, then fields parsed by position and cast to ``schema``."""
+    lines = text_lines(spark, path).filter(~F.col("is_header"))
+    return parse_lines(lines, schema, delete_chars)

@@ -112,8 +112,3 @@ LINES_SCHEMA = _schema([("file_name", S), ("line_no", I), ("line", S)])
 
 DIMENSIONS = {s.name: s for s in (BRANCHES, STORES, CASHIERS, APP_USERS)}
 
-
-def with_name(spec: TableSpec, name: str) -> TableSpec:
-    """The same description under another table name (e.g. the source or the replica of visits)."""
-    return TableSpec(spec.name if name is None else name, spec.schema, spec.key, spec.created, spec.updated,
-                     spec.required, dict(spec.defaults), spec.foreign_keys, spec.fill_nulls)
