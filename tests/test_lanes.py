@@ -89,3 +89,18 @@ def test_predicate_reaches_the_parquet_scan(spark, sf001):
     from tidemark.jobs import lanes as lane_jobs
     plan = lane_jobs.pushed_delta_read(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "updated_at" in plan.split("PushedFilters")[1][:400]
+
+
+def test_omitted_flag_columns_get_their_default(edge_source):
+    filled = fill_defaults(edge_source.drop("is_deleted", "is_fraud"))
+    assert filled.columns == [f.name for f in VISIT_SCHEMA.fields]
+    assert {(r["is_deleted"], r["is_fraud"]) for r in filled.collect()} == {(0, 0)}
+    with pytest.raises(ValueError, match="no column seen"):
+        fill_defaults(edge_source.drop("seen"))
+
+
+def test_lookback_argument_equals_lowered_marks(edge_source):
+    marks = lanes.Marks(200, 100, 5)
+    a = lanes.incremental_delta(edge_source, marks, lookback=60).collect()
+    b = lanes.incremental_delta(edge_source, marks.lowered(60)).collect()
+    assert sorted(a, key=str) == sorted(b, key=str)

@@ -83,9 +83,15 @@ def delta_predicate(marks: Marks, spec: TableSpec = VISITS) -> Column:
     return updated_predicate(marks, spec) | created_predicate(marks, spec)
 
 
-def incremental_delta(source: DataFrame, marks: Marks, spec: TableSpec = VISITS, lane: str | None = "lane"
-                      ) -> DataFrame:
-    """Both lanes in one pass; each row once, tagged with its lane (the updated lane wins an overlap)."""
+def incremental_delta(source: DataFrame, marks: Marks, spec: TableSpec = VISITS, lane: str | None = "lane",
+                      lookback: int = 0) -> DataFrame:
+    """Both lanes in one pass; each row once, tagged with its lane (the updated lane wins an overlap).
+
+    ``lookback`` lowers both marks first, so rows committed late within it are selected again; the
+    copies this appends are collapsed by :func:`tidemark.operators.versions.collapse_replays`.
+    """
+    if lookback:
+        marks = marks.lowered(lookback)
     up = updated_predicate(marks, spec)
     out = source.filter(up | created_predicate(marks, spec))
     if lane:
