@@ -41,7 +41,7 @@ def test_cascade_leaves_no_orphans(spark, sf001):
 
 def test_quarantine_and_clean_rows_partition_the_ids(spark, odd):
     t = quality.schema_tables(spark, odd)
-    clean, bad = quality.quarantine_split(t["visit_source"].df, t)
+    clean, bad = quality.quarantine_split(t["visit_source"].df, quality.quarantine_reasons(t["visit_source"].df, t))
     ids = t["visit_source"].df.select("id").distinct().count()
     assert clean.count() + bad.select("id").distinct().count() == ids
     assert clean.select("id").distinct().count() == clean.count()

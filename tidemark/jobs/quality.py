@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,22 +120,27 @@ FROM per_id WHERE duplicate OR null_required OR orphan
 """
 
 
-def quarantine_split(visits: DataFrame, t: dict[str, Table]) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, one per id; failing rows with their sorted reasons)."""
+def quarantine_reasons(visits: DataFrame, t: dict[str, Table]) -> DataFrame:
+    """(id, reasons) for every visit id with at least one reason, reasons sorted ascending.
+
+    One aggregate per id over row flags: a repeated id, a NULL reference, an orphan reference.
+    """
     flagged = integrity.orphan_flags(visits, t, [r for r in VISIT_RELATIONSHIPS])
     row_null = F.array_contains(F.array(*[F.col(c).isNull() for c in REFERENCE_COLUMNS]), True)
     row_orphan = F.array_contains(F.array(*[F.col(f"_orphan_{c}") for c in REFERENCE_COLUMNS]), True)
-    rows = flagged.select(*VISIT_COLUMNS, row_null.alias("_null"), row_orphan.alias("_orphan"))
-    per_id = rows.groupBy("id").agg(
-        (F.count(F.lit(1)) > 1).alias("_dup"), F.max("_null").alias("_null_any"), F.max("_orphan").alias("_orph_any"))
+    per_id = flagged.groupBy("id").agg(
+        (F.count(F.lit(1)) > 1).alias("_dup"), F.max(row_null).alias("_null_any"), F.max(row_orphan).alias("_orph_any"))
     reasons = F.array_compact(F.array(
         F.when(F.col("_dup"), F.lit("duplicate")),
         F.when(F.col("_null_any"), F.lit("null_required")),
         F.when(F.col("_orph_any"), F.lit("orphan"))))
-    per_id = per_id.select("id", reasons.alias("reasons"))
-    joined = visits.join(per_id, "id", "left")
-    bad = joined.filter(F.size("reasons") > 0).select(*VISIT_COLUMNS, "reasons")
-    clean = (joined.filter(F.size("reasons") == 0).select(*VISIT_COLUMNS).dropDuplicates(["id"]))
+    return per_id.select("id", reasons.alias("reasons")).filter(F.size("reasons") > 0)
+
+
+def quarantine_split(visits: DataFrame, reasons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, one per id; failing rows with their reasons)."""
+    bad = visits.join(reasons, "id").select(*VISIT_COLUMNS, "reasons")
+    clean = visits.join(reasons, "id", "left_anti").dropDuplicates(["id"]).select(*VISIT_COLUMNS)
     return clean, bad
 
 
@@ -142,13 +148,19 @@ def quarantine_bad_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the source into a clean table and a quarantine of failing rows with their reasons.
 
     Both tables are written under the shared work folder; the result lists each quarantined id once
-    with its sorted reasons, read back from the quarantine table.
+    with its sorted reasons, read back from the quarantine table.  The reasons (one row per failing
+    id) are kept in memory or on disk while both tables are written, so they are computed once.
     """
     t = schema_tables(spark, tables_dir)
-    clean, bad = quarantine_split(t["visit_source"].df, t)
-    out = new_work_dir(spark, "quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    visits = t["visit_source"].df
+    reasons = quarantine_reasons(visits, t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, bad = quarantine_split(visits, reasons)
+        out = new_work_dir(spark, "quarantine")
+        clean.write.mode("overwrite").parquet(f"{out}/clean")
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        reasons.unpersist()
     return spark.read.parquet(f"{out}/quarantine").dropDuplicates(["id"]).select("id", "reasons")
 
 
@@ -192,12 +204,16 @@ def cascade_delete_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = busiest_branch(t["visit_source"].df, t["branches"].df)
     removed, survivors = integrity.cascade_delete(t, VISIT_RELATIONSHIPS + DIMENSION_RELATIONSHIPS,
                                                   "branches", root)
+    # The removed keys are small and feed every later step; keep them instead of recomputing the chain.
+    for df in removed.values():
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     out = new_work_dir(spark, "cascade")
-    report = integrity.removed_report(removed).cache()
-    report.count()
+    integrity.removed_report(removed).write.mode("overwrite").parquet(f"{out}/removed")
     for name in integrity.parents_first(list(t), VISIT_RELATIONSHIPS + DIMENSION_RELATIONSHIPS):
         survivors[name].write.mode("overwrite").parquet(f"{out}/{name}")
-    return report
+    for df in removed.values():
+        df.unpersist()
+    return spark.read.parquet(f"{out}/removed")
 
 
 ERASE_CUSTOMER_SQL = f"""

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.sizing import broadcast_if_small
 from tidemark.spec import TableSpec
 
 
@@ -82,13 +83,13 @@ def fk_orphans(tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
     """(table_name, id, column_name, value) of child rows whose non-NULL key matches no parent key.
 
     Matching is exact (case, white space and Unicode count), so '' is an orphan.  The orphan values are
-    found on distinct keys; only then are the child rows carrying them picked out, a join against a
-    table no larger than the set of bad values, which Spark broadcasts when its size estimate allows.
+    found on distinct keys; only then are the child rows carrying them picked out, a join against the
+    set of bad values, broadcast when its counted size allows, so the child is not shuffled.
     """
     frames = []
     for r in rels:
         child = tables[r.child]
-        bad = orphan_values(child.df, r.column, tables[r.parent].df, r.parent_key)
+        bad, _ = broadcast_if_small(orphan_values(child.df, r.column, tables[r.parent].df, r.parent_key))
         key = child.spec.key[0]
         rows = (child.df.select(F.col(key).alias("id"), F.col(r.column).alias("value"))
                 .join(bad, F.col("value") == F.col("_orphan"), "left_semi"))
@@ -107,12 +108,13 @@ def orphan_flags(df: DataFrame, tables: dict[str, Table], rels: list[Relationshi
     """Add ``_orphan_<column>`` booleans: the column is non-NULL and names no parent row.
 
     Each flag comes from a left join with that column's orphan values (see :func:`orphan_values`),
-    never with the parent table itself, so a hot key is not shuffled into one task.
+    never with the parent table itself, so a hot key is not shuffled into one task; the values are
+    broadcast when their counted size allows, so the child is scanned without a shuffle.
     """
     out = df
     for i, r in enumerate(rels):
-        bad = orphan_values(df, r.column, tables[r.parent].df, r.parent_key).withColumnRenamed(
-            "_orphan", f"_bad_{i}")
+        bad, _ = broadcast_if_small(orphan_values(df, r.column, tables[r.parent].df, r.parent_key)
+                                    .withColumnRenamed("_orphan", f"_bad_{i}"))
         out = (out.join(bad, F.col(r.column) == F.col(f"_bad_{i}"), "left")
                .withColumn(f"_orphan_{r.column}", F.col(f"_bad_{i}").isNotNull())
                .drop(f"_bad_{i}"))
@@ -140,7 +142,8 @@ def cascade_delete(tables: dict[str, Table], rels: list[Relationship], root: str
             flagged = t.df
             conds = []
             for i, r in enumerate(hits):
-                gone = removed[r.parent].select(F.col("id").alias(f"_gone_{i}"), F.lit(True).alias(f"_hit_{i}"))
+                gone, _ = broadcast_if_small(
+                    removed[r.parent].select(F.col("id").alias(f"_gone_{i}"), F.lit(True).alias(f"_hit_{i}")))
                 flagged = flagged.join(gone, F.col(r.column) == F.col(f"_gone_{i}"), "left").drop(f"_gone_{i}")
                 conds.append(F.coalesce(F.col(f"_hit_{i}"), F.lit(False)))
             flagged = flagged.withColumn("_removed", reduce(lambda a, b: a | b, conds))
