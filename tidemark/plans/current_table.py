@@ -4,7 +4,8 @@ Parquet has no MERGE.  Instead each merge appends one batch holding only the row
 table (new keys, newer versions, deletions as tombstones); unchanged keys are not written.  A read keeps,
 per key, the row with the greatest ordering value, later batches winning ties, and drops tombstones.
 Re-applying the same changes writes nothing, because nothing in them beats the current rows.  The
-resolution is a per-key top-1 that Spark prunes inside each map task before its single shuffle.
+resolution is a per-key top-1 that Spark prunes inside each map task before its single shuffle; a merge
+resolves only the keys it touches, picked out by a join with the (counted, usually broadcast) key set.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.sizing import broadcast_if_small
 from tidemark.session import list_dir
 
 SEQ, BATCH, DELETED = "_seq", "batch", "_deleted"
@@ -36,7 +38,8 @@ class CurrentTable:
         if stored is None:
             return None
         if keys is not None:
-            stored = stored.join(keys, self.key, "left_semi")
+            touched, _ = broadcast_if_small(keys)
+            stored = stored.join(touched, self.key, "left_semi")
         w = Window.partitionBy(self.key).orderBy(F.col(SEQ).desc_nulls_last(), F.col(BATCH).desc())
         return stored.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
