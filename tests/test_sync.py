@@ -30,7 +30,10 @@ def test_backfill_then_delta_then_noop(spark, work):
     assert (third.mode, third.rows_after) == ("noop", 6)
     assert replica.read().count() == 6
     # The recorded marks that spare the next run a scan equal the replica's own.
-    assert sync.SyncState(spark, f"{work}/state").load_marks() == replica.marks(VISITS)
+    state = sync.SyncState(spark, f"{work}/state")
+    assert state.load_marks() == replica.marks(VISITS)
+    modes = [r["mode"] for r in state.history().orderBy("run_id").collect()]
+    assert modes == ["backfill", "delta", "noop"]
 
 
 def test_empty_source_writes_nothing(spark, work):

@@ -95,6 +95,20 @@ class SyncState:
         (self.spark.createDataFrame(row, "last_updated bigint, last_created bigint, row_count bigint")
          .coalesce(1).write.mode("errorifexists").json(f"{self.root}/marks/{run_id}"))
 
+    def log_report(self, report: "SyncReport") -> None:
+        """Keep the run's report as a row of the state folder's run history."""
+        report.to_df(self.spark).withColumn("run_id", F.lit(report.run_id)).withColumn(
+            "recovered_runs", F.lit(report.recovered_runs).cast("int")).coalesce(1).write.mode(
+            "errorifexists").json(f"{self.root}/reports/{report.run_id}")
+
+    def history(self) -> DataFrame:
+        """Every logged run: mode, lane counts, marks before the run, rows after, run id, recoveries."""
+        schema = ("mode string, updated_rows bigint, created_rows bigint, marks_updated bigint, "
+                  "marks_created bigint, rows_after bigint, run_id string, recovered_runs int")
+        if not list_dir(self.spark, f"{self.root}/reports"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(f"{self.root}/reports/*")
+
     def load_marks(self) -> lanes.Marks | None:
         """The marks recorded by the latest finished run, if that run is the latest one staged."""
         recorded = [r for r in list_dir(self.spark, f"{self.root}/marks")
@@ -220,8 +234,10 @@ def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec
                                      _greater(marks.last_created, maxima.get("created")),
                                      marks.row_count + total), run_id)
         log.info("sync %s: mode=%s updated=%d created=%d", run_id, mode, updated, created)
-        return SyncReport(mode, updated, created, report_marks[0], report_marks[1], marks.row_count + total,
-                          run_id, recovered)
+        report = SyncReport(mode, updated, created, report_marks[0], report_marks[1], marks.row_count + total,
+                            run_id, recovered)
+        state.log_report(report)
+        return report
     finally:
         state.release(lock)
 
