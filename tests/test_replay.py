@@ -5,7 +5,7 @@ import pandas as pd
 from tidemark.jobs import sync
 
 
-def run_one_by_one(d: str) -> list[tuple]:
+def run_one_by_one(d: str, with_marks: bool = False) -> list[tuple]:
     src = pd.read_parquet(f"{d}/visit_source.parquet").drop_duplicates("id")
     ch = pd.read_parquet(f"{d}/visit_changes.parquet").drop_duplicates("lsn").sort_values("lsn")
     tgt = pd.read_parquet(f"{d}/visit_target.parquet")
@@ -23,7 +23,10 @@ def run_one_by_one(d: str) -> list[tuple]:
             wu = max(wu, picked.updated_at.fillna(0).max())
             wc = max(wc, picked.created_at.fillna(0).max())
         n += len(picked)
-        out.append((run_at, int(up.sum()), int(cr.sum()), int(n)))
+        if with_marks:
+            out.append((run_at, int(wu), int(wc), int(run_at - max(wu, wc))))
+        else:
+            out.append((run_at, int(up.sum()), int(cr.sum()), int(n)))
     return out
 
 
@@ -35,3 +38,8 @@ def test_replay_equals_sequential_runs(spark, sf001):
 def test_replay_on_odd_tables(spark, odd):
     got = sorted(tuple(r) for r in sync.replay_sync_runs(spark, odd).collect())
     assert got == run_one_by_one(odd)
+
+
+def test_lag_by_run_equals_sequential_marks(spark, sf001):
+    got = sorted(tuple(r) for r in sync.sync_lag_by_run(spark, sf001).collect())
+    assert got == run_one_by_one(sf001, with_marks=True)

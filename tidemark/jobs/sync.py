@@ -201,3 +201,15 @@ def replay_sync_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = tables.visit_target(spark, tables_dir)
     return replay_runs(tables.visit_source(spark, tables_dir), tables.visit_changes(spark, tables_dir),
                        lanes.read_marks(target), FIRST_RUN_AT, RUN_INTERVAL, RUNS)
+
+
+def sync_lag_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each replayed 30-minute run, the replica's marks after it and how far they trail the run.
+
+    A lag that keeps growing means the runs are not catching up; a lag that jumps back to minutes
+    after each run is the normal rhythm of a 30-minute sync.
+    """
+    from tidemark.plans.replay import replay_lag
+    target = tables.visit_target(spark, tables_dir)
+    return replay_lag(tables.visit_source(spark, tables_dir), tables.visit_changes(spark, tables_dir),
+                      lanes.read_marks(target), FIRST_RUN_AT, RUN_INTERVAL, RUNS)

@@ -43,9 +43,9 @@ def versions(source: DataFrame, changes: DataFrame, first_run_at: int, interval:
             .select("id", "u", "c", "k0"))
 
 
-def replay_runs(source: DataFrame, changes: DataFrame, start: Marks, first_run_at: int, interval: int, runs: int
-                ) -> DataFrame:
-    """One row per run: run_at, updated_rows, created_rows, rows_after."""
+def _replay(source: DataFrame, changes: DataFrame, start: Marks, first_run_at: int, interval: int, runs: int
+            ) -> DataFrame:
+    """Per run k: marks before (wu_prev, wc_prev) and after (wu, wc), and the two lane counts."""
     spark = source.sparkSession
     v = versions(source, changes, first_run_at, interval, runs).cache()
     wu0 = start.last_updated if start.last_updated is not None else LONG_MIN
@@ -58,24 +58,41 @@ def replay_runs(source: DataFrame, changes: DataFrame, start: Marks, first_run_a
     wu = (ks.join(F.broadcast(m), "k0", "left")
           .withColumn("wu", F.greatest(F.lit(wu0), F.coalesce(F.max("_m").over(by_run), F.lit(wu0))))
           .withColumn("wu_prev", F.coalesce(F.lag("wu").over(prev), F.lit(wu0)))
-          .select("k0", "wu_prev"))
+          .select("k0", "wu", "wu_prev"))
     # Runs are a bounded table (one row each), so broadcasting them is safe.
-    vu = v.join(F.broadcast(wu), "k0")
+    vu = v.join(F.broadcast(wu.select("k0", "wu_prev")), "k0")
     up = F.col("u").isNotNull() & (F.col("u") > F.col("wu_prev"))
     raised = F.when(F.col("u").isNull(), F.col("c")).when(up, F.coalesce(F.col("c"), F.lit(0)))
     cmax = vu.groupBy("k0").agg(F.max(raised).alias("_c"))
-    wc = (wu.join(F.broadcast(cmax), "k0", "left")
-          .withColumn("wc", F.greatest(F.lit(wc0), F.coalesce(F.max("_c").over(by_run), F.lit(wc0))))
-          .withColumn("wc_prev", F.coalesce(F.lag("wc").over(prev), F.lit(wc0)))
-          .select("k0", "wu_prev", "wc_prev"))
-    vm = v.join(F.broadcast(wc), "k0")
+    marks = (wu.join(F.broadcast(cmax), "k0", "left")
+             .withColumn("wc", F.greatest(F.lit(wc0), F.coalesce(F.max("_c").over(by_run), F.lit(wc0))))
+             .withColumn("wc_prev", F.coalesce(F.lag("wc").over(prev), F.lit(wc0)))
+             .select("k0", "wu", "wc", "wu_prev", "wc_prev"))
+    vm = v.join(F.broadcast(marks.select("k0", "wu_prev", "wc_prev")), "k0")
     up = F.col("u").isNotNull() & (F.col("u") > F.col("wu_prev"))
     cr = F.col("u").isNull() & F.col("c").isNotNull() & (F.col("c") > F.col("wc_prev"))
     counts = vm.groupBy("k0").agg(F.count_if(up).alias("_up"), F.count_if(cr).alias("_cr"))
-    out = (ks.join(F.broadcast(counts), "k0", "left")
-           .select("k0", F.coalesce("_up", F.lit(0)).cast("bigint").alias("updated_rows"),
-                   F.coalesce("_cr", F.lit(0)).cast("bigint").alias("created_rows")))
-    total = F.sum(F.col("updated_rows") + F.col("created_rows")).over(by_run)
-    return out.select((F.lit(first_run_at - interval) + F.col("k0") * interval).cast("bigint").alias("run_at"),
-                      "updated_rows", "created_rows",
-                      (F.lit(start.row_count) + total).cast("bigint").alias("rows_after"))
+    return (marks.join(F.broadcast(counts), "k0", "left")
+            .select("k0", "wu", "wc", F.coalesce("_up", F.lit(0)).cast("bigint").alias("updated_rows"),
+                    F.coalesce("_cr", F.lit(0)).cast("bigint").alias("created_rows"))
+            .withColumn("run_at", (F.lit(first_run_at - interval) + F.col("k0") * interval).cast("bigint")))
+
+
+def replay_runs(source: DataFrame, changes: DataFrame, start: Marks, first_run_at: int, interval: int, runs: int
+                ) -> DataFrame:
+    """One row per run: run_at, updated_rows, created_rows, rows_after."""
+    r = _replay(source, changes, start, first_run_at, interval, runs)
+    total = F.sum(F.col("updated_rows") + F.col("created_rows")).over(
+        Window.orderBy("k0").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return r.select("run_at", "updated_rows", "created_rows",
+                    (F.lit(start.row_count) + total).cast("bigint").alias("rows_after"))
+
+
+def replay_lag(source: DataFrame, changes: DataFrame, start: Marks, first_run_at: int, interval: int, runs: int
+               ) -> DataFrame:
+    """One row per run: the marks after it and how far the newer mark trails the run time (seconds)."""
+    r = _replay(source, changes, start, first_run_at, interval, runs)
+    newest = F.greatest(F.col("wu"), F.col("wc"))
+    return r.select("run_at", F.col("wu").cast("bigint").alias("last_updated"),
+                    F.col("wc").cast("bigint").alias("last_created"),
+                    (F.col("run_at") - newest).cast("bigint").alias("lag_seconds"))
