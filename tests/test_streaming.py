@@ -132,3 +132,16 @@ def test_batch_sink_lands_each_batch_once(spark):
     sink.write(rows.limit(1), 1)
     got = sorted(tuple(r) for r in sink.read(rows.schema).collect())
     assert got == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_compaction_keeps_the_resolved_table_and_its_tombstones(spark):
+    table = CurrentTable(spark, new_work_dir(spark, "test-compact"), "id", VISIT_COLUMNS)
+    first = spark.createDataFrame([change(1, "c", "a", T0, 1, T0), change(2, "c", "b", T0, 1, T0)], CHANGE_SCHEMA)
+    table.merge(first, seq="lsn", deleted=F.col("op") == "d", ties_win=False)
+    table.merge(spark.createDataFrame([change(3, "d", "b", T0, 2, T0)], CHANGE_SCHEMA), seq="lsn",
+                deleted=F.col("op") == "d", ties_win=False)
+    folded = table.compact(new_work_dir(spark, "test-compacted"))
+    assert sorted(map(tuple, folded.read().collect())) == sorted(map(tuple, table.read().collect()))
+    late = spark.createDataFrame([change(2, "c", "b", T0, 1, T0)], CHANGE_SCHEMA)  # older than the delete
+    assert folded.merge(late, seq="lsn", deleted=F.col("op") == "d", ties_win=False) == 0
+    assert [r["id"] for r in folded.read().collect()] == ["a"]

@@ -77,3 +77,17 @@ class CurrentTable:
         ch.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
             f"{self.location}/{BATCH}={batch:06d}")
         return int(obs.get["n"])
+
+    def compact(self, new_location: str) -> "CurrentTable":
+        """Fold every batch into one at ``new_location`` and return the table there.
+
+        Each key keeps only its winning row.  Tombstones stay, so that a late change older than a
+        delete still cannot bring the key back.  The old location is left untouched for readers that
+        still use it.
+        """
+        top = self._resolved_with_meta()
+        if top is None:
+            raise FileNotFoundError(self.location)
+        (top.select(*self.columns, SEQ, DELETED)
+         .write.mode("errorifexists").parquet(f"{new_location.rstrip('/')}/{BATCH}=000000"))
+        return CurrentTable(self.spark, new_location, self.key, self.columns)
