@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import fill_nulls
 from tidemark.jobs import tables
-from tidemark.jobs.lanes import LOOKBACK_SECONDS, _fill_sql
+from tidemark.jobs.lanes import LOOKBACK_SECONDS, filled_columns_sql
 from tidemark.jobs.replica import CURRENT_VISITS_LIVE_SQL
 from tidemark.operators import drift, lanes, reports, versions
 from tidemark.spec import VISIT_COLUMNS, VISITS
@@ -22,7 +22,7 @@ _EQ_SQL = " AND ".join(f"c.{_c(x)} IS NOT DISTINCT FROM s.{_c(x)}" for x in VISI
 
 def _status_sql(target: str) -> str:
     return f"""
-WITH src AS (SELECT DISTINCT {_fill_sql('v')} FROM visit_source v),
+WITH src AS (SELECT DISTINCT {filled_columns_sql('v')} FROM visit_source v),
 top AS (SELECT id, max(updated_at) AS u FROM {target} GROUP BY id),
 cur AS (SELECT DISTINCT t.* FROM {target} t JOIN top ON t.id = top.id AND t.updated_at IS NOT DISTINCT FROM top.u),
 ok AS (SELECT DISTINCT c.id FROM cur c JOIN src s ON {_EQ_SQL}),
@@ -114,7 +114,7 @@ DRIFT_AFTER_LOOKBACK_SYNC_SQL = (
 d AS (SELECT s.* FROM visit_source s, m0 m
       WHERE (m.wu IS NULL OR (s.updated_at IS NOT NULL AND s.updated_at > m.wu))
          OR (m.wc IS NULL OR (s.updated_at IS NULL AND s.created_at IS NOT NULL AND s.created_at > m.wc))),
-replica AS (SELECT * FROM visit_target UNION ALL SELECT {_fill_sql('d')} FROM d),"""
+replica AS (SELECT * FROM visit_target UNION ALL SELECT {filled_columns_sql('d')} FROM d),"""
     + _status_sql("replica").replace("WITH src AS", "src AS", 1) + _SUMMARY_SQL)
 
 

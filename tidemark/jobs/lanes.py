@@ -13,9 +13,10 @@ from tidemark.spec import VISIT_COLUMNS, VISIT_SCHEMA, VISITS
 
 LOOKBACK_SECONDS = 259200  # three days
 
-_MARKS_CTE = "m AS (SELECT max(updated_at) AS wu, max(created_at) AS wc FROM visit_target)"
-_UPDATED = "(m.wu IS NULL OR (s.updated_at IS NOT NULL AND s.updated_at > m.wu))"
-_CREATED = "(m.wc IS NULL OR (s.updated_at IS NULL AND s.created_at IS NOT NULL AND s.created_at > m.wc))"
+# SQL pieces shared by the statements of the lane jobs: the marks of the replica, and each lane's rule.
+MARKS_CTE_SQL = "m AS (SELECT max(updated_at) AS wu, max(created_at) AS wc FROM visit_target)"
+UPDATED_PREDICATE_SQL = "(m.wu IS NULL OR (s.updated_at IS NOT NULL AND s.updated_at > m.wu))"
+CREATED_PREDICATE_SQL = "(m.wc IS NULL OR (s.updated_at IS NULL AND s.created_at IS NOT NULL AND s.created_at > m.wc))"
 
 
 def _source_and_marks(spark: SparkSession, tables_dir: str):
@@ -35,7 +36,7 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lanes.high_water_marks(tables.visit_target(spark, tables_dir))
 
 
-UPDATED_LANE_SQL = f"WITH {_MARKS_CTE} SELECT s.* FROM visit_source s, m WHERE {_UPDATED}"
+UPDATED_LANE_SQL = f"WITH {MARKS_CTE_SQL} SELECT s.* FROM visit_source s, m WHERE {UPDATED_PREDICATE_SQL}"
 
 
 def updated_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def updated_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lanes.updated_rows(source, marks)
 
 
-CREATED_LANE_SQL = f"WITH {_MARKS_CTE} SELECT s.* FROM visit_source s, m WHERE {_CREATED}"
+CREATED_LANE_SQL = f"WITH {MARKS_CTE_SQL} SELECT s.* FROM visit_source s, m WHERE {CREATED_PREDICATE_SQL}"
 
 
 def created_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ def created_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 INCREMENTAL_DELTA_SQL = f"""
-WITH {_MARKS_CTE}
-SELECT s.*, CASE WHEN {_UPDATED} THEN 'updated' ELSE 'created' END AS lane
-FROM visit_source s, m WHERE {_UPDATED} OR {_CREATED}
+WITH {MARKS_CTE_SQL}
+SELECT s.*, CASE WHEN {UPDATED_PREDICATE_SQL} THEN 'updated' ELSE 'created' END AS lane
+FROM visit_source s, m WHERE {UPDATED_PREDICATE_SQL} OR {CREATED_PREDICATE_SQL}
 """
 
 
@@ -77,7 +78,7 @@ def lookback_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lanes.incremental_delta(source, marks.lowered(LOOKBACK_SECONDS))
 
 
-PUSHED_DELTA_READ_SQL = f"WITH {_MARKS_CTE} SELECT s.* FROM visit_source s, m WHERE {_UPDATED} OR {_CREATED}"
+PUSHED_DELTA_READ_SQL = f"WITH {MARKS_CTE_SQL} SELECT s.* FROM visit_source s, m WHERE {UPDATED_PREDICATE_SQL} OR {CREATED_PREDICATE_SQL}"
 
 
 def pushed_delta_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,10 +92,10 @@ def pushed_delta_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CHANGE_COUNTS_SQL = f"""
-WITH {_MARKS_CTE}
+WITH {MARKS_CTE_SQL}
 SELECT count(*) AS total,
-       count(*) FILTER (WHERE {_UPDATED}) AS updated,
-       count(*) FILTER (WHERE NOT {_UPDATED} AND {_CREATED}) AS created
+       count(*) FILTER (WHERE {UPDATED_PREDICATE_SQL}) AS updated,
+       count(*) FILTER (WHERE NOT {UPDATED_PREDICATE_SQL} AND {CREATED_PREDICATE_SQL}) AS created
 FROM visit_source s, m
 """
 
@@ -105,7 +106,8 @@ def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lanes.change_counts(source, marks)
 
 
-def _fill_sql(expr_alias: str) -> str:
+def filled_columns_sql(expr_alias: str) -> str:
+    """SQL select list of the 21 visit columns of ``expr_alias`` with the replica's defaults filled in."""
     parts = []
     for f in VISIT_SCHEMA.fields:
         name = f'"{f.name}"' if f.name == "countryCode" else f.name
@@ -121,8 +123,8 @@ def _duck_type(spark_type: str) -> str:
 
 
 FILL_TARGET_DEFAULTS_SQL = f"""
-WITH {_MARKS_CTE}, d AS (SELECT s.* FROM visit_source s, m WHERE {_UPDATED} OR {_CREATED})
-SELECT {_fill_sql('d')} FROM d
+WITH {MARKS_CTE_SQL}, d AS (SELECT s.* FROM visit_source s, m WHERE {UPDATED_PREDICATE_SQL} OR {CREATED_PREDICATE_SQL})
+SELECT {filled_columns_sql('d')} FROM d
 """
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import fill_nulls
 from tidemark.jobs import tables
-from tidemark.jobs.lanes import _MARKS_CTE, _CREATED, _UPDATED, _fill_sql
+from tidemark.jobs.lanes import MARKS_CTE_SQL, CREATED_PREDICATE_SQL, UPDATED_PREDICATE_SQL, filled_columns_sql
 from tidemark.jobs.replica import CURRENT_VISITS_SQL
 from tidemark.jobs.tables import VISIT_COLS_SQL
 from tidemark.operators import lanes, versions
@@ -33,7 +33,7 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], VISIT_SCHEMA)
 
 
-FULL_BACKFILL_SQL = f"SELECT {_fill_sql('v')} FROM visit_source v"
+FULL_BACKFILL_SQL = f"SELECT {filled_columns_sql('v')} FROM visit_source v"
 
 
 def full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 INCREMENTAL_SYNC_SQL = f"""
 WITH m AS (SELECT max(updated_at) AS wu, max(created_at) AS wc, count(*) AS n FROM visit_target),
-c AS (SELECT count(*) AS total, count(*) FILTER (WHERE {_UPDATED}) AS up,
-             count(*) FILTER (WHERE NOT {_UPDATED} AND {_CREATED}) AS cr FROM visit_source s, m)
+c AS (SELECT count(*) AS total, count(*) FILTER (WHERE {UPDATED_PREDICATE_SQL}) AS up,
+             count(*) FILTER (WHERE NOT {UPDATED_PREDICATE_SQL} AND {CREATED_PREDICATE_SQL}) AS cr FROM visit_source s, m)
 SELECT CASE WHEN m.n = 0 THEN 'backfill' WHEN c.up + c.cr = 0 THEN 'noop' ELSE 'delta' END AS mode,
        CASE WHEN m.n = 0 THEN 0 ELSE c.up END AS updated_rows,
        CASE WHEN m.n = 0 THEN c.total ELSE c.cr END AS created_rows,
@@ -67,8 +67,8 @@ def incremental_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TARGET_AFTER_SYNC_SQL = f"""
-WITH {_MARKS_CTE}, d AS (SELECT s.* FROM visit_source s, m WHERE {_UPDATED} OR {_CREATED})
-SELECT * FROM visit_target UNION ALL SELECT {_fill_sql('d')} FROM d
+WITH {MARKS_CTE_SQL}, d AS (SELECT s.* FROM visit_source s, m WHERE {UPDATED_PREDICATE_SQL} OR {CREATED_PREDICATE_SQL})
+SELECT * FROM visit_target UNION ALL SELECT {filled_columns_sql('d')} FROM d
 """
 
 
@@ -132,8 +132,8 @@ def sorted_target_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 UPSERT_CURRENT_TABLE_SQL = f"""
 WITH cur AS ({CURRENT_VISITS_SQL}),
-{_MARKS_CTE},
-d AS (SELECT DISTINCT {_fill_sql('s')} FROM visit_source s, m WHERE {_UPDATED} OR {_CREATED}),
+{MARKS_CTE_SQL},
+d AS (SELECT DISTINCT {filled_columns_sql('s')} FROM visit_source s, m WHERE {UPDATED_PREDICATE_SQL} OR {CREATED_PREDICATE_SQL}),
 j AS (SELECT cur.id AS cid, d.id AS did, d.updated_at >= cur.updated_at AS newer FROM cur FULL OUTER JOIN d
       ON cur.id = d.id)
 SELECT {VISIT_COLS_SQL} FROM d WHERE id IN (SELECT did FROM j WHERE cid IS NULL OR newer)
