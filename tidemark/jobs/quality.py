@@ -123,18 +123,20 @@ FROM per_id WHERE duplicate OR null_required OR orphan
 def quarantine_reasons(visits: DataFrame, t: dict[str, Table]) -> DataFrame:
     """(id, reasons) for every visit id with at least one reason, reasons sorted ascending.
 
-    One aggregate per id over row flags: a repeated id, a NULL reference, an orphan reference.
+    Repeats and NULL references come from one aggregate per id; orphan references from the ids that
+    :func:`tidemark.operators.integrity.orphan_keys` finds, joined on the unique id.
     """
-    flagged = integrity.orphan_flags(visits, t, [r for r in VISIT_RELATIONSHIPS])
     row_null = F.array_contains(F.array(*[F.col(c).isNull() for c in REFERENCE_COLUMNS]), True)
-    row_orphan = F.array_contains(F.array(*[F.col(f"_orphan_{c}") for c in REFERENCE_COLUMNS]), True)
-    per_id = flagged.groupBy("id").agg(
-        (F.count(F.lit(1)) > 1).alias("_dup"), F.max(row_null).alias("_null_any"), F.max(row_orphan).alias("_orph_any"))
+    per_id = visits.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("_dup"), F.max(row_null).alias("_null_any"))
+    tables_here = dict(t)
+    tables_here["visit_source"] = Table("visit_source", visits, VISITS)
+    orphans = integrity.orphan_keys(tables_here, VISIT_RELATIONSHIPS).withColumn("_orph_any", F.lit(True))
+    flagged = per_id.join(orphans, "id", "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("_dup"), F.lit("duplicate")),
         F.when(F.col("_null_any"), F.lit("null_required")),
-        F.when(F.col("_orph_any"), F.lit("orphan"))))
-    return per_id.select("id", reasons.alias("reasons")).filter(F.size("reasons") > 0)
+        F.when(F.col("_orph_any").isNotNull(), F.lit("orphan"))))
+    return flagged.select("id", reasons.alias("reasons")).filter(F.size("reasons") > 0)
 
 
 def quarantine_split(visits: DataFrame, reasons: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -79,22 +79,42 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
     return values.join(keys, F.col("_orphan") == F.col("_parent_key"), "left_anti")
 
 
+def bad_references(tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
+    """(_table, _column, _value): every non-NULL foreign-key value that names no parent key.
+
+    One small table for all relationships, found on distinct keys only.
+    """
+    sets = [orphan_values(tables[r.child].df, r.column, tables[r.parent].df, r.parent_key)
+            .select(F.lit(r.child).alias("_table"), F.lit(r.column).alias("_column"), F.col("_orphan").alias("_value"))
+            for r in rels]
+    return _union(sets)
+
+
+def _stacked(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """(id, column_name, value) for each listed reference column of each row."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    return df.select(F.col(key).alias("id"), F.inline(pairs))
+
+
 def fk_orphans(tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
     """(table_name, id, column_name, value) of child rows whose non-NULL key matches no parent key.
 
-    Matching is exact (case, white space and Unicode count), so '' is an orphan.  The orphan values are
-    found on distinct keys; only then are the child rows carrying them picked out, a join against the
-    set of bad values, broadcast when its counted size allows, so the child is not shuffled.
+    Matching is exact (case, white space and Unicode count), so '' is an orphan.  The bad values of all
+    relationships are found on distinct keys and gathered in one small table, counted and broadcast
+    when under the limit; each child is then scanned once, without a shuffle, and its reference
+    columns are matched against it.
     """
+    bad, _ = broadcast_if_small(bad_references(tables, rels))
     frames = []
-    for r in rels:
-        child = tables[r.child]
-        bad, _ = broadcast_if_small(orphan_values(child.df, r.column, tables[r.parent].df, r.parent_key))
-        key = child.spec.key[0]
-        rows = (child.df.select(F.col(key).alias("id"), F.col(r.column).alias("value"))
-                .join(bad, F.col("value") == F.col("_orphan"), "left_semi"))
-        frames.append(rows.select(F.lit(r.child).alias("table_name"), "id",
-                                  F.lit(r.column).alias("column_name"), "value"))
+    for child_name in dict.fromkeys(r.child for r in rels):
+        child = tables[child_name]
+        cols = [r.column for r in rels if r.child == child_name]
+        stacked = _stacked(child.df, child.spec.key[0], cols)
+        on = ((F.lit(child_name) == F.col("_table")) & (F.col("column_name") == F.col("_column"))
+              & (F.col("value") == F.col("_value")))
+        frames.append(stacked.join(bad, on, "left_semi")
+                      .select(F.lit(child_name).alias("table_name"), "id", "column_name", "value"))
     return _union(frames).distinct()
 
 
@@ -104,21 +124,9 @@ def pk_duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def orphan_flags(df: DataFrame, tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
-    """Add ``_orphan_<column>`` booleans: the column is non-NULL and names no parent row.
-
-    Each flag comes from a left join with that column's orphan values (see :func:`orphan_values`),
-    never with the parent table itself, so a hot key is not shuffled into one task; the values are
-    broadcast when their counted size allows, so the child is scanned without a shuffle.
-    """
-    out = df
-    for i, r in enumerate(rels):
-        bad, _ = broadcast_if_small(orphan_values(df, r.column, tables[r.parent].df, r.parent_key)
-                                    .withColumnRenamed("_orphan", f"_bad_{i}"))
-        out = (out.join(bad, F.col(r.column) == F.col(f"_bad_{i}"), "left")
-               .withColumn(f"_orphan_{r.column}", F.col(f"_bad_{i}").isNotNull())
-               .drop(f"_bad_{i}"))
-    return out
+def orphan_keys(tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
+    """Distinct keys (``id``) of child rows with at least one orphan reference."""
+    return fk_orphans(tables, rels).select("id").distinct()
 
 
 def cascade_delete(tables: dict[str, Table], rels: list[Relationship], root: str, root_keys: DataFrame
