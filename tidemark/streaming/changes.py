@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.columns import fill_nulls
-from tidemark.operators.changes import window_start
 from tidemark.plans.current_table import CurrentTable
 from tidemark.session import exists, list_dir
 from tidemark.spec import CHANGE_SCHEMA, VISIT_COLUMNS, VISITS
@@ -154,17 +153,20 @@ def late_changes(first: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
 
 def branch_windows(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict = ALL_AVAILABLE,
                    seconds: int = 1800) -> StreamingQuery:
-    """Distinct changes per (branch, commit-time window), by operation, late arrivals included.
+    """Distinct changes per (branch, tumbling commit-time window), by operation, late arrivals included.
 
     Repeated deliveries are dropped by lsn first; no watermark is set, because a change landing days
     late must still count in its own window.
     """
     d = stream.dropDuplicates(["lsn"])
-    agg = (d.groupBy("branch_id", window_start(seconds).alias("window_start"))
+    w = F.window(F.timestamp_seconds(F.col("commit_at")), f"{seconds} seconds")
+    agg = (d.groupBy("branch_id", w.alias("_w"))
            .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
                 F.count_if(F.col("op") == "c").cast("bigint").alias("inserts"),
                 F.count_if(F.col("op") == "u").cast("bigint").alias("updates"),
-                F.count_if(F.col("op") == "d").cast("bigint").alias("deletes")))
+                F.count_if(F.col("op") == "d").cast("bigint").alias("deletes"))
+           .select("branch_id", F.unix_seconds(F.col("_w.start")).alias("window_start"),
+                   "changes", "inserts", "updates", "deletes"))
     return _start(agg, "branch_windows", checkpoint, trigger, "update", lambda df, bid: sink.write(df, bid))
 
 
