@@ -26,8 +26,11 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"tidemark.jobs.{module_name}"), func_name)
-    if args.master:
-        spark = local_session(args.master.removeprefix("local[").removesuffix("]"))
+    if args.master and args.master.startswith("local[") and args.master.endswith("]"):
+        spark = local_session(args.master[len("local["):-1])
+    elif args.master:
+        from pyspark.sql import SparkSession
+        spark = SparkSession.builder.master(args.master).appName(f"tidemark {args.job}").getOrCreate()
     else:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"tidemark {args.job}").getOrCreate()
