@@ -74,3 +74,21 @@ FROM (SELECT DISTINCT * FROM visit_source) v GROUP BY ALL
 def fraud_rate_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits flagged as fraud per branch and sync mechanism (mechanism trimmed, one case; '' if none)."""
     return reports.fraud_rate_by_branch(tables.visit_source(spark, tables_dir))
+
+
+REPLICA_FRESHNESS_BY_BRANCH_SQL = f"""
+WITH live AS ({CURRENT_VISITS_LIVE_SQL}),
+s AS (SELECT branch_id, max(greatest(updated_at, created_at)) AS n FROM visit_source GROUP BY branch_id),
+t AS (SELECT branch_id, max(greatest(updated_at, created_at)) AS n FROM live GROUP BY branch_id)
+SELECT coalesce(s.branch_id, t.branch_id) AS branch_id, s.n AS source_newest, t.n AS replica_newest,
+       s.n - t.n AS lag_seconds
+FROM s FULL OUTER JOIN t ON s.branch_id = t.branch_id
+"""
+
+
+def replica_freshness_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, the newest cursor in the source and in the replica's live state, and the lag between.
+
+    A branch whose lag stands out has commits the lanes keep missing (late commits, NULL cursors).
+    """
+    return reports.freshness_by_branch(tables.visit_source(spark, tables_dir), _live(spark, tables_dir))

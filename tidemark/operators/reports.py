@@ -88,3 +88,13 @@ def fraud_rate_by_branch(source: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("visits"),
                  F.count_if(flagged).cast("bigint").alias("flagged"),
                  F.avg(flagged.cast("double")).alias("flagged_share")))
+
+
+def freshness_by_branch(source: DataFrame, live: DataFrame) -> DataFrame:
+    """Per branch: the newest cursor on each side and how many seconds the replica trails the source."""
+    newest = F.max(F.greatest(F.col("updated_at"), F.col("created_at")))
+    src = source.groupBy("branch_id").agg(newest.alias("source_newest"))
+    rep = live.groupBy("branch_id").agg(newest.alias("replica_newest"))
+    return (src.join(rep, "branch_id", "full_outer")
+            .select("branch_id", F.col("source_newest").cast("bigint"), F.col("replica_newest").cast("bigint"),
+                    (F.col("source_newest") - F.col("replica_newest")).cast("bigint").alias("lag_seconds")))
