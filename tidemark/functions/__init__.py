@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators; all are built-in Spark expressions (no Python UDFs)."""
+"""Column expressions and small DataFrame helpers shared by the operators (built-in Spark only, no Python UDFs)."""
 
 from tidemark.functions.columns import (
     default_for,
@@ -9,3 +9,4 @@ from tidemark.functions.columns import (
 )
 from tidemark.functions.draws import draw_int, draw_unit, pick
 from tidemark.functions.ordinal import with_row_number
+from tidemark.functions.sizing import broadcast_if_small
