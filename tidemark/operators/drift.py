@@ -112,13 +112,15 @@ def estimate_drift_rate(source: DataFrame, target: DataFrame, min_sample: int =
                         ) -> DataFrame:
     """Missing and stale shares estimated from a hash sample of at least ``min_sample`` source keys."""
     key = spec.key[0]
-    n = source.select(key).distinct().count()
+    # Size the sample from a HyperLogLog estimate (one partial aggregate); the sample itself is counted
+    # exactly, and widened until it holds enough keys or every key.
+    n = source.agg(F.approx_count_distinct(key, 0.02).alias("n")).first()["n"]
     fraction = 1.0 if n <= min_sample else min(1.0, 1.25 * min_sample / n)
     while True:
         pred = sample_predicate(key, fraction) if fraction < 1.0 else F.lit(True)
         s, t = source.filter(pred), target.filter(pred)
         sampled = s.select(key).distinct().count()
-        if sampled >= min(min_sample, n) or fraction >= 1.0:
+        if sampled >= min_sample or fraction >= 1.0:
             break
         fraction = min(1.0, fraction * 1.5)
     st = load_status(s, t, spec)
