@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.sizing import broadcast_if_small
 from tidemark.jobs import tables
 from tidemark.operators import integrity
 from tidemark.operators.integrity import Relationship, Table
@@ -151,18 +152,16 @@ def quarantine_bad_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both tables are written under the shared work folder; the result lists each quarantined id once
     with its sorted reasons, read back from the quarantine table.  The reasons (one row per failing
-    id) are kept in memory or on disk while both tables are written, so they are computed once.
+    id) are written once and counted; under the broadcast limit both splits are joins against the
+    broadcast reasons, so the visits are not shuffled and a much repeated id costs nothing extra.
     """
     t = schema_tables(spark, tables_dir)
     visits = t["visit_source"].df
-    reasons = quarantine_reasons(visits, t).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, bad = quarantine_split(visits, reasons)
-        out = new_work_dir(spark, "quarantine")
-        clean.write.mode("overwrite").parquet(f"{out}/clean")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        reasons.unpersist()
+    reasons, _ = broadcast_if_small(quarantine_reasons(visits, t))
+    clean, bad = quarantine_split(visits, reasons)
+    out = new_work_dir(spark, "quarantine")
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").dropDuplicates(["id"]).select("id", "reasons")
 
 
