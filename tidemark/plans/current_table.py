@@ -78,6 +78,17 @@ class CurrentTable:
             f"{self.location}/{BATCH}={batch:06d}")
         return int(obs.get["n"])
 
+    def append(self, rows: DataFrame, seq: str, deleted=None) -> None:
+        """Write ``rows`` as a new batch without comparing them with the stored state.
+
+        For callers that already keep the winning row per key (a stateful stream): a row that loses to
+        a stored one is simply outranked when the table is read, and a replayed batch changes nothing.
+        """
+        batch = len(self.batches())
+        (rows.select(*self.columns, F.col(seq).cast("bigint").alias(SEQ),
+                     (deleted if deleted is not None else F.lit(False)).alias(DELETED))
+         .write.mode("errorifexists").parquet(f"{self.location}/{BATCH}={batch:06d}"))
+
     def compact(self, new_location: str) -> "CurrentTable":
         """Fold every batch into one at ``new_location`` and return the table there.
 

@@ -183,16 +183,18 @@ def read_branch_windows(sink: BatchSink) -> DataFrame:
 
 def cdc_to_replica(stream: DataFrame, table: CurrentTable, checkpoint: str, trigger: dict = ALL_AVAILABLE
                    ) -> StreamingQuery:
-    """Log-based capture: merge every committed change, hard deletes included, into a current table.
+    """Log-based capture: keep every committed change, hard deletes included, in a current table.
 
-    Each micro-batch keeps the greatest-lsn change per visit and merges it; the merge writes only
-    changes newer than the stored state, so replays and late older changes are harmless.
+    The stream keeps the greatest-lsn change per visit as state and emits the visits whose state changed
+    in each micro-batch; those rows are appended to the table as one batch (deletes as tombstones).
+    Reading the table keeps each visit's greatest lsn, so a replayed batch or an older late change never
+    wins.
     """
+    agg = stream.groupBy("id").agg(_latest_struct().alias("_s")).select(
+        "id", F.col("_s.lsn").alias("lsn"), "_s.op", *[F.col(f"_s.`{c}`") for c in _VISIT_FIELDS])
+
     def apply(df: DataFrame, _bid: int) -> None:
-        latest = (df.groupBy("id").agg(_latest_struct().alias("_s"))
-                  .select("id", "_s.lsn", "_s.op", *[F.col(f"_s.`{c}`") for c in _VISIT_FIELDS]))
-        table.merge(fill_nulls(latest.select(*VISIT_COLUMNS), VISITS)
-                    .join(latest.select("id", "lsn", "op"), "id"),
-                    seq="lsn", deleted=F.col("op") == "d", ties_win=False)
+        filled = fill_nulls(df, VISITS).join(df.select("id", "lsn", "op"), "id")
+        table.append(filled, seq="lsn", deleted=F.col("op") == "d")
 
-    return _start(stream, "cdc_to_replica", checkpoint, trigger, "append", apply)
+    return _start(agg, "cdc_to_replica", checkpoint, trigger, "update", apply)
