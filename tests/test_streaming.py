@@ -145,3 +145,16 @@ def test_compaction_keeps_the_resolved_table_and_its_tombstones(spark):
     late = spark.createDataFrame([change(2, "c", "b", T0, 1, T0)], CHANGE_SCHEMA)  # older than the delete
     assert folded.merge(late, seq="lsn", deleted=F.col("op") == "d", ties_win=False) == 0
     assert [r["id"] for r in folded.read().collect()] == ["a"]
+
+
+def test_log_capture_applies_deletes_and_ignores_older_late_changes(spark, landing):
+    table = CurrentTable(spark, new_work_dir(spark, "test-cdc-table"), "id", VISIT_COLUMNS)
+    ckpt = new_work_dir(spark, "test-cdc") + "/ckpt"
+    for rows in EXTRACTS[:2]:
+        land(local_path(landing), rows)
+    run(stream.cdc_to_replica(stream.change_stream(spark, landing, 1), table, ckpt))
+    for rows in EXTRACTS[2:]:
+        land(local_path(landing), rows)  # includes the insert of "b", landing after its delete
+    run(stream.cdc_to_replica(stream.change_stream(spark, landing, 1), table, ckpt))
+    got = {r["id"]: r["points"] for r in table.read().collect()}
+    assert got == {"a": 2.0, "c": 0.0}  # "b" stays deleted; NULL points filled with 0
