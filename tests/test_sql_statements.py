@@ -39,6 +39,7 @@ PAIRS = [
     (drift.verify_load, drift.VERIFY_LOAD_SQL),
     (drift.drift_summary, drift.DRIFT_SUMMARY_SQL),
     (drift.stale_column_diffs, drift.STALE_COLUMN_DIFFS_SQL),
+    (drift.stale_columns_by_branch, drift.STALE_COLUMNS_BY_BRANCH_SQL),
     (drift.missing_reasons, drift.MISSING_REASONS_SQL),
     (drift.missing_reasons_by_branch, drift.MISSING_REASONS_BY_BRANCH_SQL),
     (drift.branch_reconciliation, drift.BRANCH_RECONCILIATION_SQL),

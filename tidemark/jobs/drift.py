@@ -145,3 +145,24 @@ def missing_reasons_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame
     branch = source.select("id", "branch_id").dropDuplicates(["id"])
     return (reasons.join(branch, "id").groupBy("branch_id", "reason")
             .agg(F.count(F.lit(1)).cast("bigint").alias("visits")))
+
+
+STALE_COLUMNS_BY_BRANCH_SQL = f"""
+WITH d AS ({STALE_COLUMN_DIFFS_SQL}),
+b AS (SELECT DISTINCT id, branch_id FROM visit_source)
+SELECT b.branch_id, d.column_name, count(*) AS stale_visits FROM d JOIN b ON b.id = d.id
+GROUP BY b.branch_id, d.column_name
+"""
+
+
+def stale_columns_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and column, how many stale visits differ from the source in that column.
+
+    Differences only in business columns point at edits that kept their cursor; differences in
+    columns the replica fills ('' or 0) point at a fill mismatch rather than a missed edit.
+    """
+    source, target = tables.visit_source(spark, tables_dir), tables.visit_target(spark, tables_dir)
+    diffs = drift.stale_column_diffs(source, target)
+    branch = source.select("id", "branch_id").dropDuplicates(["id"])
+    return (diffs.join(branch, "id").groupBy("branch_id", "column_name")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("stale_visits")))
