@@ -49,6 +49,7 @@ PAIRS = [
     (reports.top_customers_by_visits, reports.TOP_CUSTOMERS_BY_VISITS_SQL),
     (reports.fraud_rate_by_branch, reports.FRAUD_RATE_BY_BRANCH_SQL),
     (reports.replica_freshness_by_branch, reports.REPLICA_FRESHNESS_BY_BRANCH_SQL),
+    (reports.late_commit_exposure_by_day, reports.LATE_COMMIT_EXPOSURE_BY_DAY_SQL),
     (sync.full_backfill, sync.FULL_BACKFILL_SQL),
     (sync.incremental_sync, sync.INCREMENTAL_SYNC_SQL),
     (sync.target_after_sync, sync.TARGET_AFTER_SYNC_SQL),

@@ -92,3 +92,19 @@ def replica_freshness_by_branch(spark: SparkSession, tables_dir: str) -> DataFra
     A branch whose lag stands out has commits the lanes keep missing (late commits, NULL cursors).
     """
     return reports.freshness_by_branch(tables.visit_source(spark, tables_dir), _live(spark, tables_dir))
+
+
+LATE_COMMIT_EXPOSURE_BY_DAY_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY extract_id) AS k
+                          FROM visit_changes WHERE op IN ('c', 'u')) WHERE k = 1),
+c AS (SELECT commit_at, CASE WHEN op = 'u' THEN updated_at ELSE created_at END AS cur FROM d)
+SELECT CAST(epoch_ms(cur * 1000) AS DATE) AS day, count(*) AS changes,
+       count(*) FILTER (WHERE commit_at - cur > 1800) AS late, max(commit_at - cur) AS max_delay_seconds
+FROM c WHERE cur IS NOT NULL GROUP BY 1
+"""
+
+
+def late_commit_exposure_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the change cursor, inserts and updates committed after a 30-minute sync had passed them."""
+    from tidemark.operators.changes import late_commit_exposure
+    return late_commit_exposure(tables.visit_changes(spark, tables_dir))

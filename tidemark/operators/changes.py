@@ -71,3 +71,17 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def current_state(changes: DataFrame) -> DataFrame:
     """The latest state of every changed visit: lsn plus the row image; deleted visits are absent."""
     return latest_changes(changes).filter(F.col("op") != "d").select("lsn", *[F.col(f"`{c}`") for c in VISIT_COLUMNS])
+
+
+def late_commit_exposure(changes: DataFrame, interval_seconds: int = CHANGE_WINDOW_SECONDS) -> DataFrame:
+    """Per UTC day of the change's own cursor: inserts and updates, how many were committed more than
+    one sync interval after their cursor (a mark-based sync has passed them by then), and the largest
+    delay.  Sizes the lookback a mark-based sync needs."""
+    d = changes.filter(F.col("op").isin("c", "u")).dropDuplicates(["lsn"])
+    cursor = F.when(F.col("op") == "u", F.col("updated_at")).otherwise(F.col("created_at"))
+    d = d.withColumn("_cursor", cursor).filter(F.col("_cursor").isNotNull())
+    delay = F.col("commit_at") - F.col("_cursor")
+    return (d.groupBy(F.date_from_unix_date(F.floor(F.col("_cursor") / 86400).cast("int")).alias("day"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
+                 F.count_if(delay > interval_seconds).cast("bigint").alias("late"),
+                 F.max(delay).cast("bigint").alias("max_delay_seconds")))
