@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "tidemark") -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, AQE on, UI off)."""
+    """A local session with the settings the jobs assume (UTC, AQE on, UI off, RocksDB stream state)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -20,6 +20,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
