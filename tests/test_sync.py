@@ -89,3 +89,16 @@ def test_lock_of_a_crashed_run_ages_out(spark, work):
     with pytest.raises(sync.WriterBusy):
         state.acquire()
     state.release(state.acquire(lease_seconds=0))
+
+
+def test_dimension_replicas_keep_nulls_and_visits_fill_them(spark, work):
+    from tidemark.spec import BRANCHES
+    branches = spark.createDataFrame([("b1", "One", None, "Oslo", None, None, 5)], BRANCHES.schema)
+    dim = ParquetReplica(spark, f"{work}/branches", (), BRANCHES.schema)
+    sync.incremental_sync(branches, dim, f"{work}/branches-state", BRANCHES)
+    row = dim.read().first()
+    assert row["address"] is None and row["created_at"] is None and row["updated_at"] == 5
+    visit = ParquetReplica(spark, f"{work}/visits")
+    sync.incremental_sync(visits(spark, [("v1", None, None)]), visit, f"{work}/visits-state")
+    row = visit.read().first()
+    assert row["created_at"] == 0 and row["phone_number"] == ""
