@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_copies, leaks, licenses, near_copies, pieces
+from tidemark.llm import exact_copies, languages, leaks, licenses, near_copies, perplexity, pieces, quality, repeats
 from tidemark.llm.tables import table
 
 
@@ -26,6 +27,37 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return leaks.leaked_items(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    scores = quality.quality_scores(docs, labels, ~_held_out(3, 1))
+    return scores.select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those whose language is given."""
+    docs = table(spark, sf_dir, "documents")
+    model = languages.train_languages(docs.where(~_held_out(4, 2)))
+    told = languages.document_languages(docs, model)
+    return told.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What of each document repeats 100 or more bytes from further up in the corpus."""
+    return repeats.repeated_spans(table(spark, sf_dir, "documents")).drop("spans")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of each document under a recurrent model and under word counts, learned from four fifths."""
+    scores = perplexity.language_model_scores(table(spark, sf_dir, "documents"), ~_held_out(5, 1))
+    return scores.select("doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices inside documents."""
     return licenses.license_notices(table(spark, sf_dir, "documents"))
@@ -36,6 +68,10 @@ def piece_model() -> bytes:
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def piece_encoder() -> Callable[[Column], Column]:
+    return pieces.encoder(piece_model())
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of the text they decode to."""
     model = piece_model()

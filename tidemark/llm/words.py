@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 KNOWN_WORDS = 400_000
@@ -34,15 +35,15 @@ def codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """Arrow batches cut into runs of rows with about four megabytes of text, each with its texts as bytes."""
+def blocks(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Arrow batches cut into runs of rows with about ``size`` bytes of text, each with its texts as bytes."""
     for batch in batches:
         column = batch.column(text).cast(pa.binary())
-        sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < len(sizes):
             before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(sizes, before + size, "right")))
             yield batch.slice(start, end - start), column.slice(start, end - start).to_pylist()
             start = end
 
@@ -63,15 +64,3 @@ def runs(word_codes: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         total = total * np.uint64(0x9E3779B97F4A7C15) + word_codes[k: size - n + 1 + k]
     return mixed(total)
-
-
-def arrow_rows(function: Callable, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Wrap a function from (rows, texts) to columns as a mapInArrow function."""
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in blocks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(function(rows, texts), schema.types, strict=True)],
-                schema=schema)
-
-    return each
