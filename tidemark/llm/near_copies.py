@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -84,6 +84,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _alike(shared, F.size("left"), F.size("right"), percent)).select("a", "b")
 
 
+def _rare_first_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components whose sets (id, component, shingles) may still be alike.
+
+    With shingles in one order, rarest first, two alike sets share one among the first of each; all before
+    the first shared one are missing from the other set.  What remains bounds the shared shingles, and
+    rules out copies that were each edited in places of their own.
+    """
+    each = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("held", "s"))
+    ordered = each.join(each.groupBy("s").agg(F.count("*").alias("held")), "s").withColumn("rank", rank)
+    early = staged(ordered.where((F.col("held") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
+                   .select("s", "id", "component", "n", (F.col("n") - F.col("rank") + 1).alias("left")), "early")
+    shared = F.least("x.left", "y.left")
+    return (early.alias("x").join(early.alias("y"), "s")
+            .where((F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+                   & _alike(shared, F.col("x.n"), F.col("y.n"), percent))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
@@ -94,9 +113,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     null or has no words links with nothing.  Ids are the documents' keys and not null.
 
     Equal sets are one document from the start.  Within a key, documents first meet only the member
-    with the largest share of shingles that other texts hold too; those still apart from it then meet
-    the rest.  No pair is tried whose shingles found in no other text already rule it out, so a large
-    group of copies costs about one comparison per member.
+    with the largest share of shingles that other texts hold too.  Where that leaves members apart, they
+    are paired through their rarest shingles, and only if those don't rule the pair out.  So a large group
+    of copies costs about one comparison per member, not one per pair.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     made = staged(texts.mapInArrow(_sketches(words), "id long, n long, sum1 long, sum2 long, keys array<long>"), "sketches")
@@ -127,14 +146,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     links = staged(_confirmed(first, sets, percent), "links")
     labels = components(links)
 
-    known = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    known = staged(known.join(leaders.select("key", F.col("id").alias("top")), "key"), "members")
-    tops = known.where("id = top").select("key", F.col("component").alias("joined"))
-    apart = known.join(tops, "key").where("component != joined")
-    rest = (apart.alias("m").join(known.alias("t"), "key")
-            .where((F.col("m.component") != F.col("t.component")) & (F.col("m.id") != F.col("m.top"))
-                   & (F.col("t.id") != F.col("t.top")) & possible("m", "t"))
-            .select(F.least("m.id", "t.id").alias("a"), F.greatest("m.id", "t.id").alias("b")).distinct())
+    known = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    split_keys = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = staged(known.join(split_keys, "key", "left_semi").select("id", "component").distinct(), "unsettled")
+    rest = _rare_first_pairs(sets.join(unsettled, "id"), percent)
     more = staged(_confirmed(rest, sets, percent), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
