@@ -15,18 +15,28 @@ STREAMS = 64
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place, through tanh, which numpy computes faster than exp."""
+    x *= 0.5
+    np.tanh(x, x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _places(numbers: np.ndarray, per_class: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class and place of each word number; OTHER and END are classes of their own."""
+    group, place = np.divmod(numbers - 2, per_class)
+    special = numbers < 2
+    return np.where(special, numbers, group + 2).astype(np.int16), np.where(special, 0, place)
 
 
 def new_model(words: int, seed: int = 7) -> dict[str, np.ndarray]:
     per_class = max(1, int(np.ceil(np.sqrt(words))))
-    classes = -(-words // per_class)
+    classes = 2 + -(-(words - 2) // per_class)
     draw = np.random.default_rng(seed)
     shapes = {"x": (words, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "c": (HIDDEN, classes), "c0": (classes,),
               "w": (classes, HIDDEN, per_class), "w0": (classes, per_class)}
-    model = {k: (draw.standard_normal(s) * 0.1).astype(np.float32) for k, s in shapes.items()}
-    model["w0"].reshape(-1)[words:] = -30  # the last class may have unused places
-    return model
+    return {k: (draw.standard_normal(s) * 0.1).astype(np.float32) for k, s in shapes.items()}
 
 
 def _step(m: dict, word: np.ndarray, h: np.ndarray):
@@ -34,32 +44,47 @@ def _step(m: dict, word: np.ndarray, h: np.ndarray):
     a, b = m["x"][word], h @ m["u"]
     gates = _sigmoid(a[:, : 2 * HIDDEN] + b[:, : 2 * HIDDEN])
     keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(a[:, 2 * HIDDEN:] + reset * b[:, 2 * HIDDEN:])
-    return new + keep * (h - new), (h, keep, reset, new, b[:, 2 * HIDDEN:])
+    new = reset * b[:, 2 * HIDDEN:]
+    new += a[:, 2 * HIDDEN:]
+    np.tanh(new, new)
+    next_ = h - new
+    next_ *= keep
+    next_ += new
+    return next_, (h, keep, reset, new, b[:, 2 * HIDDEN:])
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
+def _log_chance(x: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The target's log probability alone.  States lie within 1, so the exponentials can't overflow."""
+    picked = x[np.arange(len(x)), target]
+    return picked - np.log(np.exp(x, x) @ np.ones(x.shape[1], x.dtype))
+
+
 def _output(m: dict, states: np.ndarray, target: np.ndarray, grads: dict | None = None):
     """Log probability of each target; with ``grads``, adds gradients there and returns that of the states."""
     rows, per_class = np.arange(len(target)), m["w0"].shape[1]
-    group, place = np.divmod(target, per_class)
-    top = _log_softmax(states @ m["c"] + m["c0"])
-    logp = top[rows, group]
-    if grads is not None:
-        d = np.exp(top)
+    group, place = _places(target, per_class)
+    top = states @ m["c"] + m["c0"]
+    if grads is None:
+        logp = _log_chance(top, group)
+    else:
+        top = _log_softmax(top)
+        logp, d = top[rows, group], np.exp(top)
         d[rows, group] -= 1
         grads["c"], grads["c0"], back = states.T @ d, d.sum(0), d @ m["c"].T
     order = np.argsort(group, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-        if len(own):
+        if len(own) and group[own[0]] > 1:
             g, s = group[own[0]], states[own]
-            inner = _log_softmax(s @ m["w"][g] + m["w0"][g])
-            logp[own] += inner[np.arange(len(own)), place[own]]
-            if grads is not None:
+            inner = s @ m["w"][g] + m["w0"][g]
+            if grads is None:
+                logp[own] += _log_chance(inner, place[own])
+            else:
+                inner = _log_softmax(inner)
+                logp[own] += inner[np.arange(len(own)), place[own]]
                 d = np.exp(inner)
                 d[np.arange(len(own)), place[own]] -= 1
                 grads["w"][g], grads["w0"][g] = s.T @ d, d.sum(0)
@@ -76,9 +101,8 @@ def train(texts: list[np.ndarray], words: int, rounds: int = 2, rate: float = 0.
     m = new_model(words)
     flat = np.concatenate([*texts, np.full(STREAMS, END)]).astype(np.int64)
     counts = np.bincount(flat, minlength=words) + 0.5
-    places = np.full(m["w0"].size, 1e-9)
-    places[:words] = counts / counts.sum()
-    places = places.reshape(m["w0"].shape)
+    places = np.full(m["w0"].shape, 1e-9)  # the last class may have unused places
+    places[_places(np.arange(words), places.shape[1])] = counts / counts.sum()
     m["c0"][:] = np.log(places.sum(1))
     m["w0"][:] = np.log(places / places.sum(1, keepdims=True))
     streams = flat[: len(flat) // STREAMS * STREAMS].reshape(STREAMS, -1).T
@@ -119,21 +143,28 @@ def train(texts: list[np.ndarray], words: int, rounds: int = 2, rate: float = 0.
     return m
 
 
-def log_likelihoods(m: dict[str, np.ndarray], texts: list[np.ndarray], window_words: int = 60_000) -> np.ndarray:
+def log_likelihoods(m: dict[str, np.ndarray], texts: list[np.ndarray], together: int = 4000, window_words: int = 30_000) -> np.ndarray:
     """Natural log probability of each whole text of word numbers, every one ending in END.
 
-    All texts advance together, longest first, one word a step.  States carry over from window to
-    window, so only the words and states of one window are held besides the texts.
+    Texts of like length advance together, one word a step.  States carry over from window to window, so
+    only the words and states of one window are held besides the texts.
     """
+    order = np.argsort([-len(t) for t in texts], kind="stable")
+    out = np.zeros(len(texts))
+    for at in range(0, len(order), together):
+        own = order[at: at + together]
+        out[own] = _advance(m, [texts[i] for i in own], window_words)
+    return out
+
+
+def _advance(m: dict[str, np.ndarray], texts: list[np.ndarray], window_words: int) -> np.ndarray:
+    """Log probabilities of texts given longest first."""
     lengths = np.array([len(t) for t in texts])
-    order = np.argsort(-lengths, kind="stable")
-    flat = np.concatenate([texts[i] for i in order])
-    starts = np.cumsum([0, *lengths[order][:-1]])
-    falling = -lengths[order]
+    flat, starts, falling = np.concatenate(texts), np.cumsum(lengths) - lengths, -lengths
     total = np.zeros(len(texts))
     h, last = np.zeros((len(texts), HIDDEN), np.float32), np.full(len(texts), END)
     states, targets, rows, held = [], [], [], 0
-    for t in range(int(lengths.max(initial=0))):
+    for t in range(lengths[0]):
         live = int(np.searchsorted(falling, -t, "left"))  # texts longer than t
         h, _ = _step(m, last[:live], h[:live])
         last = flat[starts[:live] + t]
@@ -141,11 +172,9 @@ def log_likelihoods(m: dict[str, np.ndarray], texts: list[np.ndarray], window_wo
         targets.append(last)
         rows.append(live)
         held += live
-        if held >= window_words or t + 1 == lengths.max():
+        if held >= window_words or t + 1 == lengths[0]:
             logp = _output(m, np.concatenate(states), np.concatenate(targets))
             which = np.concatenate([np.arange(r) for r in rows])
             total += np.bincount(which, logp, len(texts))
             states, targets, rows, held = [], [], [], 0
-    out = np.zeros(len(texts))
-    out[order] = total
-    return out
+    return total

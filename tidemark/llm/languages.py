@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.perplexity import frequent_words
-from tidemark.llm.tables import staged
+from tidemark.llm.tables import hash_sample, staged
 from tidemark.llm.words import blocks, codes, split
 
 FEATURES = 1 << 15
@@ -161,7 +161,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """Fit a model to documents of known language; rows without one are passed over.
 
     The lexicon counts the words of every row and keeps the ``LEXICON_WORDS`` most frequent ones; feature
-    weights are fitted to ``FIT_TEXTS`` whole texts per language, chosen by a hash of their ids.
+    weights are fitted to about ``FIT_TEXTS`` whole texts per language, chosen by a hash of their ids.
     """
     known = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     languages = [r[0] for r in known.select("lang").distinct().orderBy("lang").collect()]
@@ -177,7 +177,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     logs = (logs - logs.mean(1, keepdims=True)).astype(np.float32) if len(languages) else logs
     texts = []
     for name in languages:
-        rows = known.where(F.col("lang") == name).orderBy(F.xxhash64("id"), "id").limit(FIT_TEXTS)
+        rows = hash_sample(known.where(F.col("lang") == name), "id", FIT_TEXTS).orderBy(F.xxhash64("id"), "id")
         texts += [(name, bytes(t or b"")) for (t,) in rows.select(F.col("text").cast("binary")).collect()]
     return fit(texts, languages, (table, logs))
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import gru
-from tidemark.llm.tables import staged
-from tidemark.llm.words import blocks, codes, split
+from tidemark.llm.tables import hash_sample, staged
+from tidemark.llm.words import KNOWN_WORDS, blocks, codes, split
 
-END_WORD = codes([b"\n"])  # no word has white space, so this code is free
+END_TOKEN = b"\n"  # no word has white space
+END_WORD = codes([END_TOKEN])
 LOOKUP_WORDS = 400_000
 VOCABULARY = 2_000
 FIT_TEXTS = 3_000
@@ -54,25 +55,39 @@ def _find(table: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _numbers(places: np.ndarray, numbering: np.ndarray) -> np.ndarray:
-    return np.where(places >= 0, numbering[places], gru.OTHER)
+    return np.where(places >= 0, numbering[np.maximum(places, 0)], gru.OTHER)
+
+
+class _Places(dict):
+    """Each word's place in a table of codes, or its inverted code, which is negative, where it has none."""
+
+    def __init__(self, table: np.ndarray):
+        self.known = dict(zip(table.tolist(), range(len(table))))
+
+    def __missing__(self, word: bytes) -> int:
+        code = int(codes([word])[0])
+        at = self[word] = self.known.get(code, ~code)
+        return at
 
 
 def _scored(table: np.ndarray, n: np.ndarray, numbering: np.ndarray, model: dict):
     logs = np.log10(n + 0.5)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = np.random.default_rng()
+        draw, places = np.random.default_rng(), _Places(table)
         for batch in batches:
             texts, rest, sums = [], [], []
             for _, some in blocks([batch]):
+                if len(places) > KNOWN_WORDS:
+                    places.clear()
                 for text in some:
-                    words = _tokens(text)
-                    at = _find(table, words)
+                    words = [*split(text), END_TOKEN]
+                    at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
                     number = _numbers(at, numbering) if len(table) else np.zeros(len(words), np.int64)
                     number[-1] = gru.END
                     known, other = at >= 0, number == gru.OTHER
                     texts.append(number.astype(np.int32))
-                    rest.append(words[~known].view(np.int64))
+                    rest.append(~at[~known])
                     sums.append((len(words), known.sum(), logs[at[known]].sum(), other.sum(), logs[at[known & other]].sum()))
             if texts:
                 columns = [pa.array(c) for c in np.array(sums, float).T]
@@ -92,7 +107,7 @@ def language_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_
     over tokens, from counts over all training rows.  ``score`` is the recurrent model's: it predicts the
     2,000 or so most frequent words and "another word" in sequence, and another word has its share of
     that by the same smoothed counts.  Counts cover every training row; the model's weights are fitted to
-    ``FIT_TEXTS`` whole training texts, chosen by a hash of their ids.
+    about ``FIT_TEXTS`` whole training texts, chosen by a hash of their ids.
 
     The counts of up to ``LOOKUP_WORDS`` frequent words travel with the tasks.  All rarer words are
     joined with the count table, so memory doesn't depend on the number of words.
@@ -106,7 +121,7 @@ def language_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_
     numbering = np.zeros(len(table), np.int64)
     top = [i for i in np.lexsort((table, -n)) if table[i] != END_WORD[0]][:VOCABULARY]
     numbering[top] = np.arange(2, len(top) + 2)
-    sample = learned.orderBy(F.xxhash64("id"), "id").limit(FIT_TEXTS).select(F.col("text").cast("binary")).collect()
+    sample = hash_sample(learned, "id", FIT_TEXTS).orderBy(F.xxhash64("id"), "id").select(F.col("text").cast("binary")).collect()
     sequences = []
     for (text,) in sample:
         number = _numbers(_find(table, _tokens(text)), numbering) if len(table) else np.zeros(len(_tokens(text)), np.int64)

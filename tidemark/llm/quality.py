@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import staged
+from tidemark.llm.tables import hash_sample, staged
 from tidemark.llm.words import blocks, codes, mixed
 
 SLOTS, DIMENSIONS = 1 << 13, 32
@@ -120,14 +120,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: Column, id_col:
     """One row per input row: doc_id, score (chance of quality 1) and predicted (1 from 0.5).
 
     ``labels`` has doc_id and quality (0, 1 or null: no label), and ``training`` says which of its rows may
-    be learned from.  Word vectors come from all texts and see no label.  The network is fitted to at
-    most ``FIT_ROWS`` labelled rows, chosen by a hash of their ids.  Null and empty texts pool to zeros
+    be learned from.  Word vectors come from all texts and see no label.  The network is fitted to
+    about ``FIT_ROWS`` labelled rows, chosen by a hash of their ids.  Null and empty texts pool to zeros
     and are scored like others.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     pooled = staged(texts.mapInArrow(_pooled(word_vectors(texts)), "id long, pooled array<float>"), "pooled")
     known = labels.where(training & F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("id"), "quality")
-    sample = (pooled.join(known, "id").orderBy(F.xxhash64("id"), "id", "quality").limit(FIT_ROWS).toArrow())
+    sample = pooled.join(hash_sample(known, "id", FIT_ROWS), "id").orderBy(F.xxhash64("id"), "id", "quality").toArrow()
     x = np.array(sample.column("pooled").to_pylist(), float).reshape(-1, 2 * DIMENSIONS)
     model = fit_network(x, sample.column("quality").to_numpy().astype(float))
 

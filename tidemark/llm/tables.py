@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import new_work_dir
 
@@ -19,3 +20,9 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hash_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """About ``size`` rows, the same ones each time: those whose hashed id falls in the share that gives so many."""
+    share = size / max(rows.count(), 1)
+    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))

@@ -14,10 +14,10 @@ BLOCK_BYTES = 4_000_000
 
 
 class Codes(dict):
-    """A 64-bit code for each word, remembered for as long as the table stays small."""
+    """A 63-bit code for each word, remembered for as long as the table stays small."""
 
     def __missing__(self, word: bytes) -> int:
-        code = self[word] = xxh3_64_intdigest(word)
+        code = self[word] = xxh3_64_intdigest(word) >> 1
         return code
 
 
