@@ -79,34 +79,48 @@ def regions(pieces: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarra
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per anchor and block with a document that has it; documents that repeat one here are certain."""
+    """Anchors with a document that has them, one row per block of texts.
+
+    Every document of an anchor that the block repeats gets a row of its own, which is certain and goes to
+    any task, so that frequent anchors are spread out.
+    """
     for rows, texts in blocks(batches, size=PIECE_BYTES):
         pieces = _pieces(rows.column(0).to_pylist(), texts)
         which, _, _, anchor = regions(pieces)
         doc = np.array([p[0] for p in pieces], np.int64)[which]
         found, first, group, n = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
-        certain = np.unique(doc[n[group] > 1])
+        sure = np.flatnonzero(n[group] > 1)
+        own = np.concatenate([doc[first], doc[sure]])
+        to = np.concatenate([found, mixed(doc[sure].view(np.uint64))])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([found, mixed(certain.view(np.uint64))]).view(np.int64)),
-             pa.array(np.concatenate([doc[first], certain])), pa.array(np.arange(len(found) + len(certain)) >= len(found))],
-            names=["anchor", "id", "certain"])
+            [pa.array(to.view(np.int64)), pa.array(np.concatenate([found, anchor[sure]]).view(np.int64)), pa.array(own),
+             pa.array(np.arange(len(own)) >= len(found))], names=["to", "anchor", "id", "certain"])
 
 
 def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of anchors that occur more than once among the rows of this task."""
+    """The documents and anchors of all anchors that occur more than once."""
     if found := list(batches):
-        anchor, doc, certain = (np.concatenate([b.column(i).to_numpy(zero_copy_only=False) for b in found]) for i in range(3))
-        _, group, n = np.unique(anchor, return_inverse=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(doc[certain | (n[group] > 1)]))], names=["id"])
+        anchor, doc, certain = (np.concatenate([b.column(i).to_numpy(zero_copy_only=False) for b in found]) for i in (1, 2, 3))
+        single = ~certain
+        _, group, n = np.unique(anchor[single], return_inverse=True, return_counts=True)
+        certain[np.flatnonzero(single)[n[group] > 1]] = True
+        yield pa.RecordBatch.from_arrays([pa.array(doc[certain]), pa.array(anchor[certain])], names=["id", "anchor"])
 
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regions by anchor.  One equal to an earlier region of the same block is repeated for certain: no bytes."""
+    """Regions whose anchor (third column: a text's list of them) is shared, by anchor.  One equal to an earlier region of the same block is repeated for certain: no bytes."""
     for rows, texts in blocks(batches, size=PIECE_BYTES):
         pieces = _pieces(rows.column(0).to_pylist(), texts)
         seen: dict[bytes, tuple[int, int]] = {}
         out: tuple[list, ...] = ([], [], [], [], [])
-        for which, start, count, anchor in zip(*(a.tolist() for a in regions(pieces))):
+        found = regions(pieces)
+        shared = rows.column(2)
+        holder = np.repeat(rows.column(0).to_numpy(), pc.list_value_length(shared).to_numpy(zero_copy_only=False))
+        # A document and its anchor as one number, to look up all of them together.
+        wanted = mixed(holder.view(np.uint64)) ^ shared.flatten().to_numpy().view(np.uint64)
+        own = mixed(np.array([p[0] for p in pieces], np.int64).view(np.uint64))[found[0]] ^ found[3]
+        use = np.isin(own, wanted)
+        for which, start, count, anchor in zip(*(a[use].tolist() for a in found)):
             doc, offset, text = pieces[which]
             size, at = count + LENGTH - 1, (doc, offset + start)
             own = text[start: start + size]
@@ -193,9 +207,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one document.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sharing = (texts.mapInArrow(_anchored, "anchor long, id long, certain boolean").repartition("anchor")
-               .mapInArrow(_sharing, "id long").distinct())
-    involved = staged(texts.join(sharing, "id", "left_semi"), "involved")
+    sharing = (texts.mapInArrow(_anchored, "to long, anchor long, id long, certain boolean").repartition("to")
+               .mapInArrow(_sharing, "id long, anchor long").groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
+    involved = staged(texts.join(sharing, "id"), "involved")
     found = (involved.mapInArrow(_regions, "anchor long, id long, start long, size long, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, "id long, start long, end long"))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
