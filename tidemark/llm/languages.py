@@ -33,20 +33,24 @@ def word_features(word: bytes) -> list[int]:
                                           *(w[i: i + 3] for i in range(len(w) - 2)))]
 
 
-class Emissions:
-    """Each distinct word's score per language: learned feature weights plus its lexicon entry."""
+class Emissions(dict):
+    """A number for each distinct word, and by number its score per language and whether it has letters."""
 
     def __init__(self, model: dict):
-        self.model, self.number = model, {}
+        self.model, self.new = model, []
         self.scores = np.zeros((0, len(model["languages"])), np.float32)
         self.letters = np.zeros(0, bool)
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        if new := [w for w in dict.fromkeys(words) if w not in self.number]:
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.scores = np.concatenate([self.scores, score_words(self.model, new)])
-            self.letters = np.concatenate([self.letters, [any(map(str.isalpha, w.decode("utf-8", "replace"))) for w in new]])
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+    def score_new(self) -> None:
+        if self.new:
+            self.scores = np.concatenate([self.scores, score_words(self.model, self.new)])
+            self.letters = np.concatenate([self.letters, [any(map(str.isalpha, w.decode("utf-8", "replace"))) for w in self.new]])
+            self.new = []
 
 
 def lexicon_scores(model: dict, words: list[bytes]) -> np.ndarray:
@@ -185,6 +189,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 def _labelled(model: dict):
     def texts_labelled(emissions: Emissions, numbers: list[np.ndarray]) -> np.ndarray:
         """Words with letters per text and language, as expected by the model."""
+        emissions.score_new()
         lengths = np.array([len(n) for n in numbers])
         order = np.argsort(-lengths, kind="stable")
         flat = np.concatenate([numbers[i] for i in order])
@@ -204,16 +209,17 @@ def _labelled(model: dict):
             parts, numbers, held = [], [], 0
             for _, texts in blocks([batch]):
                 for text in texts:
-                    numbers.append(emissions.numbers(split(text)))
+                    words = split(text)
+                    numbers.append(np.fromiter(map(emissions.__getitem__, words), np.int64, len(words)))
                     held += len(numbers[-1])
                 if held * max(1, len(languages)) > CELLS:
                     parts.append(texts_labelled(emissions, numbers))
                     numbers, held = [], 0
-                    if len(emissions.number) > KNOWN_WORDS:
+                    if len(emissions) > KNOWN_WORDS:
                         emissions = Emissions(model)
             if numbers:
                 parts.append(texts_labelled(emissions, numbers))
-            if len(emissions.number) > KNOWN_WORDS:
+            if len(emissions) > KNOWN_WORDS:
                 emissions = Emissions(model)
             if parts:
                 words = np.concatenate(parts)
@@ -240,7 +246,7 @@ def document_languages(docs: DataFrame, model: dict, id_col: str = "doc_id", tex
         _labelled(model), "doc_id long, lang_pred string, score double, words array<double>")
 
 
-def keep_told(docs: DataFrame, model: dict, least: float = 0.4, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def keep_told(docs: DataFrame, model: dict, least: float = 0.3, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The input rows whose language can be told, with all their columns and a missing language filled in.
 
     Texts without letters go, and so do those in which no language has the share ``least`` of the words.
