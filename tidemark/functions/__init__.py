@@ -9,4 +9,4 @@ from tidemark.functions.columns import (
 )
 from tidemark.functions.draws import draw_int, draw_unit, pick
 from tidemark.functions.ordinal import with_row_number
-from tidemark.functions.sizing import broadcast_if_small
+from tidemark.functions.sizing import written_side

@@ -1,30 +1,20 @@
-"""Broadcast a join side only when its size is proven, not estimated.
+"""Let Spark know how large a derived join side really is.
 
-Spark's automatic broadcast trusts a size estimate, and the estimate for a derived table (distinct
-values, keys found by a join) is the size of its input, so a genuinely small side is often shuffled
-together with the large one.  Here the side is written once as a table in the shared work folder (which
-also cuts its lineage, so a lost executor does not recompute it), counted during that same write, and
-broadcast only under the limit; above it the join stays a shuffle join.
+Spark estimates a derived table (distinct values, keys found by a join) at the size of its input, so a
+small side is often shuffled together with the large one.  Written once to the shared work folder, the
+side has a file size, and Spark's own size check decides whether to broadcast it.  The written table also
+cuts the lineage, so a lost executor does not recompute it.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tidemark.session import new_work_dir
 
-BROADCAST_MAX_ROWS = 1_000_000  # keys of a few dozen bytes: tens of megabytes at most
-
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
-    """(the side, ready to join; its row count)."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, "side")
-    obs = Observation(f"side_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(path)
-    n = int(obs.get["n"])
-    side = spark.read.parquet(path)
-    return (F.broadcast(side) if n <= max_rows else side), n
+def written_side(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a table in the shared work folder."""
+    path = new_work_dir(df.sparkSession, "side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

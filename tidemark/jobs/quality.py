@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizing import broadcast_if_small
+from tidemark.functions.sizing import written_side
 from tidemark.jobs import tables
 from tidemark.operators import integrity
 from tidemark.operators.integrity import Relationship, Table
@@ -143,7 +143,7 @@ def quarantine_reasons(visits: DataFrame, t: dict[str, Table]) -> DataFrame:
 def quarantine_split(visits: DataFrame, reasons: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, one per id; failing rows with their reasons)."""
     bad = visits.join(reasons, "id").select(*VISIT_COLUMNS, "reasons")
-    clean = visits.join(reasons, "id", "left_anti").dropDuplicates(["id"]).select(*VISIT_COLUMNS)
+    clean = visits.join(reasons, "id", "left_anti").select(*VISIT_COLUMNS)
     return clean, bad
 
 
@@ -152,12 +152,12 @@ def quarantine_bad_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both tables are written under the shared work folder; the result lists each quarantined id once
     with its sorted reasons, read back from the quarantine table.  The reasons (one row per failing
-    id) are written once and counted; under the broadcast limit both splits are joins against the
-    broadcast reasons, so the visits are not shuffled and a much repeated id costs nothing extra.
+    id) are written once; while their file is small, Spark broadcasts them to both splits, which then
+    need no shuffle of the visits.
     """
     t = schema_tables(spark, tables_dir)
     visits = t["visit_source"].df
-    reasons, _ = broadcast_if_small(quarantine_reasons(visits, t))
+    reasons = written_side(quarantine_reasons(visits, t))
     clean, bad = quarantine_split(visits, reasons)
     out = new_work_dir(spark, "quarantine")
     clean.write.mode("overwrite").parquet(f"{out}/clean")
@@ -202,7 +202,8 @@ def cascade_delete_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = schema_tables(spark, tables_dir)
     del t["app_users"]
-    root = busiest_branch(t["visit_source"].df, t["branches"].df)
+    busiest = busiest_branch(t["visit_source"].df, t["branches"].df)
+    root = spark.createDataFrame(busiest.collect(), busiest.schema)  # one id, found once for all relationships
     removed, survivors = integrity.cascade_delete(t, VISIT_RELATIONSHIPS + DIMENSION_RELATIONSHIPS,
                                                   "branches", root)
     # The removed keys are small and feed every later step; keep them instead of recomputing the chain.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sizing import broadcast_if_small
+from tidemark.functions.sizing import written_side
 from tidemark.jobs import tables
 from tidemark.jobs.tables import VISIT_COLS_SQL
 from tidemark.operators import versions
@@ -125,10 +125,9 @@ SELECT t.* FROM visit_target t WHERE t.id IN (SELECT id FROM visit_changes)
 def changed_visit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full replica history of every visit that appears in the change feed (repeats kept).
 
-    A semi join: the feed's distinct ids are small next to the replica, so they are counted and
-    broadcast when under the limit (the replica is then scanned without a shuffle); otherwise both
-    sides are shuffled once on id.
+    A semi join: the feed's distinct ids are small next to the replica, so they are written
+    once and Spark broadcasts them if their file is small; otherwise both sides are shuffled once on id.
     """
     target = tables.visit_target(spark, tables_dir)
-    ids, _ = broadcast_if_small(tables.visit_changes(spark, tables_dir).select("id").distinct())
+    ids = written_side(tables.visit_changes(spark, tables_dir).select("id").distinct())
     return target.join(ids, "id", "left_semi").select(*VISIT_COLUMNS)

@@ -19,14 +19,15 @@ from tidemark.operators.changes import latest_changes
 from tidemark.plans import maintenance, sync
 from tidemark.plans.current_table import CurrentTable
 from tidemark.plans.replica import ParquetReplica
-from tidemark.session import new_work_dir
+from tidemark.session import exists, new_work_dir
 from tidemark.sources.tables import table_path
 from tidemark.spec import APP_USERS, BRANCHES, CASHIERS, STORES, VISIT_COLUMNS, VISIT_SCHEMA, VISITS
 
 
 def seeded_replica(spark: SparkSession, tables_dir: str, work: str) -> ParquetReplica:
-    """A replica that starts from the stored ``visit_target`` files and appends under ``work``."""
-    return ParquetReplica(spark, f"{work}/replica", (table_path(tables_dir, "visit_target"),))
+    """A replica that starts from the stored ``visit_target`` files, if there are any, and appends under ``work``."""
+    stored = table_path(tables_dir, "visit_target")
+    return ParquetReplica(spark, f"{work}/replica", (stored,) if exists(spark, stored) else ())
 
 
 def _empty(spark: SparkSession) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import exists
 from tidemark.sources.tables import read_table
 from tidemark.spec import (APP_USERS, BRANCHES, CASHIERS, CHANGE_SCHEMA, LINES_SCHEMA, STORES, VISIT_COLUMNS,
                            VISIT_SCHEMA)
@@ -14,6 +15,9 @@ def visit_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replica; empty while no run has created it."""
+    if not exists(spark, f"{tables_dir}/visit_target.parquet"):
+        return spark.createDataFrame([], VISIT_SCHEMA)
     return read_table(spark, tables_dir, "visit_target", VISIT_SCHEMA)
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizing import broadcast_if_small
+from tidemark.functions.sizing import written_side
 from tidemark.spec import TableSpec
 
 
@@ -101,11 +101,10 @@ def fk_orphans(tables: dict[str, Table], rels: list[Relationship]) -> DataFrame:
     """(table_name, id, column_name, value) of child rows whose non-NULL key matches no parent key.
 
     Matching is exact (case, white space and Unicode count), so '' is an orphan.  The bad values of all
-    relationships are found on distinct keys and gathered in one small table, counted and broadcast
-    when under the limit; each child is then scanned once, without a shuffle, and its reference
-    columns are matched against it.
+    relationships are found on distinct keys and gathered in one written table; while its file is
+    small, Spark broadcasts it, and each child is scanned once without a shuffle.
     """
-    bad, _ = broadcast_if_small(bad_references(tables, rels))
+    bad = written_side(bad_references(tables, rels))
     frames = []
     for child_name in dict.fromkeys(r.child for r in rels):
         child = tables[child_name]
@@ -150,7 +149,7 @@ def cascade_delete(tables: dict[str, Table], rels: list[Relationship], root: str
             flagged = t.df
             conds = []
             for i, r in enumerate(hits):
-                gone, _ = broadcast_if_small(
+                gone = written_side(
                     removed[r.parent].select(F.col("id").alias(f"_gone_{i}"), F.lit(True).alias(f"_hit_{i}")))
                 flagged = flagged.join(gone, F.col(r.column) == F.col(f"_gone_{i}"), "left").drop(f"_gone_{i}")
                 conds.append(F.coalesce(F.col(f"_hit_{i}"), F.lit(False)))

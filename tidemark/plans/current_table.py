@@ -5,7 +5,7 @@ table (new keys, newer versions, deletions as tombstones); unchanged keys are no
 per key, the row with the greatest ordering value, later batches winning ties, and drops tombstones.
 Re-applying the same changes writes nothing, because nothing in them beats the current rows.  The
 resolution is a per-key top-1 that Spark prunes inside each map task before its single shuffle; a merge
-resolves only the keys it touches, picked out by a join with the (counted, usually broadcast) key set.
+resolves only the keys it touches, picked out by a join with the written key set.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizing import broadcast_if_small
+from tidemark.functions.sizing import written_side
 from tidemark.session import list_dir
 
 SEQ, BATCH, DELETED = "_seq", "batch", "_deleted"
@@ -38,7 +38,7 @@ class CurrentTable:
         if stored is None:
             return None
         if keys is not None:
-            touched, _ = broadcast_if_small(keys)
+            touched = written_side(keys)
             stored = stored.join(touched, self.key, "left_semi")
         w = Window.partitionBy(self.key).orderBy(F.col(SEQ).desc_nulls_last(), F.col(BATCH).desc())
         return stored.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
@@ -69,9 +69,7 @@ class CurrentTable:
             newer = F.col(SEQ) > F.col("_cur_seq")
             tie = F.col(SEQ).eqNullSafe(F.col("_cur_seq")) & ~same if ties_win else F.lit(False)
             unknown = F.col(f"_cur_{self.key}").isNull()
-            ch = j.filter(unknown & ~F.col(DELETED) | newer | tie).select(*self.columns, SEQ, DELETED)
-        else:
-            ch = ch.filter(~F.col(DELETED))  # deleting an unknown key changes nothing
+            ch = j.filter(unknown | newer | tie).select(*self.columns, SEQ, DELETED)
         batch = len(self.batches())
         obs = Observation(f"merge_{batch}")
         ch.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(

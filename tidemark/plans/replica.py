@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.lanes import Marks, read_marks
 from tidemark.session import exists
-from tidemark.sources.jdbc import Connection, jdbc_append, jdbc_query_scan, jdbc_table_scan, marks_query
+from tidemark.sources.jdbc import Connection, jdbc_append, jdbc_query_scan, jdbc_table_scan, marks_query, table_exists
 from tidemark.sources.tables import read_declared
 from tidemark.spec import VISIT_SCHEMA
 
@@ -75,21 +75,14 @@ class JdbcReplica:
     options: dict = field(default_factory=dict)
 
     def read(self) -> DataFrame | None:
-        try:
-            return jdbc_table_scan(self.spark, self.conn, self.table)
-        except Exception as e:  # an absent table reads as an absent replica; other errors propagate
-            if "not exist" in str(e).lower() or "not found" in str(e).lower():
-                return None
-            raise
+        """The table's rows, or ``None`` while the database lists no such table; read errors propagate."""
+        return jdbc_table_scan(self.spark, self.conn, self.table) if table_exists(self.spark, self.conn, self.table) else None
 
     def marks(self, spec) -> Marks:
         """The sync marks, computed inside the database; an absent table is an empty replica."""
-        try:
-            row = jdbc_query_scan(self.spark, self.conn, marks_query(self.table, spec.created, spec.updated)).first()
-        except Exception as e:
-            if "not exist" in str(e).lower() or "not found" in str(e).lower():
-                return Marks(None, None, 0)
-            raise
+        if not table_exists(self.spark, self.conn, self.table):
+            return Marks(None, None, 0)
+        row = jdbc_query_scan(self.spark, self.conn, marks_query(self.table, spec.created, spec.updated)).first()
         return Marks(row["last_updated"], row["last_created"], int(row["row_count"] or 0))
 
     def append(self, df: DataFrame) -> None:

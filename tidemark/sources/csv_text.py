@@ -68,14 +68,14 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files with ``file_name`` and ``is_header`` (the first line of its file).
 
     Files are read in parallel splits.  The first line of a file is the earliest line of the split that
-    starts at byte 0; finding it takes one row per file, a bounded table that is broadcast back.
+    starts at byte 0; finding it takes one row per file.
     Carriage returns of CRLF files stay on the lines, as in the stored line tables.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_start"),
         F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
     first = raw.filter(F.col("_start") == 0).groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    return (raw.join(F.broadcast(first), "file_name", "left")
+    return (raw.join(first, "file_name", "left")
             .select("file_name", "line", (F.col("_pos") == F.col("_first")).alias("is_header")))
 
 

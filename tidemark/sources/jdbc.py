@@ -78,6 +78,14 @@ def jdbc_query_scan(spark: SparkSession, conn: Connection, sql: str, fetch_size:
     return spark.read.format("jdbc").options(**scan_options(conn, None, fetch_size, query=sql)).load()
 
 
+def table_exists(spark: SparkSession, conn: Connection, table: str) -> bool:
+    """Whether the database's own list has the table, given by name or as schema.name."""
+    schema, _, name = table.replace('"', "").rpartition(".")
+    where = " AND ".join(f"{column} = '{value.replace(chr(39), chr(39) * 2)}'"
+                         for column, value in (("table_name", name), ("table_schema", schema)) if value)
+    return jdbc_query_scan(spark, conn, f"SELECT count(*) AS n FROM information_schema.tables WHERE {where}").first()["n"] > 0
+
+
 def jdbc_append(df: DataFrame, conn: Connection, table: str, batch_size: int = 5000,
                 isolation: str = "NONE", num_partitions: int | None = None,
                 create_column_types: str | None = None) -> None:
@@ -95,8 +103,3 @@ def marks_query(table: str, created: str, updated: str) -> str:
     """SQL that computes the sync marks inside the database (one row)."""
     return (f'SELECT MAX("{updated}") AS "last_updated", MAX("{created}") AS "last_created", '
             f'COUNT(*) AS "row_count" FROM {table}')
-
-
-def preview_query(table: str, order_by: list[str], n: int = 10) -> str:
-    cols = ", ".join(f'"{c}"' for c in order_by)
-    return f"SELECT * FROM {table} ORDER BY {cols} FETCH FIRST {int(n)} ROWS ONLY"
