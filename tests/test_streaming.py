@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans.current_table import CurrentTable
+from tidemark.plans.replica import ParquetReplica
 from tidemark.session import local_path, new_work_dir
-from tidemark.spec import CHANGE_SCHEMA, VISIT_COLUMNS, VISIT_SCHEMA
+from tidemark.spec import CHANGE_SCHEMA, VISIT_COLUMNS
 from tidemark.streaming import changes as stream
 
 T0 = 1751328000
@@ -78,14 +79,14 @@ def test_current_state_orders_by_lsn_and_survives_restart(spark, landing):
 
 def test_microbatch_sync_appends_each_landed_row_once(spark, landing):
     work = new_work_dir(spark, "test-micro")
-    sink, ckpt = stream.BatchSink(spark, f"{work}/sink"), f"{work}/ckpt"
+    replica, ckpt = ParquetReplica(spark, f"{work}/replica"), f"{work}/ckpt"
     for rows in EXTRACTS[:3]:
         land(local_path(landing), rows)
-    run(stream.microbatch_sync(stream.change_stream(spark, landing, 1), sink, ckpt, stream.ALL_AVAILABLE))
+    run(stream.microbatch_sync(stream.change_stream(spark, landing, 1), replica, ckpt, stream.ALL_AVAILABLE))
     for rows in EXTRACTS[3:]:
         land(local_path(landing), rows)
-    run(stream.microbatch_sync(stream.change_stream(spark, landing, 1), sink, ckpt, stream.ALL_AVAILABLE))
-    got = sink.read(VISIT_SCHEMA)
+    run(stream.microbatch_sync(stream.change_stream(spark, landing, 1), replica, ckpt, stream.ALL_AVAILABLE))
+    got = replica.read()
     assert got.count() == 6  # every c/u row of every landed copy; the delete appends nothing
     assert got.filter(F.col("points").isNull()).count() == 0  # NULLs filled
 
@@ -116,7 +117,7 @@ def test_branch_windows_count_distinct_changes(spark, landing):
 def test_merging_the_same_changes_again_writes_nothing(spark):
     table = CurrentTable(spark, new_work_dir(spark, "test-merge"), "id", VISIT_COLUMNS)
     rows = spark.createDataFrame([change(1, "c", "a", T0, 1, T0), change(2, "d", "b", T0, 1, T0)], CHANGE_SCHEMA)
-    assert table.merge(rows, seq="lsn", deleted=F.col("op") == "d", ties_win=False) == 1
+    assert table.merge(rows, seq="lsn", deleted=F.col("op") == "d", ties_win=False) == 2  # the row and the delete's tombstone
     assert table.merge(rows, seq="lsn", deleted=F.col("op") == "d", ties_win=False) == 0
     assert [r["id"] for r in table.read().collect()] == ["a"]
 

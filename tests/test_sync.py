@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_lanes import visits
-from tidemark.operators import lanes
-from tidemark.plans import sync
+from tidemark import sync_command
+from tidemark.plans import locks, maintenance, sync
 from tidemark.plans.replica import ParquetReplica
-from tidemark.session import list_dir, new_work_dir
+from tidemark.session import list_dir, new_work_dir, write_marker
 from tidemark.spec import VISITS
 
 
@@ -30,7 +30,7 @@ def test_backfill_then_delta_then_noop(spark, work):
     assert (third.mode, third.rows_after) == ("noop", 6)
     assert replica.read().count() == 6
     # The recorded marks that spare the next run a scan equal the replica's own.
-    state = sync.SyncState(spark, f"{work}/state")
+    state = sync.SyncState(replica, f"{work}/state")
     assert state.load_marks() == replica.marks(VISITS)
     modes = [r["mode"] for r in state.history().orderBy("run_id").collect()]
     assert modes == ["backfill", "delta", "noop"]
@@ -49,28 +49,90 @@ def test_unreadable_replica_fails_instead_of_backfilling(spark, work):
         sync.incremental_sync(visits(spark, [("a", 1, None)]), bad, f"{work}/state")
 
 
-def test_interrupted_append_is_finished_on_restart(spark, work):
+@pytest.mark.parametrize("appended", [0, 2, 4])
+def test_interrupted_append_is_finished_on_restart(spark, work, appended):
     replica = ParquetReplica(spark, f"{work}/replica")
-    source = visits(spark, [(f"v{i}", i, None) for i in range(1, 41)])
-    state = sync.SyncState(spark, f"{work}/state")
+    source = visits(spark, [(f"v{i}", i, None) for i in range(1, 41)]).repartition(4)
+    state = sync.SyncState(replica, f"{work}/state")
     run_id = sync.new_run_id()
-    sync.stage_delta(source, lanes.read_marks(None), state, run_id, backfill=True)
+    sync.stage_delta(source, replica.marks(VISITS), state, run_id, backfill=True)
+    write_marker(spark, f"{state.work}/locks/of-the-stopped-run")
     stage = state.stage_path(run_id)
     files = [f"{stage}/{n}" for n in list_dir(spark, stage) if n.endswith(".parquet")]
-    replica.append(spark.read.parquet(*files[: max(1, len(files) // 2)]).drop("_lane"))  # crash part way
-    report = sync.incremental_sync(source, replica, f"{work}/state")
+    assert len(files) == 4
+    if appended:
+        replica.append(spark.read.parquet(*files[:appended]))  # as a database would hold them after a crash
+    report = sync.incremental_sync(source, replica, f"{work}/state", lease=2)
     assert report.recovered_runs == 1 and report.mode == "noop"
-    got = replica.read()
-    assert got.select("id").distinct().count() == 40
+    assert replica.read().select("id").distinct().count() == 40
     assert sync.incremental_sync(source, replica, f"{work}/state").recovered_runs == 0
 
 
-def test_one_writer_per_replica(spark, work):
-    state = sync.SyncState(spark, f"{work}/state")
-    lock = state.acquire()
-    with pytest.raises(sync.WriterBusy):
-        sync.incremental_sync(visits(spark, [("a", 1, None)]), ParquetReplica(spark, f"{work}/r"), f"{work}/state")
-    state.release(lock)
+def test_an_interrupted_backfill_can_be_started_again(spark, work):
+    replica = ParquetReplica(spark, f"{work}/replica")
+    source = visits(spark, [("a", 1, None), ("b", 2, None)])
+    state = sync.SyncState(replica, f"{work}/state")
+    run_id = sync.new_run_id()
+    sync.stage_delta(source, replica.marks(VISITS), state, run_id, backfill=True)
+    replica.append_staged(run_id, state.root)  # stopped before the run was recorded as done
+    sync.full_backfill(source, replica, f"{work}/state")
+    assert replica.read().count() == 2
+    with pytest.raises(ValueError):
+        sync.full_backfill(source, replica, f"{work}/state")
+
+
+def test_one_writer_while_its_lock_is_renewed(spark, work):
+    with locks.WriterLock(spark, work, lease=2):
+        with pytest.raises(locks.WriterBusy):  # waits for longer than the lease
+            locks.WriterLock(spark, work, lease=2, wait=4).__enter__()
+    with locks.WriterLock(spark, work, lease=2, wait=0):
+        pass
+
+
+def test_a_writer_that_lost_its_lock_does_not_commit(spark, work):
+    with locks.WriterLock(spark, work, lease=60) as lock:
+        lock.check()
+        lock._renewed -= 61
+        with pytest.raises(locks.WriterBusy):
+            lock.check()
+
+
+def test_compaction_switches_readers_and_marks(spark, work):
+    replica = ParquetReplica(spark, f"{work}/replica")
+    source = visits(spark, [("a", 1, None), ("a", 1, None), ("b", 2, 3)])
+    sync.incremental_sync(source, replica, f"{work}/state")
+    maintenance.compact(replica, f"{work}/state")
+    assert ParquetReplica(spark, f"{work}/replica").read().count() == 2
+    assert sync.incremental_sync(source, replica, f"{work}/state").rows_after == 2
+
+
+def test_a_named_batch_is_appended_once(spark, work):
+    replica = ParquetReplica(spark, f"{work}/replica")
+    for _ in range(2):
+        replica.append(visits(spark, [("a", 1, None)]), "batch-1")
+    replica.append(visits(spark, [("a", 1, None)]), "batch-10")
+    assert replica.read().count() == 2
+
+
+def test_repair_keeps_older_versions_only(spark, work):
+    replica = ParquetReplica(spark, f"{work}/replica")
+    replica.append(visits(spark, [("a", 1, 5), ("a", 1, 9), ("b", 1, 2), ("b", 1, 2), ("gone", 1, 1)]))
+    source = visits(spark, [("a", 1, 7), ("b", 1, 4), ("new", 3, None)])
+    found = maintenance.repair(source, replica, f"{work}/state")
+    assert found == {"missing": 1, "extra": 1, "stale": 2, "ok": 0}
+    kept = sorted((r["id"], r["updated_at"]) for r in replica.read().collect())
+    assert kept == [("a", 5), ("a", 7), ("b", 2), ("b", 2), ("b", 4), ("new", 0)]
+    assert maintenance.repair(source, replica, f"{work}/state") == {"missing": 0, "extra": 0, "stale": 0, "ok": 3}
+    assert sorted((r["id"], r["updated_at"]) for r in replica.read().collect()) == kept
+    assert sync.incremental_sync(source, replica, f"{work}/state").mode == "noop"
+
+
+def test_command_keeps_replica_and_run_log_between_starts(spark, work):
+    visits(spark, [("a", 1, None), ("b", 2, 3)]).write.parquet(f"{work}/source")
+    for _ in range(2):
+        sync_command.main([f"{work}/source", f"{work}/replica", f"{work}/state"])
+    log = sync.SyncState(ParquetReplica(spark, f"{work}/replica"), f"{work}/state").history().orderBy("run_id").collect()
+    assert [(r["mode"], r["rows_after"]) for r in log] == [("backfill", 2), ("noop", 2)]
 
 
 def test_second_run_on_real_tables_writes_nothing(spark, sf0001, work):
@@ -83,14 +145,6 @@ def test_second_run_on_real_tables_writes_nothing(spark, sf0001, work):
     assert first.mode == "delta" and second.mode == "noop" and second.rows_after == first.rows_after
 
 
-def test_lock_of_a_crashed_run_ages_out(spark, work):
-    state = sync.SyncState(spark, f"{work}/state")
-    state.acquire()  # never released, as after a crash
-    with pytest.raises(sync.WriterBusy):
-        state.acquire()
-    state.release(state.acquire(lease_seconds=0))
-
-
 def test_dimension_replicas_keep_nulls_and_visits_fill_them(spark, work):
     from tidemark.spec import BRANCHES
     branches = spark.createDataFrame([("b1", "One", None, "Oslo", None, None, 5)], BRANCHES.schema)

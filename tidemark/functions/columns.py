@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,11 @@ def default_for(dtype: T.DataType):
     return None
 
 
-def fill_nulls(df: DataFrame, spec: TableSpec) -> DataFrame:
+def fill_nulls(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Replace NULL with the column default ('' or 0) in every column of ``spec``, keeping order and types.
 
     Explicit column defaults of the spec (e.g. ``is_deleted`` = 0) take precedence.
+    Other columns go, but for those named in ``keep``, which follow unchanged.
     """
     cols = []
     for f in spec.schema.fields:
@@ -36,7 +38,7 @@ def fill_nulls(df: DataFrame, spec: TableSpec) -> DataFrame:
             if d is not None:
                 c = F.coalesce(c, d)
         cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def rows_equal(columns: list[str], left: str, right: str) -> Column:

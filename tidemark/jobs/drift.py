@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import fill_nulls
+from tidemark.functions.sizing import written_side
 from tidemark.jobs import tables
 from tidemark.jobs.lanes import LOOKBACK_SECONDS, filled_columns_sql
 from tidemark.jobs.replica import CURRENT_VISITS_LIVE_SQL
 from tidemark.operators import drift, lanes, reports, versions
 from tidemark.spec import VISIT_COLUMNS, VISITS
 
+log = logging.getLogger("tidemark.drift")
+
 
 def _c(c: str) -> str:
     return '"countryCode"' if c == "countryCode" else c
@@ -20,9 +25,9 @@ def _c(c: str) -> str:
 _EQ_SQL = " AND ".join(f"c.{_c(x)} IS NOT DISTINCT FROM s.{_c(x)}" for x in VISIT_COLUMNS)
 
 
-def _status_sql(target: str) -> str:
+def status_sql(target: str, source: str = "visit_source") -> str:
     return f"""
-WITH src AS (SELECT DISTINCT {filled_columns_sql('v')} FROM visit_source v),
+WITH src AS (SELECT DISTINCT {filled_columns_sql('v')} FROM {source} v),
 top AS (SELECT id, max(updated_at) AS u FROM {target} GROUP BY id),
 cur AS (SELECT DISTINCT t.* FROM {target} t JOIN top ON t.id = top.id AND t.updated_at IS NOT DISTINCT FROM top.u),
 ok AS (SELECT DISTINCT c.id FROM cur c JOIN src s ON {_EQ_SQL}),
@@ -33,19 +38,27 @@ status AS (
   UNION ALL SELECT id, 'ok' FROM src WHERE id IN (SELECT id FROM ok))"""
 
 
-VERIFY_LOAD_SQL = _status_sql("visit_target") + "\nSELECT id, status FROM status WHERE status <> 'ok'\n"
+VERIFY_LOAD_SQL = status_sql("visit_target") + "\nSELECT id, status FROM status WHERE status <> 'ok'\n"
 
 _SUMMARY_SQL = """
 SELECT s.status, CAST(count(x.id) AS BIGINT) AS keys
 FROM (VALUES ('missing'), ('extra'), ('stale'), ('ok')) AS s(status) LEFT JOIN status x ON x.status = s.status
 GROUP BY s.status
 """
-DRIFT_SUMMARY_SQL = _status_sql("visit_target") + _SUMMARY_SQL
+DRIFT_SUMMARY_SQL = status_sql("visit_target") + _SUMMARY_SQL
 
 
 def verify_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys that are missing from the replica, extra in it, or stale, reading the replica back."""
-    return drift.verify_load(tables.visit_source(spark, tables_dir), tables.visit_target(spark, tables_dir))
+    """Keys that are missing from the replica, extra in it, or stale, reading the replica back.
+
+    The number of keys per status is logged; it is observed while the result is written.
+    """
+    status = drift.load_status(tables.visit_source(spark, tables_dir), tables.visit_target(spark, tables_dir))
+    counts = Observation("load status")
+    counted = status.observe(counts, *[F.count_if(F.col("status") == s).alias(s) for s in drift.STATUSES])
+    problems = written_side(counted.filter(F.col("status") != "ok"))
+    log.info("load status: %s", counts.get)
+    return problems
 
 
 def drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +67,7 @@ def drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.status_counts(st)
 
 
-STALE_COLUMN_DIFFS_SQL = _status_sql("visit_target") + "\n" + "UNION ALL\n".join(
+STALE_COLUMN_DIFFS_SQL = status_sql("visit_target") + "\n" + "UNION ALL\n".join(
     f"""SELECT s.id, '{c}' AS column_name FROM src s JOIN status x ON x.id = s.id AND x.status = 'stale'
 WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.id = s.id AND c.{_c(c)} IS NOT DISTINCT FROM s.{_c(c)})
 """ for c in VISIT_COLUMNS if c != "id")
@@ -115,7 +128,7 @@ d AS (SELECT s.* FROM visit_source s, m0 m
       WHERE (m.wu IS NULL OR (s.updated_at IS NOT NULL AND s.updated_at > m.wu))
          OR (m.wc IS NULL OR (s.updated_at IS NULL AND s.created_at IS NOT NULL AND s.created_at > m.wc))),
 replica AS (SELECT * FROM visit_target UNION ALL SELECT {filled_columns_sql('d')} FROM d),"""
-    + _status_sql("replica").replace("WITH src AS", "src AS", 1) + _SUMMARY_SQL)
+    + status_sql("replica").replace("WITH src AS", "src AS", 1) + _SUMMARY_SQL)
 
 
 def drift_after_lookback_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +175,6 @@ def stale_columns_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns the replica fills ('' or 0) point at a fill mismatch rather than a missed edit.
     """
     source, target = tables.visit_source(spark, tables_dir), tables.visit_target(spark, tables_dir)
-    diffs = drift.stale_column_diffs(source, target)
-    branch = source.select("id", "branch_id").dropDuplicates(["id"])
-    return (diffs.join(branch, "id").groupBy("branch_id", "column_name")
+    diffs = drift.stale_column_diffs(source, target, keep=["branch_id"])
+    return (diffs.groupBy("branch_id", "column_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("stale_visits")))

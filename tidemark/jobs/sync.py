@@ -117,8 +117,24 @@ COMPACT_TARGET_SQL = "SELECT DISTINCT * FROM visit_target"
 def compact_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the replica without exact replays (marks unchanged) and return the rewritten rows."""
     work = new_work_dir(spark, "compact")
-    compacted = maintenance.compact(seeded_replica(spark, tables_dir, work), f"{work}/state", f"{work}/compacted")
-    return compacted.read()
+    replica = seeded_replica(spark, tables_dir, work)
+    maintenance.compact(replica, f"{work}/state")
+    return replica.read()
+
+
+REPAIR_REPLICA_SQL = f"""
+WITH s AS (SELECT DISTINCT {filled_columns_sql('v')} FROM visit_source v)
+SELECT * FROM s
+UNION ALL SELECT t.* FROM visit_target t JOIN s ON t.id = s.id AND t.updated_at < s.updated_at
+"""
+
+
+def repair_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add visits that the replica misses, replace stale ones, remove those the source no longer has."""
+    work = new_work_dir(spark, "repair")
+    replica = seeded_replica(spark, tables_dir, work)
+    maintenance.repair(tables.visit_source(spark, tables_dir), replica, f"{work}/state")
+    return replica.read()
 
 
 SORTED_TARGET_WRITE_SQL = "SELECT * FROM visit_target"

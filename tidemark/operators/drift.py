@@ -8,19 +8,20 @@ Statuses, per key:
   equals the source row filled with the replica's defaults;
 * ``ok``: in both with an equal current row.
 
-The plan avoids funnelling a key's rows through one task: replica copies are collapsed by a map-side
-combining ``distinct``; equality is a semi join on all columns, so rows spread by their whole value;
-and the per-key figures are aggregates with partial steps before their shuffles.
+Each side is scanned once.  Replica copies collapse in a map-side combining ``distinct``, and a rank keeps
+each key's current rows, already inside the map tasks, before they meet the source row in one join by key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import fill_nulls
 from tidemark.operators.lanes import Marks
-from tidemark.operators.versions import current_rows
 from tidemark.spec import TableSpec, VISITS
 
 STATUSES = ["missing", "extra", "stale", "ok"]
@@ -31,26 +32,29 @@ def filled_source(source: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     return fill_nulls(source, spec).dropDuplicates(list(spec.key))
 
 
-def load_status(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS, fill: bool = True
-                ) -> DataFrame:
+def _compared(source: DataFrame, target: DataFrame, spec: TableSpec, figures: Callable[[list[Column]], list[Column]],
+              keep: Sequence[str] = ()) -> DataFrame:
+    """Per key of either side: status, the source's ``keep`` columns and ``figures`` over its current replica rows.
+
+    ``figures`` gets, for each column, whether a current row differs from the source row.
+    """
+    key, cols = spec.key[0], spec.columns
+    newest = Window.partitionBy(key).orderBy(F.col(spec.updated).desc_nulls_last())
+    current = (target.select(*cols).distinct().withColumn("_rank", F.rank().over(newest)).filter("_rank = 1")
+               .select(F.col(key), F.struct(*cols).alias("_t")))
+    rows = filled_source(source, spec).select(F.col(key), F.struct(*cols).alias("_s"))
+    differs = [~F.col(f"_t.`{c}`").eqNullSafe(F.col(f"_s.`{c}`")) for c in cols]
+    whole = reduce(lambda a, b: a | b, differs)
+    status = (F.when(F.max(F.col("_t").isNotNull()) == F.lit(False), "missing")
+              .when(F.max(F.col("_s").isNotNull()) == F.lit(False), "extra")
+              .when(F.min(whole), "stale").otherwise("ok"))
+    return (rows.join(current, key, "full_outer").groupBy(key)
+            .agg(status.alias("status"), *[F.first(f"_s.`{c}`").alias(c) for c in keep], *figures(differs)))
+
+
+def load_status(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """(id, status) for every key of either side; status is one of :data:`STATUSES`."""
-    key = spec.key[0]
-    cols = spec.columns
-    src = filled_source(source, spec) if fill else source.select(*cols).dropDuplicates([key])
-    rows = target.select(*cols).distinct()
-    top = rows.groupBy(key).agg(F.max(spec.updated).alias("_top_u"), F.lit(True).alias("_in_t"))
-    eq = [rows[c].eqNullSafe(src[c]) for c in cols]
-    matched = (rows.join(src, eq, "left_semi")
-               .groupBy(key).agg(F.max(spec.updated).alias("_match_u"), F.lit(True).alias("_matched")))
-    ids = src.select(key, F.lit(True).alias("_in_s"))
-    joined = (ids.join(top, key, "full_outer")
-              .join(matched, key, "left"))
-    ok = F.col("_matched").isNotNull() & F.col("_match_u").eqNullSafe(F.col("_top_u"))
-    status = (F.when(F.col("_in_t").isNull(), F.lit("missing"))
-              .when(F.col("_in_s").isNull(), F.lit("extra"))
-              .when(ok, F.lit("ok"))
-              .otherwise(F.lit("stale")))
-    return joined.select(key, status.alias("status"))
+    return _compared(source, target, spec, lambda differs: [])
 
 
 def verify_load(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
@@ -67,21 +71,15 @@ def status_counts(status: DataFrame) -> DataFrame:
             .select("status", F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys")))
 
 
-def stale_column_diffs(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
-    """For stale keys, the columns whose source value differs from every current replica row."""
+def stale_column_diffs(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS, keep: Sequence[str] = ()) -> DataFrame:
+    """For stale keys, the columns whose source value differs from every current replica row.
+
+    ``keep`` names source columns to carry along, such as one to group by.
+    """
     key = spec.key[0]
-    cols = spec.columns
-    others = [c for c in cols if c != key]
-    stale = load_status(source, target, spec).filter(F.col("status") == "stale").select(key)
-    src = filled_source(source, spec).join(stale, key, "left_semi")
-    cur = current_rows(target.select(*cols), spec).join(stale, key, "left_semi")
-    s, c = src.alias("s"), cur.alias("c")
-    pair = c.join(s, F.col(f"c.{key}") == F.col(f"s.{key}"))
-    diffs = pair.groupBy(F.col(f"c.{key}").alias(key)).agg(
-        *[F.min((~F.col(f"c.{name}").eqNullSafe(F.col(f"s.{name}"))).cast("int")).alias(name) for name in others])
-    stacked = diffs.select(key, F.explode(F.array_compact(F.array(
-        *[F.when(F.col(f"`{name}`") == 1, F.lit(name)) for name in others]))).alias("column_name"))
-    return stacked
+    names = F.array_compact(F.array(*[F.when(F.col("_differs")[i], F.lit(c)) for i, c in enumerate(spec.columns)]))
+    found = _compared(source, target, spec, lambda differs: [F.array(*[F.min(d) for d in differs]).alias("_differs")], keep)
+    return found.filter(F.col("status") == "stale").select(key, *keep, F.explode(names).alias("column_name"))
 
 
 def missing_reasons(source: DataFrame, target: DataFrame, marks: Marks, spec: TableSpec = VISITS) -> DataFrame:

@@ -1,53 +1,87 @@
-"""Replica upkeep: compaction without replays, and key-sorted rewrites that let readers skip files."""
+"""Replica upkeep: compaction without replays, repair from the source, and key-ordered writes.
+
+Key-ordered files let readers skip those that cannot hold a key.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidemark.operators.drift import filled_source, load_status, status_counts
 from tidemark.operators.versions import distinct_rows
 from tidemark.plans.replica import ParquetReplica
-from tidemark.plans.sync import SyncState
-from tidemark.session import exists, rename
+from tidemark.plans.sync import SyncState, recover
+from tidemark.spec import TableSpec, VISITS
+
+log = logging.getLogger("tidemark.maintenance")
+
+SORT_COLUMNS = ("id", "created_at", "updated_at")
 
 
-def sorted_write(df: DataFrame, path: str, sort_columns: list[str], partitions: int | None = None,
+def key_ordered(df: DataFrame, sort_columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Range partitioned on the first sort column and sorted within each partition."""
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(n, sort_columns[0]).sortWithinPartitions(*sort_columns)
+
+
+def sorted_write(df: DataFrame, path: str, sort_columns: Sequence[str], partitions: int | None = None,
                  mode: str = "overwrite") -> None:
     """Write ``df`` range partitioned on the first sort column and sorted within each file.
 
     Each file then covers its own range of keys (ranges meet only at their edges), and Parquet's
     min/max statistics let a key lookup skip every other file.
     """
-    spark = df.sparkSession
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (df.repartitionByRange(n, sort_columns[0]).sortWithinPartitions(*sort_columns)
-     .write.mode(mode).parquet(path))
+    key_ordered(df, sort_columns, partitions).write.mode(mode).parquet(path)
 
 
-def sorted_append(df: DataFrame, path: str, sort_columns: list[str] | tuple[str, ...] = ("id", "created_at",
-                                                                                      "updated_at")) -> None:
+def sorted_append(df: DataFrame, path: str, sort_columns: Sequence[str] = SORT_COLUMNS) -> None:
     """Append rows as new files that are key-ordered like :func:`sorted_write`; earlier files stay."""
     sorted_write(df, path, list(sort_columns), mode="append")
 
 
-def compact(replica: ParquetReplica, state_dir: str, new_location: str,
-            sort_columns: tuple[str, ...] = ("id", "created_at", "updated_at")) -> ParquetReplica:
-    """Rewrite the replica with every distinct row once, then switch readers to the rewrite.
+def compact(replica: ParquetReplica, state_dir: str) -> None:
+    """Rewrite the replica in place with every distinct row once, ordered by key.
 
-    The writer lock is held throughout, so no sync appends meanwhile.  The rows are written to a
-    staging folder and renamed into place in one step, so a reader sees either no compacted table or
-    all of it.  Marks are unchanged, since distinct versions (and so the maxima) all stay.
+    The writer lock is held throughout, so nothing is appended meanwhile, and readers switch to the new
+    files in one step.  Marks are unchanged, since distinct versions (and so the maxima) all stay.
     """
-    spark: SparkSession = replica.spark
-    state = SyncState(spark, state_dir)
-    lock = state.acquire()
-    try:
+    state = SyncState(replica, state_dir)
+    with state.lock() as lock:
+        recover(state)
         current = replica.read()
         if current is None:
             raise FileNotFoundError(replica.location)
-        staging = new_location.rstrip("/") + ".writing"
-        sorted_write(distinct_rows(current), staging, list(sort_columns))
-        if exists(spark, new_location) or not rename(spark, staging, new_location):
-            raise RuntimeError(f"could not publish the compacted replica at {new_location}")
-        return ParquetReplica(spark, new_location, (), replica.schema)
-    finally:
-        state.release(lock)
+        replica.replace(key_ordered(distinct_rows(current), SORT_COLUMNS), lock)
+
+
+def repaired_rows(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """The replica as it should be: each source row once, after the older versions of its key.
+
+    Rows of keys that the source no longer has go, and so do versions that are not older than the source row.
+    """
+    key, updated = spec.key[0], spec.updated
+    rows = filled_source(source, spec)
+    known = rows.select(F.col(key).alias("_key"), F.col(updated).alias("_updated"))
+    older = target.join(known, (F.col(key) == F.col("_key")) & (F.col(updated) < F.col("_updated")), "left_semi")
+    return older.unionByName(rows)
+
+
+def repair(source: DataFrame, replica: ParquetReplica, state_dir: str, spec: TableSpec = VISITS) -> dict[str, int]:
+    """Bring a drifted replica back into agreement with its source, in place.
+
+    Returns how many keys were missing, extra, stale and ok before.
+    """
+    state = SyncState(replica, state_dir)
+    with state.lock() as lock:
+        recover(state)
+        target = replica.read()
+        if target is None:
+            target = source.sparkSession.createDataFrame([], spec.schema)
+        found = {r["status"]: r["keys"] for r in status_counts(load_status(source, target, spec)).collect()}
+        log.info("repair of %s: %s", replica.location, found)
+        replica.replace(repaired_rows(source, target, spec), lock)
+        return found

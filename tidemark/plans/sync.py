@@ -3,22 +3,19 @@
 A run reads the replica's marks, chooses backfill (empty replica), delta or no-op, and copies the
 chosen source rows in three durable steps:
 
-1. **stage**: the delta, filled with the replica's defaults, is written once under the state folder.
-   The lane counts are observed during this same write, so the source is scanned exactly once.
-2. **append**: the staged rows are appended to the replica.
+1. **stage**: the delta, filled with the replica's defaults, is written once.  The lane counts are
+   observed during this same write, so the source is scanned exactly once.
+2. **append**: the staged rows become part of the replica.  A Parquet replica takes them over as they
+   are, in one commit; a database receives a copy.
 3. **record**: a ``done`` marker names the run.
 
-A run first re-appends every complete stage without a ``done`` marker.  It never recomputes marks from a
-half-written replica, so no delta row is lost; rows appended twice are exact copies, which
-:func:`tidemark.operators.versions.collapse_replays` removes.
+A run first appends every complete stage without a ``done`` marker.  It never recomputes marks from a
+half-written replica, so no delta row is lost; rows that a database received twice are exact copies,
+which :func:`tidemark.operators.versions.collapse_replays` removes.
 
-Each finished run records the new marks (the old ones raised by the maxima observed while staging), so
-the next run reads one tiny record instead of aggregating the whole replica.  After a recovery, or when
-the record is not from the latest run, the marks are computed from the replica again.
-
-Only one writer may run per replica.  Each run leaves a lock file under the state folder and backs off
-if another run's lock is younger than the lease; the lock of a run that crashed simply ages out, so
-the next run after the lease recovers its work.
+Each finished run records the new marks (the old ones raised by the maxima observed while staging) with
+the replica's version, so the next run reads one tiny record instead of aggregating the whole replica.
+If anything else has written to the replica since, the marks are computed from it again.
 """
 
 from __future__ import annotations
@@ -26,23 +23,29 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import default_for
+from tidemark.functions.columns import fill_nulls
 from tidemark.operators import lanes
+from tidemark.plans.locks import LEASE_SECONDS, WriterLock
 from tidemark.session import exists, list_dir, write_marker
 from tidemark.spec import TableSpec, VISITS
 
 log = logging.getLogger("tidemark.sync")
 
-LOCK_LEASE_SECONDS = 6 * 3600  # longer than any run; a crashed run's lock stops counting after it
+MARKS_DDL = "last_updated bigint, last_created bigint, row_count bigint, generation bigint, writes bigint"
+REPORT_DDL = ("mode string, updated_rows bigint, created_rows bigint, marks_updated bigint, marks_created bigint, "
+              "rows_after bigint")
+HISTORY_DDL = f"{REPORT_DDL}, run_id string, recovered_runs bigint, new_updated bigint, new_created bigint"
 
 
 @dataclass
 class SyncReport:
+    """What a run did.  ``marks_*`` are the replica's marks before the run, ``new_*`` those after it."""
+
     mode: str
     updated_rows: int
     created_rows: int
@@ -51,107 +54,63 @@ class SyncReport:
     rows_after: int
     run_id: str = ""
     recovered_runs: int = 0
+    new_updated: int | None = None
+    new_created: int | None = None
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        d = asdict(self)
-        return spark.createDataFrame(
-            [(d["mode"], d["updated_rows"], d["created_rows"], d["marks_updated"], d["marks_created"],
-              d["rows_after"])],
-            "mode string, updated_rows bigint, created_rows bigint, marks_updated bigint, "
-            "marks_created bigint, rows_after bigint")
-
-
-class WriterBusy(RuntimeError):
-    """Another sync holds the replica's lock."""
+        return spark.createDataFrame([astuple(self)[:6]], REPORT_DDL)
 
 
 class SyncState:
-    """The state folder of one replica: staged deltas, done markers and the writer lock."""
+    """The progress of one replica's syncs: staged deltas, done markers, recorded marks and the run log."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, replica, root: str):
+        self.spark, self.replica, self.root = replica.spark, replica, root.rstrip("/")
+        self.work = replica.work_dir(self.root)
 
-    def stage_path(self, run_id: str) -> str:
-        return f"{self.root}/staged/{run_id}"
+    def lock(self, lease: float = LEASE_SECONDS) -> WriterLock:
+        return WriterLock(self.spark, f"{self.work}/locks", lease)
 
-    def done_path(self, run_id: str) -> str:
-        return f"{self.root}/done/{run_id}"
+    def stage_path(self, run_id: str) -> str:
+        return f"{self.work}/data/{run_id}"
 
     def pending(self) -> list[str]:
         """Complete stages (Spark wrote ``_SUCCESS``) whose append is not recorded as done."""
-        done = set(list_dir(self.spark, f"{self.root}/done"))
-        out = []
-        for run_id in list_dir(self.spark, f"{self.root}/staged"):
-            if run_id not in done and exists(self.spark, f"{self.stage_path(run_id)}/_SUCCESS"):
-                out.append(run_id)
-        return out
+        done = set(list_dir(self.spark, f"{self.work}/done"))
+        return [run_id for run_id in list_dir(self.spark, f"{self.work}/data")
+                if run_id.startswith("run-") and run_id not in done
+                and exists(self.spark, f"{self.stage_path(run_id)}/_SUCCESS")]
 
     def mark_done(self, run_id: str) -> None:
-        write_marker(self.spark, self.done_path(run_id))
+        write_marker(self.spark, f"{self.work}/done/{run_id}")
 
-    def save_marks(self, marks: lanes.Marks, run_id: str) -> None:
-        """Record the replica's marks after a finished run, so the next run need not scan the replica."""
-        row = [(marks.last_updated, marks.last_created, marks.row_count)]
-        (self.spark.createDataFrame(row, "last_updated bigint, last_created bigint, row_count bigint")
-         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/marks/{run_id}"))
+    def save_marks(self, marks: lanes.Marks, version: tuple[int, int], run_id: str) -> None:
+        row = [(marks.last_updated, marks.last_created, marks.row_count, *version)]
+        self.spark.createDataFrame(row, MARKS_DDL).coalesce(1).write.json(f"{self.root}/marks/{run_id}")
 
-    def log_report(self, report: "SyncReport") -> None:
-        """Keep the run's report as a row of the state folder's run history."""
-        report.to_df(self.spark).withColumn("run_id", F.lit(report.run_id)).withColumn(
-            "recovered_runs", F.lit(report.recovered_runs).cast("int")).coalesce(1).write.mode(
-            "errorifexists").json(f"{self.root}/reports/{report.run_id}")
+    def load_marks(self) -> lanes.Marks | None:
+        """The newest recorded marks, if the replica is still as that run left it."""
+        version = self.replica.version()
+        for run_id in reversed(list_dir(self.spark, f"{self.root}/marks") if version else []):
+            if exists(self.spark, f"{self.root}/marks/{run_id}/_SUCCESS"):
+                row = self.spark.read.schema(MARKS_DDL).json(f"{self.root}/marks/{run_id}").first()
+                same = (row["generation"], row["writes"]) == version
+                return lanes.Marks(row["last_updated"], row["last_created"], row["row_count"]) if same else None
+        return None
+
+    def log_report(self, report: SyncReport) -> None:
+        """Add the run to the run log."""
+        self.spark.createDataFrame([astuple(report)], HISTORY_DDL).coalesce(1).write.json(f"{self.root}/reports/{report.run_id}")
 
     def history(self) -> DataFrame:
-        """Every logged run: mode, lane counts, marks before the run, rows after, run id, recoveries."""
-        schema = ("mode string, updated_rows bigint, created_rows bigint, marks_updated bigint, "
-                  "marks_created bigint, rows_after bigint, run_id string, recovered_runs int")
+        """The run log: one row per finished run, named by :class:`SyncReport`; run ids sort by time."""
         if not list_dir(self.spark, f"{self.root}/reports"):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(f"{self.root}/reports/*")
-
-    def load_marks(self) -> lanes.Marks | None:
-        """The marks recorded by the latest finished run, if that run is the latest one staged."""
-        recorded = [r for r in list_dir(self.spark, f"{self.root}/marks")
-                    if exists(self.spark, f"{self.root}/marks/{r}/_SUCCESS")]
-        staged = list_dir(self.spark, f"{self.root}/staged")
-        if not recorded or (staged and staged[-1] != recorded[-1]):
-            return None
-        row = self.spark.read.schema("last_updated bigint, last_created bigint, row_count bigint").json(
-            f"{self.root}/marks/{recorded[-1]}").first()
-        return lanes.Marks(row["last_updated"], row["last_created"], int(row["row_count"]))
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def acquire(self, lease_seconds: int = LOCK_LEASE_SECONDS) -> str:
-        """Take the writer lock or raise :class:`WriterBusy` if a live run holds it."""
-        mine = f"{self.root}/locks/{new_run_id()}"
-        p, fs = self._fs(mine)
-        fs.create(p, False).close()
-        now = fs.getFileStatus(p).getModificationTime()
-        for name in list_dir(self.spark, f"{self.root}/locks"):
-            other = f"{self.root}/locks/{name}"
-            if other == mine:
-                continue
-            op, _ = self._fs(other)
-            try:
-                age_ms = now - fs.getFileStatus(op).getModificationTime()
-            except Exception:
-                continue  # released meanwhile
-            if age_ms < lease_seconds * 1000:
-                fs.delete(p, False)
-                raise WriterBusy(f"another sync holds {other}")
-        return mine
-
-    def release(self, lock: str) -> None:
-        p, fs = self._fs(lock)
-        fs.delete(p, False)
+            return self.spark.createDataFrame([], HISTORY_DDL)
+        return self.spark.read.schema(HISTORY_DDL).json(f"{self.root}/reports/*")
 
 
 def new_run_id() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    return f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def stage_delta(source: DataFrame, marks: lanes.Marks, state: SyncState, run_id: str, spec: TableSpec = VISITS,
@@ -166,80 +125,54 @@ def stage_delta(source: DataFrame, marks: lanes.Marks, state: SyncState, run_id:
     else:
         chosen = lanes.incremental_delta(source, marks, spec, lane="_lane")
     # Lanes are chosen on the raw rows; the fill only touches the copied columns.
-    staged = chosen.select(*_filled_columns(spec), F.col("_lane"))
+    staged = fill_nulls(chosen, spec, keep=["_lane"]) if spec.fill_nulls else chosen.select(*spec.columns, "_lane")
     obs = Observation(f"stage_{run_id}")
-    staged = staged.observe(obs, F.count_if(F.col("_lane") == "updated").alias("updated"),
-                            F.count_if(F.col("_lane") == "created").alias("created"),
-                            F.max(spec.updated).alias("max_updated"), F.max(spec.created).alias("max_created"))
-    staged.write.mode("errorifexists").parquet(state.stage_path(run_id))
+    counted = staged.observe(obs, F.count_if(F.col("_lane") == "updated").alias("updated"),
+                             F.count_if(F.col("_lane") == "created").alias("created"),
+                             F.max(spec.updated).alias("max_updated"), F.max(spec.created).alias("max_created"))
+    counted.drop("_lane").write.mode("errorifexists").parquet(state.stage_path(run_id))
     got = obs.get
     if maxima is not None:
         maxima.update(updated=got["max_updated"], created=got["max_created"])
     return int(got["updated"]), int(got["created"])
 
 
-def _filled_columns(spec: TableSpec):
-    for f in spec.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if spec.fill_nulls:
-            if f.name in spec.defaults:
-                c = F.coalesce(c, F.lit(spec.defaults[f.name]).cast(f.dataType))
-            else:
-                d = default_for(f.dataType)
-                if d is not None:
-                    c = F.coalesce(c, d)
-        yield c.cast(f.dataType).alias(f.name)
-
-
-def append_stage(replica, state: SyncState, run_id: str, spec: TableSpec = VISITS) -> None:
-    staged = state.spark.read.parquet(state.stage_path(run_id)).select(*spec.columns)
-    replica.append(staged)
-    state.mark_done(run_id)
-
-
-def recover(replica, state: SyncState, spec: TableSpec = VISITS) -> int:
+def recover(state: SyncState) -> int:
     """Finish every staged delta whose append was not recorded; return how many were finished."""
     pending = state.pending()
     for run_id in pending:
         log.warning("finishing interrupted sync run %s", run_id)
-        append_stage(replica, state, run_id, spec)
+        state.replica.append_staged(run_id, state.root)
+        state.mark_done(run_id)
     return len(pending)
 
 
-def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec = VISITS, lookback: int = 0
-                     ) -> SyncReport:
+def incremental_sync(source: DataFrame, replica, state_dir: str, spec: TableSpec = VISITS, lookback: int = 0,
+                     lease: float = LEASE_SECONDS) -> SyncReport:
     """One run: recover, read marks, choose backfill / delta / no-op, stage, append, record."""
-    spark = source.sparkSession
-    state = SyncState(spark, state_dir)
-    lock = state.acquire()
-    try:
-        recovered = recover(replica, state, spec)
-        marks = (state.load_marks() if not recovered else None) or replica.marks(spec)
+    state = SyncState(replica, state_dir)
+    with state.lock(lease) as lock:
+        recovered = recover(state)
+        version = replica.version()
+        marks = state.load_marks() or replica.marks(spec)
         run_id = new_run_id()
         maxima: dict = {}
-        if marks.empty:
-            _, created = stage_delta(source, marks, state, run_id, spec, backfill=True, maxima=maxima)
-            mode, updated = "backfill", 0
-            report_marks = (None, None)
-        else:
-            updated, created = stage_delta(source, marks.lowered(lookback), state, run_id, spec, maxima=maxima)
-            mode = "delta" if updated + created else "noop"
-            report_marks = (marks.last_updated, marks.last_created)
+        updated, created = stage_delta(source, marks.lowered(lookback), state, run_id, spec, marks.empty, maxima)
         total = updated + created
+        lock.check()
         if total:
-            append_stage(replica, state, run_id, spec)
-        else:
-            state.mark_done(run_id)
-        state.save_marks(lanes.Marks(_greater(marks.last_updated, maxima.get("updated")),
-                                     _greater(marks.last_created, maxima.get("created")),
-                                     marks.row_count + total), run_id)
+            replica.append_staged(run_id, state.root)
+        state.mark_done(run_id)
+        after = lanes.Marks(_greater(marks.last_updated, maxima["updated"]), _greater(marks.last_created, maxima["created"]),
+                            marks.row_count + total)
+        if version:
+            state.save_marks(after, (version[0], version[1] + bool(total)), run_id)
+        mode = "backfill" if marks.empty else "delta" if total else "noop"
         log.info("sync %s: mode=%s updated=%d created=%d", run_id, mode, updated, created)
-        report = SyncReport(mode, updated, created, report_marks[0], report_marks[1], marks.row_count + total,
-                            run_id, recovered)
+        report = SyncReport(mode, updated, created, marks.last_updated, marks.last_created, after.row_count, run_id, recovered,
+                            after.last_updated, after.last_created)
         state.log_report(report)
         return report
-    finally:
-        state.release(lock)
 
 
 def _greater(a, b):
@@ -247,7 +180,10 @@ def _greater(a, b):
 
 
 def full_backfill(source: DataFrame, replica, state_dir: str, spec: TableSpec = VISITS) -> SyncReport:
-    """Copy every source row into an empty (or absent) replica; an empty source writes nothing."""
-    if replica.marks(spec).row_count:
+    """Copy every source row into an empty (or absent) replica; an empty source writes nothing.
+
+    A backfill that was interrupted can be started again: its staged rows are appended, not copied anew.
+    """
+    if not SyncState(replica, state_dir).pending() and replica.marks(spec).row_count:
         raise ValueError("full_backfill needs an empty replica; use incremental_sync")
     return incremental_sync(source, replica, state_dir, spec)

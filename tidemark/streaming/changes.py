@@ -12,6 +12,8 @@ result.  Stateful operators keep only what their result needs: one aggregate row
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.columns import fill_nulls
 from tidemark.plans.current_table import CurrentTable
+from tidemark.plans.locks import WriterLock
+from tidemark.plans.replica import ParquetReplica
 from tidemark.session import exists, list_dir
 from tidemark.spec import CHANGE_SCHEMA, VISIT_COLUMNS, VISITS
 
@@ -82,15 +86,25 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str,
             .trigger(**trigger).foreachBatch(handler).start())
 
 
-def microbatch_sync(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict = EVERY_30_MINUTES
+def microbatch_sync(stream: DataFrame, replica: ParquetReplica, checkpoint: str, trigger: dict = EVERY_30_MINUTES
                     ) -> StreamingQuery:
     """Append every inserted or updated row image to the replica, filled with its defaults.
 
     No cursor filter is applied: the checkpoint alone tracks progress, so late extracts are still
-    appended.  Hard deletes append nothing.
+    appended.  Hard deletes append nothing.  A micro-batch that is replayed after a failure is not
+    appended again.  The rows are part of the replica for every other job, and each append takes the
+    writer lock, so the stream may run beside scheduled syncs.
     """
+    spark, name = stream.sparkSession, f"microbatch_sync-{uuid.uuid4().hex[:8]}"
     rows = fill_nulls(stream.filter(F.col("op").isin("c", "u")), VISITS)
-    return _start(rows, "microbatch_sync", checkpoint, trigger, "append", lambda df, bid: sink.write(df, bid))
+
+    def append(df: DataFrame, batch_id: int) -> None:
+        # The id of a stream lasts as long as its checkpoint, and batches are counted within it.
+        stream_id = next(q.id for q in spark.streams.active if q.name == name)
+        with WriterLock(spark, f"{replica.work_dir('')}/locks"):
+            replica.append(df, f"stream-{stream_id}-{batch_id}")
+
+    return _start(rows, name, checkpoint, trigger, "append", append)
 
 
 def _latest_struct():
@@ -192,9 +206,9 @@ def cdc_to_replica(stream: DataFrame, table: CurrentTable, checkpoint: str, trig
     """
     agg = stream.groupBy("id").agg(_latest_struct().alias("_s")).select(
         "id", F.col("_s.lsn").alias("lsn"), "_s.op", *[F.col(f"_s.`{c}`") for c in _VISIT_FIELDS])
+    agg = fill_nulls(agg, VISITS, keep=("lsn", "op"))
 
     def apply(df: DataFrame, _bid: int) -> None:
-        filled = fill_nulls(df, VISITS).join(df.select("id", "lsn", "op"), "id")
-        table.append(filled, seq="lsn", deleted=F.col("op") == "d")
+        table.append(df, seq="lsn", deleted=F.col("op") == "d")
 
     return _start(agg, "cdc_to_replica", checkpoint, trigger, "update", apply)
