@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.sizing import written_side
 from tidemark.jobs import tables
 from tidemark.operators import integrity
+from tidemark.operators.changes import edited_columns
 from tidemark.operators.integrity import Relationship, Table
+from tidemark.operators.null_values import null_stand_ins
 from tidemark.session import new_work_dir
 from tidemark.spec import APP_USERS, BRANCHES, CASHIERS, STORES, VISIT_COLUMNS, VISITS
 
@@ -272,3 +274,26 @@ def branch_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .select("id", F.lit(column).alias("column_name"), F.col("branch_id").alias("visit_branch"),
                               "other_branch"))
     return frames[0].unionByName(frames[1])
+
+
+_CHANGED_SQL = ", ".join(f"""CASE WHEN c."{c}" IS DISTINCT FROM b."{c}" THEN '{c}' END""" for c in VISIT_COLUMNS)
+CHANGE_AUDIT_SQL = f"""
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY extract_id) AS k FROM visit_changes) WHERE k = 1),
+images AS (SELECT lsn, {', '.join(f'"{c}"' for c in VISIT_COLUMNS)} FROM c
+           UNION ALL SELECT NULL, * FROM (SELECT DISTINCT * FROM visit_source)),
+p AS (SELECT lsn, id, lag(lsn) OVER w AS before, row_number() OVER w AS place FROM images
+      WINDOW w AS (PARTITION BY id ORDER BY lsn NULLS FIRST))
+SELECT c.lsn, c.id, c.commit_at, CASE WHEN p.place > 1 THEN list_filter([{_CHANGED_SQL}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM c JOIN p ON p.lsn = c.lsn LEFT JOIN images b ON b.id = c.id AND b.lsn IS NOT DISTINCT FROM p.before AND p.place > 1
+WHERE c.op = 'u'
+"""
+
+
+def change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns that each edit of the change feed changed; edits that leave updated_at alone escape the sync."""
+    return edited_columns(tables.visit_changes(spark, tables_dir), tables.visit_source(spark, tables_dir))
+
+
+def choose_null_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each nullable visit column, how often the replica's stand-in for NULL is a real value, and a better one."""
+    return null_stand_ins(tables.visit_source(spark, tables_dir), VISITS)

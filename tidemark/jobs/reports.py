@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.sizing import written_side
 from tidemark.jobs import tables
 from tidemark.jobs.replica import CURRENT_VISITS_LIVE_SQL
 from tidemark.operators import reports, versions
@@ -76,6 +77,36 @@ def fraud_rate_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fraud_rate_by_branch(tables.visit_source(spark, tables_dir))
 
 
+_WIDE_JOINS = [("branches", "branch"), ("stores", "store"), ("cashiers", "cashier"), ("app_users", "customer")]
+WIDE_VISITS_SQL = (
+    "SELECT v.*, branches.name AS branch_name, branches.city AS branch_city, branches.country AS branch_country, "
+    "stores.name AS store_name, cashiers.name AS cashier_name, app_users.name AS customer_name "
+    "FROM (SELECT DISTINCT * FROM visit_source) v "
+    + " ".join(f"LEFT JOIN {t} ON {t}.id = v.{r}_id" for t, r in _WIDE_JOINS))
+
+
+def wide_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the visits with the names of their branch, store, cashier and customer, for analysts to query."""
+    wide = reports.wide_visits(tables.visit_source(spark, tables_dir), tables.branches(spark, tables_dir),
+                               tables.stores(spark, tables_dir), tables.cashiers(spark, tables_dir), tables.app_users(spark, tables_dir))
+    return written_side(wide)
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH top AS (SELECT *, rank() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) AS k FROM visit_target),
+cur AS (SELECT * FROM top WHERE k = 1 AND id NOT IN (SELECT id FROM top WHERE k = 1 AND is_deleted = 1)),
+m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', epoch_ms(created_at * 1000)) AS DATE) AS active_month
+      FROM cur WHERE created_at > 0),
+f AS (SELECT customer_id, min(active_month) AS first_month FROM m GROUP BY customer_id)
+SELECT first_month, active_month, count(DISTINCT customer_id) AS customers FROM m JOIN f USING (customer_id) GROUP BY ALL
+"""
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers come back: per month of first visit, those active in each later month."""
+    return reports.customer_retention(tables.visit_target(spark, tables_dir))
+
+
 REPLICA_FRESHNESS_BY_BRANCH_SQL = f"""
 WITH live AS ({CURRENT_VISITS_LIVE_SQL}),
 s AS (SELECT branch_id, max(greatest(updated_at, created_at)) AS n FROM visit_source GROUP BY branch_id),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.spec import VISIT_COLUMNS
 
-CHANGE_WINDOW_SECONDS = 1800
+SYNC_INTERVAL_SECONDS = 1800
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -26,38 +26,6 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return picked.select("lsn", "_first.*").select(*changes.columns)
 
 
-def first_deliveries(changes: DataFrame) -> DataFrame:
-    """Per lsn: op, id, commit_at, the smallest extract_id and the earliest landed_at carrying it."""
-    return changes.groupBy("lsn").agg(
-        F.min("op").alias("op"), F.min("id").alias("id"), F.min("commit_at").alias("commit_at"),
-        F.min("extract_id").alias("first_extract_id"), F.min("landed_at").alias("first_landed_at"))
-
-
-def late_changes(changes: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
-    """Changes whose first landing came more than ``threshold_seconds`` after their commit."""
-    first = changes.groupBy("lsn").agg(
-        F.min("id").alias("id"), F.min("commit_at").alias("commit_at"),
-        F.min("landed_at").alias("first_landed_at"))
-    delay = (F.unix_seconds(F.col("first_landed_at")) - F.col("commit_at")).cast("bigint")
-    return (first.select("lsn", "id", "commit_at", "first_landed_at", delay.alias("delay_seconds"))
-            .filter(F.col("delay_seconds") > threshold_seconds))
-
-
-def window_start(seconds: int = CHANGE_WINDOW_SECONDS):
-    """Start of the fixed commit-time window holding ``commit_at``."""
-    return (F.col("commit_at") - F.pmod(F.col("commit_at"), F.lit(seconds))).cast("bigint")
-
-
-def branch_windows(changes: DataFrame, seconds: int = CHANGE_WINDOW_SECONDS) -> DataFrame:
-    """Distinct changes per (branch, commit window), split by operation."""
-    d = changes.dropDuplicates(["lsn"])
-    return (d.groupBy("branch_id", window_start(seconds).alias("window_start"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
-                 F.count_if(F.col("op") == "c").cast("bigint").alias("inserts"),
-                 F.count_if(F.col("op") == "u").cast("bigint").alias("updates"),
-                 F.count_if(F.col("op") == "d").cast("bigint").alias("deletes")))
-
-
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each visit's change with the greatest lsn (op and lsn kept with the 21 visit columns).
 
@@ -68,12 +36,25 @@ def latest_changes(changes: DataFrame) -> DataFrame:
             .select("lsn", "op", *[F.col(f"`{c}`") for c in VISIT_COLUMNS]))
 
 
-def current_state(changes: DataFrame) -> DataFrame:
-    """The latest state of every changed visit: lsn plus the row image; deleted visits are absent."""
-    return latest_changes(changes).filter(F.col("op") != "d").select("lsn", *[F.col(f"`{c}`") for c in VISIT_COLUMNS])
+def edited_columns(changes: DataFrame, source: DataFrame) -> DataFrame:
+    """For every edit, the columns that differ from the visit's image before it.
 
-
-def late_commit_exposure(changes: DataFrame, interval_seconds: int = CHANGE_WINDOW_SECONDS) -> DataFrame:
+    That image is the visit's previous change by lsn, or its row in ``source``, the table as it was before the
+    feed.  Without either, ``changed_columns`` is NULL.
+    """
+    image = F.struct(*[F.col(f"`{c}`") for c in VISIT_COLUMNS])
+    before = F.lag("_image").over(Window.partitionBy("id").orderBy("lsn"))
+    edits = (distinct_changes(changes).select("lsn", "id", "commit_at", "op", image.alias("_image"))
+             .withColumn("_before", before).filter(F.col("op") == "u"))
+    first = source.dropDuplicates(["id"]).select(F.col("id").alias("_id"), image.alias("_source"))
+    edits = edits.join(first, F.col("_before").isNull() & (F.col("id") == F.col("_id")), "left")
+    earlier = edits.withColumn("_before", F.coalesce("_before", "_source"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"_image.`{c}`").eqNullSafe(F.col(f"_before.`{c}`")), F.lit(c)) for c in VISIT_COLUMNS]))
+    return earlier.select("lsn", "id", "commit_at", F.when(F.col("_before").isNotNull(), differing).alias("changed_columns"))
+
+
+def late_commit_exposure(changes: DataFrame, interval_seconds: int = SYNC_INTERVAL_SECONDS) -> DataFrame:
     """Per UTC day of the change's own cursor: inserts and updates, how many were committed more than
     one sync interval after their cursor (a mark-based sync has passed them by then), and the largest
     delay.  Sizes the lookback a mark-based sync needs."""

@@ -79,6 +79,33 @@ def branch_reconciliation(source: DataFrame, live: DataFrame) -> DataFrame:
                     (sv - rv).alias("visit_gap"))
 
 
+def wide_visits(source: DataFrame, branches: DataFrame, stores: DataFrame, cashiers: DataFrame, users: DataFrame) -> DataFrame:
+    """Each visit once with the names behind its four references; a reference without a row leaves NULLs."""
+    out = source.dropDuplicates(["id"])
+    for rows, reference, columns in ((branches, "branch", ["name", "city", "country"]), (stores, "store", ["name"]),
+                                     (cashiers, "cashier", ["name"]), (users, "customer", ["name"])):
+        named = rows.dropDuplicates(["id"]).select(F.col("id").alias("_id"), *[F.col(c).alias(f"{reference}_{c}") for c in columns])
+        out = out.join(named, F.col(f"{reference}_id") == F.col("_id"), "left").drop("_id")
+    return out
+
+
+def customer_retention(target: DataFrame) -> DataFrame:
+    """Customers by the month of their first visit and each month in which they came, from live current visits.
+
+    A visit with a soft-deleted current row is left out whole.  Customers shrink to one row per month before
+    their first month is looked up, so the walk-in account costs no more than any other.
+    """
+    visit = Window.partitionBy("id")
+    current = (target.select("id", "updated_at", "created_at", "customer_id", "is_deleted").distinct()
+               .withColumn("_rank", F.rank().over(visit.orderBy(F.col("updated_at").desc_nulls_last()))).filter("_rank = 1")
+               .withColumn("_gone", F.max(F.coalesce(F.col("is_deleted") == 1, F.lit(False))).over(visit)))
+    months = (current.filter(~F.col("_gone") & (F.col("created_at") > 0))
+              .select("customer_id", F.trunc(utc_day(F.col("created_at")), "month").alias("active_month")).distinct())
+    first = F.min("active_month").over(Window.partitionBy("customer_id"))
+    return (months.withColumn("first_month", first).groupBy("first_month", "active_month")
+            .agg(F.count_if(F.col("customer_id").isNotNull()).cast("bigint").alias("customers")))
+
+
 def fraud_rate_by_branch(source: DataFrame) -> DataFrame:
     """Distinct visits, fraud-flagged visits and their share per (branch, sync mechanism)."""
     mechanism = F.coalesce(F.lower(F.trim(F.col("sync_mechanism"))), F.lit(""))

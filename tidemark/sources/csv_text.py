@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import strip_key_text
+from tidemark.spec import TableSpec
 
 # A NULL marker that cannot appear in text, so that "" reads as '' and only an empty field as NULL.
 _NULL_MARKER = "\u0000"
@@ -58,6 +59,28 @@ def parse_lines(lines: DataFrame, schema: T.StructType, delete_chars: str | None
     return out.select(*keep, *[F.col(f"_row.`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def checked_lines(lines: DataFrame, spec: TableSpec, delete_chars: str = APOSTROPHE_AND_CR) -> DataFrame:
+    """Parse lines into the columns of ``spec``, with ``line`` and the ``reasons`` that make a row unfit by itself.
+
+    Reasons: another number of fields, a number that is none, and NULL in a required column.
+    """
+    fields = ", ".join(f"`{name}` string" for name in [*spec.columns, "_malformed"])
+    row = F.from_csv(F.translate("line", delete_chars, ""), fields, {**READ_OPTIONS, "columnNameOfCorruptRecord": "_malformed"})
+    parsed = lines.select("file_name", "line_no", "line", row.alias("_row"))
+    reasons = [F.when(F.col("_row").isNull() | F.col("_row._malformed").isNotNull(), F.lit("number of fields"))]
+    columns = []
+    for f in spec.schema.fields:
+        value = F.col(f"_row.`{f.name}`")
+        if not isinstance(f.dataType, T.StringType):
+            number = F.when(value.rlike(r"^\s*[+-]?[0-9]+\s*$"), value.try_cast(f.dataType))
+            reasons.append(F.when(value.isNotNull() & number.isNull(), F.lit(f"{f.name} is no number")))
+            value = number
+        if f.name in spec.required:
+            reasons.append(F.when(value.isNull(), F.lit(f"{f.name} is missing")))
+        columns.append(value.alias(f.name))
+    return parsed.select("file_name", "line_no", "line", *columns, F.array_compact(F.array(*reasons)).alias("reasons"))
+
+
 def key_lists(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, id) for every line after the header: white space, then single quotes, stripped
     at both ends.  Blank lines give '' and repeated ids are kept."""
