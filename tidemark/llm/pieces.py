@@ -96,7 +96,8 @@ def decoder(model: bytes) -> Callable[[Column], Column]:
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sp = _processor(model)
         for batch in ids:
-            yield pa.array([sp.decode(batch[i].as_py()) if batch[i].is_valid and len(batch[i]) else ""
-                            for i in range(len(batch))], pa.string())
+            values, ends = batch.values.to_numpy(), batch.offsets.to_pylist()
+            yield pa.array([sp.decode(values[start:end].tolist()) if valid and end > start else ""
+                            for start, end, valid in zip(ends, ends[1:], batch.is_valid().to_pylist())], pa.string())
 
     return decode
