@@ -4,6 +4,9 @@ A string of 100 bytes has 73 substrings of 28 bytes.  The one with the smallest
 equal strings have equal anchors at equal places, wherever they stand.  Neighbouring strings mostly
 share their anchor and travel together as one region.  Strings are therefore compared only within the
 rows of one anchor, and only documents that share an anchor with anything take part.
+
+The regions of an anchor are matched through run-length compressed Burrows-Wheeler indexes: the matching
+statistics of later regions against earlier ones say where 100 or more bytes occur again.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.run_index import RunIndex
 from tidemark.llm.tables import staged
 from tidemark.llm.words import blocks, mixed
 
@@ -136,23 +140,51 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(out[3], pa.int64()), pa.array(out[4], pa.binary())], names=["anchor", "id", "start", "size", "bytes"])
 
 
-def _later(docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _marked(anchors: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
+    """For each start in each region, whether its string occurs in an earlier region of the anchor.
+
+    Regions stand in corpus order within their anchor.  Odd ones are matched with the one before, then odd
+    pairs with the pair before, and so on: after the last round, each has met all regions before it.
+    """
+    anchor_start = np.maximum.accumulate(np.where(np.diff(anchors, prepend=anchors[0] ^ 1) != 0, np.arange(len(anchors)), 0))
+    number = np.arange(len(anchors)) - anchor_start
+    marks = [np.zeros(len(t) - LENGTH + 1, bool) for t in texts]
+    useful = np.ones(len(texts), bool)  # has a string that no earlier region had
+    for level in range(int(number.max()).bit_length()):
+        later = (number >> level & 1).astype(bool)
+        group = anchor_start + (number >> level + 1 << level + 1)
+        ask, earlier = np.flatnonzero(later & useful), np.flatnonzero(~later & useful)
+        earlier = earlier[np.isin(group[earlier], group[ask])]
+        if not len(ask):
+            continue
+        index = RunIndex([texts[i] for i in earlier], group[earlier])
+        for i, lengths in zip(ask.tolist(), index.matching_statistics([texts[i] for i in ask], group[ask])):
+            marks[i] |= lengths[: len(marks[i])] >= LENGTH
+            useful[i] = not marks[i].all()
+    return marks
+
+
+def _later(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of strings that start earlier in another place: document, start, end."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    hashes = rolling(np.frombuffer(b"".join(texts), np.uint8), LENGTH)
-    region = np.repeat(np.arange(len(texts)), sizes - LENGTH + 1)
-    inside = np.arange(len(region)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-    hashes = hashes[(np.cumsum(sizes) - sizes)[region] + inside]
-    doc, at = docs[region], starts[region] + inside
-    order = np.lexsort((at, doc, hashes))
-    new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
-    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    later = np.zeros(len(region), bool)
-    later[order] = (doc[first] != doc[order]) | (at[first] != at[order])
-    edge = np.diff(np.concatenate([[0], later.astype(np.int8), [0]]))
-    cut = np.flatnonzero((region[1:] != region[:-1]) & later[1:] & later[:-1]) + 1  # stretches end with their region
-    begin, end = np.sort(np.append(np.flatnonzero(edge == 1), cut)), np.sort(np.append(np.flatnonzero(edge == -1), cut)) - 1
-    return doc[begin], at[begin], at[end] + LENGTH
+    anchors, docs, starts = (rows.column(name).to_numpy() for name in ("anchor", "id", "start"))
+    texts = rows.column("bytes").to_pylist()
+    first: dict[bytes, int] = {}
+    distinct, copies = [], []
+    for i in np.lexsort((starts, docs, anchors)).tolist():
+        if (same := first.setdefault(texts[i], i)) == i:
+            distinct.append(i)
+        elif docs[same] != docs[i] or starts[same] != starts[i]:
+            copies.append(i)
+    marks = _marked(anchors[distinct], [texts[i] for i in distinct])
+    gap = np.zeros(1, bool)
+    edge = np.diff(np.concatenate([gap, *(m for own in marks for m in (own, gap))]).astype(np.int8))
+    begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    offset = np.cumsum([0, *(len(m) + 1 for m in marks)])
+    which = np.searchsorted(offset, begin, "right") - 1
+    own = np.array(distinct)[which]
+    sizes = np.array([len(texts[i]) for i in copies], np.int64)
+    return (np.append(docs[own], docs[copies]), np.append(starts[own] + begin - offset[which], starts[copies]),
+            np.append(starts[own] + end - offset[which] + LENGTH - 1, starts[copies] + sizes))
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +193,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in _later(
-            rows.column("id").to_numpy(), rows.column("start").to_numpy(), rows.column("bytes").to_pylist())], names=names)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in _later(rows)], names=names)
 
     for batch in batches:
         sure = batch.filter(pc.is_null(batch.column("bytes")))
