@@ -158,7 +158,7 @@ def _marked(anchors: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
         if not len(ask):
             continue
         index = RunIndex([texts[i] for i in earlier], group[earlier])
-        for i, lengths in zip(ask.tolist(), index.matching_statistics([texts[i] for i in ask], group[ask])):
+        for i, lengths in zip(ask.tolist(), index.matching_statistics([texts[i] for i in ask], group[ask], LENGTH)):
             marks[i] |= lengths[: len(marks[i])] >= LENGTH
             useful[i] = not marks[i].all()
     return marks

@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 END = 255  # follows each text; no byte of UTF-8
+_BYTE_SIZES = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)  # the smallest numbers of 1 to 8 bytes
 
 
 def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,20 +71,24 @@ class RunIndex:
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at two places share, for those that differ before their end."""
-        total = np.zeros(len(a), np.int64)
-        for size, ranks in reversed(self.ranks):
-            total += size * (ranks[np.minimum(a + total, self.end[a])] == ranks[np.minimum(b + total, self.end[b])])
-        differ = self.word[np.minimum(a + total, self.end[a])] ^ self.word[np.minimum(b + total, self.end[b])]
-        for shift in range(56, 0, -8):
-            total += differ >> np.uint64(shift) == 0
-        return total
+        differ = self.word[a] ^ self.word[b]
+        shared = 8 - np.searchsorted(_BYTE_SIZES, differ, "right")
+        more = np.flatnonzero(differ == 0)
+        if len(more):
+            a, b, total = a[more], b[more], np.zeros(len(more), np.int64)
+            for size, ranks in reversed(self.ranks):
+                total += size * (ranks[np.minimum(a + total, self.end[a])] == ranks[np.minimum(b + total, self.end[b])])
+            differ = self.word[np.minimum(a + total, self.end[a])] ^ self.word[np.minimum(b + total, self.end[b])]
+            shared[more] = total + 8 - np.searchsorted(_BYTE_SIZES, differ, "right")
+        return shared
 
-    def matching_statistics(self, texts: list[bytes], groups: np.ndarray) -> list[np.ndarray]:
+    def matching_statistics(self, texts: list[bytes], groups: np.ndarray, shortest: int = 1) -> list[np.ndarray]:
         """For each place of each text, how long a string from there on occurs in an indexed text of its group.
 
         All texts are read from their ends at once, a byte per step.  Each keeps the row of a suffix that
         matches longest.  If no such row follows the next byte, the nearest run of that byte above or below
-        has the longest match that does, and its sampled end says where.
+        has the longest match that does, and its sampled end says where.  Matches below ``shortest`` may be
+        given as 0: a text that can't reach it any more is left.
         """
         text, ends = joined(texts)
         sizes = np.diff(ends, prepend=-1) - 1
@@ -93,6 +98,11 @@ class RunIndex:
         base, at, left = groups[lanes] * 256, ends[lanes], sizes[lanes]
         found = np.zeros(len(text), np.int64)
         for step in range(1, int(sizes.max()) + 1):
+            if step % 8 == 0:
+                open_lanes = np.flatnonzero((left >= step) & (length + left - step + 1 >= shortest))
+                row, place, length, base, at, left = (a[open_lanes] for a in (row, place, length, base, at, left))
+                if not len(row):
+                    break
             n = int(np.searchsorted(-left, -step, "right"))
             symbol, now = base[:n] + text[at[:n] - step], row[:n]
             run = np.searchsorted(self.key, symbol << 32 | now, "right") - 1
@@ -103,9 +113,8 @@ class RunIndex:
             if len(out := np.flatnonzero(~inside)):
                 up, down = run[out], np.minimum(run[out] + 1, len(self.key) - 1)
                 has_up, has_down = above[out], (run[out] + 1 < len(self.key)) & (self.symbol[down] == symbol[out])
-                here = place[out]
-                shared_up = np.where(has_up, self._common(here, self.last[up]), -1)
-                shared_down = np.where(has_down, self._common(here, self.first[down]), -1)
+                both = self._common(np.tile(place[out], 2), np.append(self.last[up], self.first[down]))
+                shared_up, shared_down = np.where(has_up, both[: len(out)], -1), np.where(has_down, both[len(out):], -1)
                 lower = shared_down > shared_up
                 to_row[out] = np.where(lower, self.before[down], self.before[up] + self.size[up] - 1)
                 to_place[out] = np.where(lower, self.first[down], self.last[up]) - 1
