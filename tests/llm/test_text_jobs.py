@@ -167,6 +167,17 @@ def test_language_model_is_a_distribution_and_carries_state():
     assert np.allclose(wide, narrow, atol=1e-4) and wide[0] > wide[1]
 
 
+def test_language_model_learns_from_the_rows_of_every_task(spark):
+    rows = spark.range(0, 800, 1, 2).select("id", F.when(F.col("id") < 400, F.repeat(F.lit("a b c "), 200)).otherwise(F.repeat(F.lit("d e f "), 200)).alias("text"))
+    table = np.sort(perplexity.codes([b"a", b"b", b"c", b"d", b"e", b"f", b"\n"]))
+    numbering = np.arange(2, 9)
+    start = gru.counted_model(np.ones(9))
+    learned = perplexity.train_on_all(rows, table, numbering, start)
+    for text in (b"a b c a b c a b c", b"d e f d e f d e f"):
+        number = [perplexity._numbered(text, table, numbering)]
+        assert gru.log_likelihoods(learned, number)[0] > gru.log_likelihoods(start, number)[0] + 2
+
+
 def test_scores_of_counts(docs, texts):
     words = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in texts.items()}
     learned = [w for i, own in words.items() if i != 9 for w in own]

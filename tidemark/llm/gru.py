@@ -92,24 +92,30 @@ def _output(m: dict, states: np.ndarray, target: np.ndarray, grads: dict | None
     return logp if grads is None else (logp, back)
 
 
-def train(texts: list[np.ndarray], words: int, rounds: int = 2, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Fit a model to texts of word numbers, each ending in END, by truncated backpropagation.
-
-    The texts run through parallel streams.  States pass from one window of words to the next, gradients
-    don't, and every text starts from an empty state.
-    """
-    m = new_model(words)
-    flat = np.concatenate([*texts, np.full(STREAMS, END)]).astype(np.int64)
-    counts = np.bincount(flat, minlength=words) + 0.5
+def counted_model(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """A new model that predicts each word number by its count, whatever stands before."""
+    m, counts = new_model(len(counts)), counts + 0.5
     places = np.full(m["w0"].shape, 1e-9)  # the last class may have unused places
-    places[_places(np.arange(words), places.shape[1])] = counts / counts.sum()
+    places[_places(np.arange(len(counts)), places.shape[1])] = counts / counts.sum()
     m["c0"][:] = np.log(places.sum(1))
     m["w0"][:] = np.log(places / places.sum(1, keepdims=True))
-    streams = flat[: len(flat) // STREAMS * STREAMS].reshape(STREAMS, -1).T
+    return m
+
+
+def train(texts: list[np.ndarray], words: int, rounds: int = 2, rate: float = 0.01, start: dict | None = None,
+          width: int = STREAMS) -> dict[str, np.ndarray]:
+    """Fit a model to texts of word numbers, each ending in END, by truncated backpropagation.
+
+    The texts run through ``width`` parallel streams.  States pass from one window of words to the next, gradients
+    don't, and every text starts from an empty state.  With ``start``, learning goes on from that model.
+    """
+    flat = np.concatenate([*texts, np.full(width, END)]).astype(np.int64)
+    m = {k: v.copy() for k, v in start.items()} if start else counted_model(np.bincount(flat, minlength=words))
+    streams = flat[: len(flat) // width * width].reshape(width, -1).T
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in m.items()}
     step, steps = 0, max(1, rounds * (-(-len(streams) // WINDOW)))
     for _ in range(rounds):
-        h, last = np.zeros((STREAMS, HIDDEN), np.float32), np.full(STREAMS, END)
+        h, last = np.zeros((width, HIDDEN), np.float32), np.full(width, END)
         for at in range(0, len(streams), WINDOW):
             target = streams[at: at + WINDOW]
             inputs = np.vstack([last, target[:-1]])
@@ -121,7 +127,7 @@ def train(texts: list[np.ndarray], words: int, rounds: int = 2, rate: float = 0.
                 saved.append(kept)
             grads = {k: np.zeros_like(v) for k, v in m.items()}
             _, back = _output(m, np.concatenate(states), target.reshape(-1), grads)
-            back = back.reshape(len(target), STREAMS, HIDDEN)
+            back = back.reshape(len(target), width, HIDDEN)
             dh = np.zeros_like(h)
             for t in range(len(target) - 1, -1, -1):
                 dh = dh + back[t]

@@ -17,7 +17,10 @@ END_TOKEN = b"\n"  # no word has white space
 END_WORD = codes([END_TOKEN])
 LOOKUP_WORDS = 400_000
 VOCABULARY = 2_000
-FIT_TEXTS = 3_000
+FIRST_TEXTS = 3_000
+TRAIN_WORDS = 1_000_000
+PIECE = 4_096
+RATE = 0.005
 
 
 def _tokens(text: bytes | None) -> np.ndarray:
@@ -70,6 +73,59 @@ class _Places(dict):
         return at
 
 
+def _numbered(text: bytes | None, table: np.ndarray, numbering: np.ndarray) -> np.ndarray:
+    words = _tokens(text)
+    number = _numbers(_find(table, words), numbering) if len(table) else np.zeros(len(words), np.int64)
+    number[-1] = gru.END
+    return number
+
+
+def _more(model: dict, texts: list[np.ndarray], words: int) -> dict[str, np.ndarray]:
+    """The model after these texts; many words run in wider streams, which take less time a word."""
+    return gru.train(texts, 0, 1, RATE, model, width=min(max(words // 5_000, gru.STREAMS), 4 * gru.STREAMS))
+
+
+def _trained(table: np.ndarray, numbering: np.ndarray, model: dict):
+    """Each task goes on learning from its own texts and returns its weights in pieces, with its number of words."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, texts, held, total = model, [], 0, 0
+        for _, some in blocks(batches):
+            for text in some:
+                texts.append(_numbered(text, table, numbering).astype(np.int32))
+                held += len(texts[-1])
+                if held >= TRAIN_WORDS:
+                    own, texts, held, total = _more(own, texts, held), [], 0, total + held
+        if texts:
+            own, total = _more(own, texts, held), total + held
+        if total:
+            flat = np.concatenate([w.ravel() for w in own.values()])
+            pieces = [flat[at: at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([total] * len(pieces), pa.int64()),
+                                              pa.array(pieces, pa.binary())], names=["piece", "words", "weights"])
+
+    return each
+
+
+def _mean(pieces: pa.Table) -> pa.Table:
+    """One piece of the weights, averaged over the tasks by their numbers of words."""
+    words = pieces.column("words").to_numpy()
+    weights = np.stack([np.frombuffer(w, np.float32) for w in pieces.column("weights").to_pylist()])
+    mean = (words / words.sum() @ weights).astype(np.float32)
+    return pa.table({"piece": pieces.column("piece")[:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+
+
+def train_on_all(texts: DataFrame, table: np.ndarray, numbering: np.ndarray, model: dict) -> dict[str, np.ndarray]:
+    """The model after one round over all texts (id, text), each task learning from its own."""
+    trained = texts.mapInArrow(_trained(table, numbering, model), "piece int, words long, weights binary")
+    rows = trained.groupBy("piece").applyInArrow(_mean, "piece int, weights binary").collect()
+    if not rows:
+        return model
+    flat = np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(rows, key=lambda r: r.piece)])
+    parts = np.split(flat, np.cumsum([w.size for w in model.values()])[:-1])
+    return {k: part.reshape(w.shape) for (k, w), part in zip(model.items(), parts)}
+
+
 def _scored(table: np.ndarray, n: np.ndarray, numbering: np.ndarray, model: dict):
     logs = np.log10(n + 0.5)
 
@@ -105,9 +161,10 @@ def language_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_
     Tokens are lower-case words and one end per text; null and empty texts are just an end.
     ``training`` says which rows may be learned from.  ``base_score`` adds up log10((c + 0.5) / (N + 0.5 (V + 1)))
     over tokens, from counts over all training rows.  ``score`` is the recurrent model's: it predicts the
-    2,000 or so most frequent words and "another word" in sequence, and another word has its share of
-    that by the same smoothed counts.  Counts cover every training row; the model's weights are fitted to
-    about ``FIT_TEXTS`` whole training texts, chosen by a hash of their ids.
+    most frequent words and "another word" in sequence, and another word has its share of that by the same
+    smoothed counts.  The number of words it predicts grows with the square root of the training tokens.
+    The weights start from about ``FIRST_TEXTS`` texts; then every task learns from all its training texts,
+    and the tasks' weights are averaged.
 
     The counts of up to ``LOOKUP_WORDS`` frequent words travel with the tasks.  All rarer words are
     joined with the count table, so memory doesn't depend on the number of words.
@@ -119,15 +176,12 @@ def language_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_
     table, n, least = frequent_words(counts, LOOKUP_WORDS)
 
     numbering = np.zeros(len(table), np.int64)
-    top = [i for i in np.lexsort((table, -n)) if table[i] != END_WORD[0]][:VOCABULARY]
+    size = VOCABULARY + 2 * int(total**0.5)
+    top = [i for i in np.lexsort((table, -n)) if table[i] != END_WORD[0]][:size]
     numbering[top] = np.arange(2, len(top) + 2)
-    sample = hash_sample(learned, "id", FIT_TEXTS).orderBy(F.xxhash64("id"), "id").select(F.col("text").cast("binary")).collect()
-    sequences = []
-    for (text,) in sample:
-        number = _numbers(_find(table, _tokens(text)), numbering) if len(table) else np.zeros(len(_tokens(text)), np.int64)
-        number[-1] = gru.END
-        sequences.append(number)
-    model = gru.train(sequences, len(top) + 2)
+    first = hash_sample(learned, "id", FIRST_TEXTS).orderBy(F.xxhash64("id"), "id").select(F.col("text").cast("binary")).collect()
+    model = gru.train([_numbered(text, table, numbering) for (text,) in first], len(top) + 2)
+    model = train_on_all(learned, table, numbering, model)
 
     schema = ("id long, row long, tokens double, known double, logs double, others double, other_logs double, "
               "sequence double, rest array<long>")
