@@ -158,6 +158,14 @@ def test_license_notices(spark, docs):
     assert found == {(1, "MIT"), (2, "MIT")}
 
 
+def test_license_notices_inside_longer_lines(spark):
+    rows = [(1, "Copyright 2020 Example Ltd. All rights reserved."), (2, "The tool is small and fast. Released under the MIT License."),
+            (3, "# Licensed under the Apache\n# License, Version 2.0. Parts are released under the MIT License, others not."),
+            (4, "This file is subject to the terms and conditions of the house.")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "reserved"), (2, "MIT"), (3, "Apache-2.0"), (3, "MIT")]
+
+
 def test_language_model_is_a_distribution_and_carries_state():
     model = gru.train([np.array([2, 3, 4, 5, 1] * 10)] * 30, 8, rounds=80)
     start = [gru.log_likelihoods(model, [np.array([w])])[0] for w in range(8)]

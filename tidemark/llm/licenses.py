@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+import re
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Ways to state a licence in one sentence, and the names that stand in them.
@@ -48,16 +52,9 @@ def wordings() -> list[tuple[str, str]]:
     return [*((spdx, s.format(name)) for spdx, names in NAMES.items() for name in names for s in SENTENCES), *NOTICES]
 
 
-def plain(text: Column) -> Column:
-    """Lower case; everything but letters, digits and line ends becomes single spaces."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-
-
-def passages(text: Column) -> Column:
-    """Each line, and each block of lines between blank lines, since longer notices are wrapped."""
-    blocks = F.split(text, r"\n ?\n")
-    return F.flatten(F.transform(blocks, lambda b: F.when(
-        F.contains(b, F.lit("\n")), F.array_append(F.split(b, "\n"), F.translate(b, "\n", " "))).otherwise(F.array(b))))
+def text_words(text: Column) -> Column:
+    """Lower-case words of letters and digits; line ends and comment marks only part them."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def word_pairs(words: Column) -> Column:
@@ -66,36 +63,87 @@ def word_pairs(words: Column) -> Column:
     return F.zip_with(first, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
+def marks(known: list[tuple[str, str]], least: float) -> list[tuple[str, int, str, list[str]]]:
+    """Words that give each wording away, as (word, its place, license, the wording's pairs).
+
+    Words of few licences come first.  They are added until a text without any of them can't share
+    enough pairs, but words that many licences use, and numbers, are only taken if nothing else is there.
+    """
+    own = [(spdx, re.findall(r"[^\W_]+", text.lower())) for spdx, text in known]
+    users = defaultdict(set)
+    for spdx, words in own:
+        for word in words:
+            users[word].add(spdx)
+    many, found = max(1, len({spdx for spdx, _ in own}) // 3), []
+    for spdx, words in own:
+        pairs, touched = [f"{a} {b}" for a, b in zip(words, words[1:])], set()
+        for word in sorted(set(words), key=lambda w: (w.isdigit(), len(users[w]), -len(w), w)) if pairs else ():
+            if touched and (word.isdigit() or len(users[word]) > many):
+                break
+            places = [i for i, w in enumerate(words) if w == word]
+            found += [(word, i, spdx, pairs) for i in places]
+            touched |= {j for i in places for j in (i - 1, i) if 0 <= j < len(pairs)}
+            if len(pairs) - len(touched) < math.ceil(len(pairs) * least / (2 - least)):
+                break
+    return found
+
+
+def _best_run(least: float) -> Column:
+    """First and last pair of the run whose pairs shared with the wording most outweigh its length."""
+    def step(s: Column, x: Column) -> Column:
+        fresh = s["sum"] <= 0
+        total = F.when(fresh, 0.0).otherwise(s["sum"]) + F.when(x["shared"], 2.0 - least).otherwise(-least)
+        start, better = F.when(fresh, x["i"]).otherwise(s["start"]), total > s["best"]
+        return F.struct(total.alias("sum"), start.alias("start"), F.when(better, total).otherwise(s["best"]).alias("best"),
+                        F.when(better, start).otherwise(s["first"]).alias("first"), F.when(better, x["i"]).otherwise(s["last"]).alias("last"))
+
+    def shared(pair: Column, i: Column) -> Column:
+        at = i + F.col("low") - F.col("start")  # where the pair would stand in the wording
+        near = F.slice("pairs", F.greatest(at - F.col("slack"), F.lit(0)) + 1, F.greatest(at + F.col("slack") + 1, F.lit(0)))
+        return F.struct(i.alias("i"), F.array_contains(near, pair).alias("shared"))
+
+    zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("start"), F.lit(0.0).alias("best"), F.lit(0).alias("first"), F.lit(-1).alias("last"))
+    return F.aggregate(F.transform("ours", shared), zero, step)
+
+
 def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None, least: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per licence notice found: doc_id, place, license, dice, notice (in plain words).
-
-    A line or block counts when the Dice coefficient of its word pairs with a known wording's is at
-    least ``least``; the closest wording names it, ties by name.  That takes two sets of like size, so
-    each passage meets only the wordings that fit its number of pairs, found by an equality join.
-    ``known`` is a list in the caller's hands, by default ``wordings()``, so its table is broadcast.
-    Null, empty and one-word texts have no pairs and match nothing.  A pair that a passage repeats is
-    shared once.
+    """One row per notice and licence: doc_id, place (of its first word), license, dice, notice (in plain words).
+
+    A run of words anywhere in a text counts when the Dice coefficient of its word pairs with a known
+    wording's is at least ``least``.  Of runs that overlap the one with most pairs in common counts, and
+    licences whose wordings tie there are all given.  Only surroundings of words that give a wording away
+    are compared (see ``marks``).  ``known`` is a list in the caller's hands, by default ``wordings()``,
+    so its table is broadcast.  Null, empty and one-word texts have no pairs and match nothing.
     """
-    spark = docs.sparkSession
-    theirs = (spark.createDataFrame(known or wordings(), "license string, wording string")
-              .select("license", word_pairs(F.split(F.trim(F.regexp_replace(plain(F.col("wording")), r"\s+", " ")), " ")).alias("pairs")))
-    b = F.size("pairs")
-    fitting = (theirs.where(b > 0).withColumn("n", F.explode(F.sequence(
-        F.ceil(b * least / (2 - least)).cast("int"), F.floor(b * (2 - least) / least).cast("int"))))
-        .groupBy("n").agg(F.collect_set(F.struct("license", "pairs")).alias("fitting")))
-    notice = F.trim(F.regexp_replace("notice", " +", " "))
-    ours = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(passages(plain(F.col(text_col)))).alias("place", "notice"))
-            .select("doc_id", "place", notice.alias("notice"))
-            .withColumn("n", F.char_length("notice") - F.char_length(F.translate("notice", " ", ""))))
-
-    def closest(pairs: Column) -> Column:
-        return F.array_min(F.transform("fitting", lambda t: F.struct(
-            (-2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))).alias("less"),
-            t["license"].alias("license"))))
-
-    # The one-element array makes the pairs of a passage once for all wordings that it meets.
-    best = F.transform(F.array(word_pairs(F.split("notice", " "))), closest)[0]
-    return (ours.join(F.broadcast(fitting), "n").select("doc_id", "place", "notice", best.alias("best"))
-            .where(F.col("best.less") <= -least)
-            .select("doc_id", "place", "best.license", (-F.col("best.less")).alias("dice"), "notice"))
+    given = marks(known or wordings(), least)
+    theirs = docs.sparkSession.createDataFrame(given, "word string, offset int, license string, pairs array<string>")
+    signs = sorted({word for word, *_ in given})
+    spots = F.filter(F.transform("words", lambda w, i: F.when(w.isin(signs), F.struct(i.alias("at"), w.alias("word")))), lambda x: x.isNotNull())
+    near = (docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), text_words(F.col(text_col)).alias("words"))
+            .withColumn("spots", spots).where(F.size("spots") > 0)
+            .select("doc_id", "row", "words", F.explode("spots").alias("spot")).select("doc_id", "row", "words", "spot.at", "spot.word")
+            .join(F.broadcast(theirs), "word")
+            .withColumn("slack", F.floor(F.size("pairs") * (2 - least) / least + 1e-9).cast("int") - F.size("pairs"))
+            .withColumn("start", F.col("at") - F.col("offset")).withColumn("low", F.greatest(F.col("start") - F.col("slack"), F.lit(0)))
+            .select("doc_id", "row", "at", "license", "pairs", "slack", "start", "low",
+                    F.slice("words", F.col("low") + 1, F.col("start") + F.size("pairs") + 1 + F.col("slack") - F.col("low")).alias("region")))
+    enough = F.size(F.array_intersect("ours", "pairs")) >= F.size(F.array_distinct("pairs")) * least / (2 - least) - 1e-9
+    runs = (near.withColumn("ours", word_pairs(F.col("region"))).where(enough).withColumn("run", _best_run(least))
+            .withColumn("first", F.col("run.first")).withColumn("last", F.col("run.last"))
+            .where((F.col("first") + F.col("low") <= F.col("at")) & (F.col("at") <= F.col("last") + F.col("low") + 1))
+            .withColumn("own", F.slice("ours", F.col("first") + 1, F.col("last") - F.col("first") + 1))
+            .withColumn("common", F.size(F.array_intersect("own", "pairs")))
+            .withColumn("both", F.size(F.array_distinct("own")) + F.size(F.array_distinct("pairs")))
+            .withColumn("dice", 2 * F.col("common") / F.col("both")).where(F.col("dice") >= least))
+    found = F.struct((least * F.col("both") - 2 * F.col("common")).alias("less"), (F.col("low") + F.col("first")).alias("place"),
+                     (F.col("low") + F.col("last") + 1).alias("end"), "license", "dice",
+                     F.array_join(F.slice("region", F.col("first") + 1, F.col("last") - F.col("first") + 2), " ").alias("notice"))
+
+    def add(kept: Column, x: Column) -> Column:
+        beaten = F.exists(kept, lambda k: (k["place"] <= x["end"]) & (x["place"] <= k["end"]) & ((k["less"] < x["less"]) | (k["license"] == x["license"])))
+        return F.when(beaten, kept).otherwise(F.array_append(kept, x))
+
+    return (runs.groupBy("row", "doc_id").agg(F.sort_array(F.collect_set(found)).alias("found"))
+            .select("doc_id", F.explode(F.aggregate("found", F.slice("found", 1, 0), add)).alias("best"))
+            .select("doc_id", "best.place", "best.license", "best.dice", "best.notice"))
