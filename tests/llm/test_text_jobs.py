@@ -166,6 +166,16 @@ def test_license_notices_inside_longer_lines(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "reserved"), (2, "MIT"), (3, "Apache-2.0"), (3, "MIT")]
 
 
+def test_license_notices_name_the_right_license(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    rows = [(1, header.format("General Public", 2)), (2, header.format("Affero General Public", 3)), (3, header.format("Lesser General Public", 3)),
+            (4, header.format("General Public", 3)), (5, licenses.BSD_OPENING), (6, licenses.BSD_OPENING + licenses.BSD_CONDITIONS)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "GPL-2.0"), (2, "AGPL-3.0"), (3, "LGPL-3.0"), (4, "GPL-3.0"),
+                                                            (5, "BSD-2-Clause"), (5, "BSD-3-Clause"), (6, "BSD-2-Clause")]
+
+
 def test_language_model_is_a_distribution_and_carries_state():
     model = gru.train([np.array([2, 3, 4, 5, 1] * 10)] * 30, 8, rounds=80)
     start = [gru.log_likelihoods(model, [np.array([w])])[0] for w in range(8)]

@@ -28,6 +28,13 @@ NAMES = {
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
 }
+BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted
+     provided that the following conditions are met:"""
+BSD_CONDITIONS = """ 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+     following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+     and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_THIRD = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+     products derived from this software without specific prior written permission."""
 #: Notices that licences ask to be placed in full.
 NOTICES = (
     ("reserved", "All rights reserved."),
@@ -37,13 +44,18 @@ NOTICES = (
      Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
      compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-     General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-     option) any later version."""),
+    *((spdx, f"""This {thing} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU
+     {name} License as published by the Free Software Foundation{then} either version {version} of the License, or (at your
+     option) any later version.""") for spdx, thing, name, version, mark, then in (
+        ("GPL-2.0", "program", "General Public", 2, ";", ";"), ("GPL-3.0", "program", "General Public", 3, ":", ","),
+        ("LGPL-3.0", "program", "Lesser General Public", 3, ":", ","), ("LGPL-3.0", "library", "Lesser General Public", 3, ":", ","),
+        ("AGPL-3.0", "program", "Affero General Public", 3, ":", ","))),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
      MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
-     provided that the following conditions are met:"""),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights
+     to this work."""),
+    ("BSD-2-Clause", BSD_OPENING), ("BSD-3-Clause", BSD_OPENING),
+    ("BSD-2-Clause", BSD_OPENING + BSD_CONDITIONS), ("BSD-3-Clause", BSD_OPENING + BSD_CONDITIONS + BSD_THIRD),
 )
 
 
