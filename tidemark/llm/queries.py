@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_copies, languages, leaks, licenses, near_copies, perplexity, pieces, quality, repeats
+from tidemark.llm import (exact_copies, languages, leaks, licenses, near_copies, perplexity, pieces, quality, ranked_search, repeats,
+                          token_counts)
 from tidemark.llm.tables import table
 
 
@@ -80,3 +81,15 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def documents_by_token_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many tokens each document takes, and whether it fits into a context of 512."""
+    content = token_counts.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_counts.token_counts(table(spark, sf_dir, "documents"), content, limit=512)
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that answer each test item best."""
+    best = ranked_search.best_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), top=10)
+    return best.withColumnRenamed("query_id", "item_id")
