@@ -51,13 +51,15 @@ DRIFT_SUMMARY_SQL = status_sql("visit_target") + _SUMMARY_SQL
 def verify_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that are missing from the replica, extra in it, or stale, reading the replica back.
 
-    The number of keys per status is logged; it is observed while the result is written.
+    Only ranges of keys whose digests differ are compared by key.  The number of keys per status found there is
+    logged, and so are the rows of the ranges that agree.
     """
-    status = drift.load_status(tables.visit_source(spark, tables_dir), tables.visit_target(spark, tables_dir))
+    digests = drift.Digests(tables.visit_source(spark, tables_dir), tables.visit_target(spark, tables_dir))
     counts = Observation("load status")
-    counted = status.observe(counts, *[F.count_if(F.col("status") == s).alias(s) for s in drift.STATUSES])
+    counted = digests.differences().observe(counts, *[F.count_if(F.col("status") == s).alias(s) for s in drift.STATUSES])
     problems = written_side(counted.filter(F.col("status") != "ok"))
-    log.info("load status: %s", counts.get)
+    agreed = digests.ranges.agg(F.sum(F.when(F.col("same"), F.col("rows")))).first()[0] or 0
+    log.info("load status: %s where ranges differ, %d rows where they agree", counts.get, agreed)
     return problems
 
 

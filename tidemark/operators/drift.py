@@ -8,23 +8,27 @@ Statuses, per key:
   equals the source row filled with the replica's defaults;
 * ``ok``: in both with an equal current row.
 
-Each side is scanned once.  Replica copies collapse in a map-side combining ``distinct``, and a rank keeps
-each key's current rows, already inside the map tasks, before they meet the source row in one join by key.
+Rows are compared by 128-bit digests of all their columns, so only keys, cursors and digests are shuffled.
+:class:`Digests` goes down in levels: ranges of keys first, then the keys of ranges that differ, and whole
+rows only where columns are asked for.  Where the replica agrees with its source, nothing is compared by key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import fill_nulls
+from tidemark.functions.sizing import written_side
 from tidemark.operators.lanes import Marks
 from tidemark.spec import TableSpec, VISITS
 
 STATUSES = ["missing", "extra", "stale", "ok"]
+#: Ranges of keys that are compared as a whole.
+RANGES = 1 << 16
 
 
 def filled_source(source: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
@@ -32,34 +36,74 @@ def filled_source(source: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     return fill_nulls(source, spec).dropDuplicates(list(spec.key))
 
 
-def _compared(source: DataFrame, target: DataFrame, spec: TableSpec, figures: Callable[[list[Column]], list[Column]],
-              keep: Sequence[str] = ()) -> DataFrame:
-    """Per key of either side: status, the source's ``keep`` columns and ``figures`` over its current replica rows.
+def _digested(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+    """Each different row as its key, a 128-bit digest of all columns, and the columns in ``keep``."""
+    nulls = reduce(lambda a, b: a + b, [F.when(F.col(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(0)
+                                        for i, c in enumerate(spec.columns)])  # hashes pass over NULLs
+    values = [F.col(f"`{c}`") for c in spec.columns]
+    return rows.select(F.col(spec.key[0]), *keep, F.xxhash64(F.lit(1), nulls, *values).alias("_d1"),
+                       F.xxhash64(F.lit(2), nulls, *values).alias("_d2")).distinct()
 
-    ``figures`` gets, for each column, whether a current row differs from the source row.
-    """
-    key, cols = spec.key[0], spec.columns
-    newest = Window.partitionBy(key).orderBy(F.col(spec.updated).desc_nulls_last())
-    current = (target.select(*cols).distinct().withColumn("_rank", F.rank().over(newest)).filter("_rank = 1")
-               .select(F.col(key), F.struct(*cols).alias("_t")))
-    rows = filled_source(source, spec).select(F.col(key), F.struct(*cols).alias("_s"))
-    differs = [~F.col(f"_t.`{c}`").eqNullSafe(F.col(f"_s.`{c}`")) for c in cols]
-    whole = reduce(lambda a, b: a | b, differs)
+
+def source_digests(source: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """Keys and digests of the source rows as the replica would hold them."""
+    return _digested(fill_nulls(source, spec), spec)
+
+
+def replica_digests(target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """Keys and digests of the replica's current rows.  A rank cuts older versions inside the map tasks."""
+    newest = Window.partitionBy(spec.key[0]).orderBy(F.col(spec.updated).desc_nulls_last())
+    return _digested(target, spec, spec.updated).withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").drop("_rank", spec.updated)
+
+
+def _status(source: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """(key, status) from the digests of both sides."""
+    s = source.select(key, F.struct("_d1", "_d2").alias("_s"))
+    t = current.select(key, F.struct("_d1", "_d2").alias("_t"))
     status = (F.when(F.max(F.col("_t").isNotNull()) == F.lit(False), "missing")
               .when(F.max(F.col("_s").isNotNull()) == F.lit(False), "extra")
-              .when(F.min(whole), "stale").otherwise("ok"))
-    return (rows.join(current, key, "full_outer").groupBy(key)
-            .agg(status.alias("status"), *[F.first(f"_s.`{c}`").alias(c) for c in keep], *figures(differs)))
+              .when(F.max(F.col("_s") == F.col("_t")), "ok").otherwise("stale"))
+    return s.join(t, key, "full_outer").groupBy(key).agg(status.alias("status"))
 
 
 def load_status(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """(id, status) for every key of either side; status is one of :data:`STATUSES`."""
-    return _compared(source, target, spec, lambda differs: [])
+    return _status(source_digests(source, spec), replica_digests(target, spec), spec.key[0])
+
+
+class Digests:
+    """The digests of a source and its replica, written once and compared level by level.
+
+    The first level has :data:`RANGES` ranges of hashed keys.  A range's digest is the sum of those of its rows,
+    so it is combined inside the tasks, and two ranges agree if they hold the same rows in any order.
+    """
+
+    def __init__(self, source: DataFrame, target: DataFrame, spec: TableSpec = VISITS):
+        self.key = spec.key[0]
+        place = F.pmod(F.xxhash64(self.key), F.lit(RANGES)).alias("_range")
+        self.source = written_side(source_digests(source, spec).select("*", place))
+        self.current = written_side(replica_digests(target, spec).select("*", place))
+        #: One row per range that holds keys: _range, its rows in the source, and whether both sides agree.
+        self.ranges = written_side(self._compared_ranges())
+
+    def _sums(self, side: DataFrame, name: str) -> DataFrame:
+        halves = [half for d in ("_d1", "_d2") for half in (F.col(d).bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(d, 32))]
+        return side.groupBy("_range").agg(F.struct(F.count(F.lit(1)), *[F.sum(half) for half in halves]).alias(name))
+
+    def _compared_ranges(self) -> DataFrame:
+        both = self._sums(self.source, "_s").join(self._sums(self.current, "_t"), "_range", "full_outer")
+        rows = F.coalesce(F.col("_s").getField("col1"), F.lit(0)).alias("rows")
+        return both.select("_range", rows, F.col("_s").eqNullSafe(F.col("_t")).alias("same"))
+
+    def differences(self) -> DataFrame:
+        """(key, status) of every key in the ranges that differ."""
+        apart = F.broadcast(self.ranges.filter(~F.col("same")).select("_range"))  # at most RANGES numbers
+        return _status(self.source.join(apart, "_range", "left_semi"), self.current.join(apart, "_range", "left_semi"), self.key)
 
 
 def verify_load(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """Keys with a problem: (id, status) with status missing, extra or stale."""
-    return load_status(source, target, spec).filter(F.col("status") != "ok")
+    return Digests(source, target, spec).differences().filter(F.col("status") != "ok")
 
 
 def status_counts(status: DataFrame) -> DataFrame:
@@ -74,12 +118,18 @@ def status_counts(status: DataFrame) -> DataFrame:
 def stale_column_diffs(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS, keep: Sequence[str] = ()) -> DataFrame:
     """For stale keys, the columns whose source value differs from every current replica row.
 
-    ``keep`` names source columns to carry along, such as one to group by.
+    Whole rows are read of stale keys only.  ``keep`` names source columns to carry along, such as one to group by.
     """
-    key = spec.key[0]
-    names = F.array_compact(F.array(*[F.when(F.col("_differs")[i], F.lit(c)) for i, c in enumerate(spec.columns)]))
-    found = _compared(source, target, spec, lambda differs: [F.array(*[F.min(d) for d in differs]).alias("_differs")], keep)
-    return found.filter(F.col("status") == "stale").select(key, *keep, F.explode(names).alias("column_name"))
+    key, cols = spec.key[0], spec.columns
+    stale = written_side(verify_load(source, target, spec).filter(F.col("status") == "stale").select(key))
+    newest = Window.partitionBy(key).orderBy(F.col(spec.updated).desc_nulls_last())
+    current = (target.select(*cols).join(stale, key, "left_semi").withColumn("_rank", F.rank().over(newest)).filter("_rank = 1")
+               .select(F.col(key), F.struct(*cols).alias("_t")))
+    rows = filled_source(source.join(stale, key, "left_semi"), spec).select(F.col(key), F.struct(*cols).alias("_s"))
+    differs = F.array(*[F.min(~F.col(f"_t.`{c}`").eqNullSafe(F.col(f"_s.`{c}`"))) for c in cols])
+    names = F.array_compact(F.array(*[F.when(F.col("_differs")[i], F.lit(c)) for i, c in enumerate(cols)]))
+    found = rows.join(current, key).groupBy(key).agg(differs.alias("_differs"), *[F.first(f"_s.`{c}`").alias(c) for c in keep])
+    return found.select(key, *keep, F.explode(names).alias("column_name"))
 
 
 def missing_reasons(source: DataFrame, target: DataFrame, marks: Marks, spec: TableSpec = VISITS) -> DataFrame:

@@ -8,6 +8,7 @@ the plain JDBC source pushes down filters and column lists but not aggregates or
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 @dataclass(frozen=True)
 class Connection:
     url: str
-    driver: str
+    driver: str | None = None  # only needed where the driver's jar doesn't register itself
     user: str | None = None
     password: str | None = None
     properties: dict = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
-        opts = {"url": self.url, "driver": self.driver}
+        opts = {"url": self.url}
+        if self.driver:
+            opts["driver"] = self.driver
         if self.user is not None:
             opts["user"] = self.user
         if self.password is not None:
@@ -78,14 +81,45 @@ def jdbc_query_scan(spark: SparkSession, conn: Connection, sql: str, fetch_size:
     return spark.read.format("jdbc").options(**scan_options(conn, None, fetch_size, query=sql)).load()
 
 
+def stored_name(conn: Connection, table: str) -> tuple[str | None, str]:
+    """Schema and name under which the database lists ``table``: quoted parts as written, others in its own case."""
+    kind = conn.url.split(":")[1].lower()
+    fold = {"postgresql": str.lower, "redshift": str.lower, "oracle": str.upper, "db2": str.upper, "snowflake": str.upper,
+            "h2": str.upper, "derby": str.upper}.get(kind, str)
+    parts = [p[1:-1].replace('""', '"') if p.startswith('"') else fold(p) for p in re.findall(r'"(?:[^"]|"")*"|[^."]+', table)]
+    return (parts[-2] if len(parts) > 1 else None), parts[-1]
+
+
 def table_exists(spark: SparkSession, conn: Connection, table: str) -> bool:
     """Whether the database's own list has the table, given by name or as schema.name."""
-    schema, _, name = table.replace('"', "").rpartition(".")
+    schema, name = stored_name(conn, table)
     where = " AND ".join(f"{column} = '{value.replace(chr(39), chr(39) * 2)}'"
                          for column, value in (("table_name", name), ("table_schema", schema)) if value)
     return jdbc_query_scan(spark, conn, f"SELECT count(*) AS n FROM information_schema.tables WHERE {where}").first()["n"] > 0
 
 
+def preview_query(conn: Connection, table: str, n: int, order_by: str | None = None) -> str:
+    """SQL for the first ``n`` rows, ordered and cut inside the database."""
+    kind, order = conn.url.split(":")[1].lower(), f' ORDER BY "{order_by}"' if order_by else ""
+    if kind in ("mysql", "mariadb"):
+        order = order.replace('"', "`")
+    if kind == "sqlserver":
+        return f"SELECT TOP {n} * FROM {table}{order}"
+    limit = f"FETCH FIRST {n} ROWS ONLY" if kind in ("oracle", "db2", "derby") else f"LIMIT {n}"
+    return f"SELECT * FROM {table}{order} {limit}"
+
+
+def jdbc_preview(spark: SparkSession, conn: Connection, table: str, n: int = 10, order_by: str | None = None) -> DataFrame:
+    """``n`` rows of a remote table; with ``order_by`` the same ones each time.  The database sends no others."""
+    return jdbc_query_scan(spark, conn, preview_query(conn, table, n, order_by))
+
+
+def even_ranges(spark: SparkSession, conn: Connection, table: str, column: str, n: int) -> RangePartitioning | None:
+    """``n`` ranges between the smallest and greatest value, asked from the database; None for a column without values."""
+    row = jdbc_query_scan(spark, conn, f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {table}').first()
+    return None if row["low"] is None else RangePartitioning(column, int(row["low"]), int(row["high"]) + 1, n)
+
+
 def jdbc_append(df: DataFrame, conn: Connection, table: str, batch_size: int = 5000,
                 isolation: str = "NONE", num_partitions: int | None = None,
                 create_column_types: str | None = None) -> None:
