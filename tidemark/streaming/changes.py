@@ -7,7 +7,7 @@ restart resumes after the last committed micro-batch.
 Sinks are append-only folders with one sub-folder per micro-batch.  A batch whose folder is already
 complete is skipped when Spark replays it after a failure, and every sink is read through an
 idempotent resolution (latest, smallest or greatest per key), so a replayed batch can never change a
-result.  Stateful operators keep only what their result needs: one aggregate row per key.
+result.  Stateful operators keep only what their result needs: one row per visit, or ranges of numbers.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tidemark.plans.locks import WriterLock
 from tidemark.plans.replica import ParquetReplica
 from tidemark.session import exists, list_dir
 from tidemark.spec import CHANGE_SCHEMA, VISIT_COLUMNS, VISITS
+from tidemark.streaming.seen import unseen_changes
 
 EVERY_30_MINUTES = {"processingTime": "30 minutes"}
 ALL_AVAILABLE = {"availableNow": True}
@@ -138,13 +139,22 @@ def read_current_state(sink: BatchSink) -> DataFrame:
             .select(F.col("_s.lsn").alias("lsn"), "id", *[F.col(f"_s.`{c}`") for c in _VISIT_FIELDS]))
 
 
+def _first(deliveries: DataFrame, extract: str = "extract_id", landed: str = "landed_at") -> DataFrame:
+    """Per lsn, the smallest extract_id and the earliest landing."""
+    return deliveries.groupBy("lsn").agg(
+        F.min("op").alias("op"), F.min("id").alias("id"), F.min("commit_at").alias("commit_at"),
+        F.min(extract).alias("first_extract_id"), F.min(landed).alias("first_landed_at"))
+
+
 def first_deliveries(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict = ALL_AVAILABLE
                      ) -> StreamingQuery:
-    """Per lsn, the first delivery seen so far: smallest extract_id and earliest landed_at."""
-    agg = stream.groupBy("lsn").agg(
-        F.min("op").alias("op"), F.min("id").alias("id"), F.min("commit_at").alias("commit_at"),
-        F.min("extract_id").alias("first_extract_id"), F.min("landed_at").alias("first_landed_at"))
-    return _start(agg, "first_deliveries", checkpoint, trigger, "update", lambda df, bid: sink.write(df, bid))
+    """Per lsn, the first delivery: smallest extract_id and earliest landed_at.
+
+    Each micro-batch stores the first deliveries of its own, and reading takes the first of those.  The stream
+    itself remembers nothing, however long it runs.
+    """
+    rows = stream.select("lsn", "op", "id", "commit_at", "extract_id", "landed_at")
+    return _start(rows, "first_deliveries", checkpoint, trigger, "append", lambda df, bid: sink.write(_first(df), bid))
 
 
 FIRST_DELIVERY_DDL = ("lsn bigint, op string, id string, commit_at bigint, first_extract_id bigint, "
@@ -152,10 +162,7 @@ FIRST_DELIVERY_DDL = ("lsn bigint, op string, id string, commit_at bigint, first
 
 
 def read_first_deliveries(sink: BatchSink) -> DataFrame:
-    emitted = sink.read(T._parse_datatype_string(FIRST_DELIVERY_DDL))
-    return emitted.groupBy("lsn").agg(
-        F.min("op").alias("op"), F.min("id").alias("id"), F.min("commit_at").alias("commit_at"),
-        F.min("first_extract_id").alias("first_extract_id"), F.min("first_landed_at").alias("first_landed_at"))
+    return _first(sink.read(T._parse_datatype_string(FIRST_DELIVERY_DDL)), "first_extract_id", "first_landed_at")
 
 
 def late_changes(first: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
@@ -165,23 +172,26 @@ def late_changes(first: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
             .filter(F.col("delay_seconds") > threshold_seconds))
 
 
+def _window_counts(changes: DataFrame, seconds: int) -> DataFrame:
+    start = F.floor(F.col("commit_at") / seconds) * seconds
+    return (changes.groupBy("branch_id", start.cast("bigint").alias("window_start"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
+                 F.count_if(F.col("op") == "c").cast("bigint").alias("inserts"),
+                 F.count_if(F.col("op") == "u").cast("bigint").alias("updates"),
+                 F.count_if(F.col("op") == "d").cast("bigint").alias("deletes")))
+
+
 def branch_windows(stream: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict = ALL_AVAILABLE,
                    seconds: int = 1800) -> StreamingQuery:
     """Distinct changes per (branch, tumbling commit-time window), by operation, late arrivals included.
 
-    Repeated deliveries are dropped by lsn first; no watermark is set, because a change landing days
-    late must still count in its own window.
+    Repeated deliveries are dropped by lsn first.  No watermark is set, because a change landing days late must
+    still count in its own window; the stream remembers ranges of seen lsn values instead.  Each micro-batch
+    stores what it adds to the windows.
     """
-    d = stream.dropDuplicates(["lsn"])
-    w = F.window(F.timestamp_seconds(F.col("commit_at")), f"{seconds} seconds")
-    agg = (d.groupBy("branch_id", w.alias("_w"))
-           .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
-                F.count_if(F.col("op") == "c").cast("bigint").alias("inserts"),
-                F.count_if(F.col("op") == "u").cast("bigint").alias("updates"),
-                F.count_if(F.col("op") == "d").cast("bigint").alias("deletes"))
-           .select("branch_id", F.unix_seconds(F.col("_w.start")).alias("window_start"),
-                   "changes", "inserts", "updates", "deletes"))
-    return _start(agg, "branch_windows", checkpoint, trigger, "update", lambda df, bid: sink.write(df, bid))
+    changes = unseen_changes(stream, ["branch_id", "commit_at", "op"])
+    return _start(changes, "branch_windows", checkpoint, trigger, "append",
+                  lambda df, bid: sink.write(_window_counts(df, seconds), bid))
 
 
 BRANCH_WINDOW_DDL = ("branch_id string, window_start bigint, changes bigint, inserts bigint, updates bigint, "
@@ -189,10 +199,10 @@ BRANCH_WINDOW_DDL = ("branch_id string, window_start bigint, changes bigint, ins
 
 
 def read_branch_windows(sink: BatchSink) -> DataFrame:
-    """Counts only grow, so the latest emitted row of a window is its greatest."""
-    emitted = sink.read(T._parse_datatype_string(BRANCH_WINDOW_DDL))
-    return emitted.groupBy("branch_id", "window_start").agg(
-        *[F.max(c).alias(c) for c in ("changes", "inserts", "updates", "deletes")])
+    """Each window's counts, added up over the micro-batches."""
+    stored = sink.read(T._parse_datatype_string(BRANCH_WINDOW_DDL))
+    return stored.groupBy("branch_id", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("changes", "inserts", "updates", "deletes")])
 
 
 def cdc_to_replica(stream: DataFrame, table: CurrentTable, checkpoint: str, trigger: dict = ALL_AVAILABLE
