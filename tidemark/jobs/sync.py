@@ -122,6 +122,15 @@ def compact_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replica.read()
 
 
+def clustered_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the replica as 64 files clustered by visit, customer and branch; its rows with their ``file_no``."""
+    work = new_work_dir(spark, "clustered")
+    replica = seeded_replica(spark, tables_dir, work)
+    maintenance.cluster(replica, f"{work}/state", files=64)
+    file_no = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    return replica.read().select(file_no.alias("file_no"), *VISIT_COLUMNS)
+
+
 REPAIR_REPLICA_SQL = f"""
 WITH s AS (SELECT DISTINCT {filled_columns_sql('v')} FROM visit_source v)
 SELECT * FROM s

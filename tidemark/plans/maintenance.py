@@ -6,11 +6,12 @@ Key-ordered files let readers skip those that cannot hold a key.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.clustering import clustered
 from tidemark.operators.drift import filled_source, load_status, status_counts
 from tidemark.operators.versions import distinct_rows
 from tidemark.plans.replica import ParquetReplica
@@ -43,11 +44,11 @@ def sorted_append(df: DataFrame, path: str, sort_columns: Sequence[str] = SORT_C
     sorted_write(df, path, list(sort_columns), mode="append")
 
 
-def compact(replica: ParquetReplica, state_dir: str) -> None:
-    """Rewrite the replica in place with every distinct row once, ordered by key.
+def _rewrite(replica: ParquetReplica, state_dir: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Put changed rows in the place of all rows, in place.
 
-    The writer lock is held throughout, so nothing is appended meanwhile, and readers switch to the new
-    files in one step.  Marks are unchanged, since distinct versions (and so the maxima) all stay.
+    The writer lock is held throughout, so that nothing is appended meanwhile, and readers switch to the new
+    files in one step.
     """
     state = SyncState(replica, state_dir)
     with state.lock() as lock:
@@ -55,7 +56,24 @@ def compact(replica: ParquetReplica, state_dir: str) -> None:
         current = replica.read()
         if current is None:
             raise FileNotFoundError(replica.location)
-        replica.replace(key_ordered(distinct_rows(current), SORT_COLUMNS), lock)
+        replica.replace(change(current), lock)
+
+
+def compact(replica: ParquetReplica, state_dir: str) -> None:
+    """Rewrite the replica with every distinct row once, ordered by key.
+
+    Marks are unchanged, since distinct versions (and so the maxima) all stay.
+    """
+    _rewrite(replica, state_dir, lambda rows: key_ordered(distinct_rows(rows), SORT_COLUMNS))
+
+
+def cluster(replica: ParquetReplica, state_dir: str, columns: Sequence[str] = ("id", "customer_id", "branch_id"),
+            files: int = 64) -> None:
+    """Rewrite the replica so that looking up a value of any of ``columns`` reads only part of its files.
+
+    All rows stay.  Parquet's statistics tell readers which files can't hold a value.
+    """
+    _rewrite(replica, state_dir, lambda rows: clustered(rows, columns, files))
 
 
 def repaired_rows(source: DataFrame, target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
