@@ -11,7 +11,7 @@ from tidemark.functions.ordinal import with_row_number
 from tidemark.jobs import sync
 from tidemark.session import local_path
 from tidemark.sources import jdbc
-from tidemark.sources.tables import SchemaMismatch, read_declared
+from tidemark.sources.tables import SchemaMismatch, range_predicates, range_read, read_declared
 from tidemark.session import new_work_dir
 
 
@@ -26,6 +26,28 @@ def test_declared_schema_rejects_missing_and_changed_columns(spark):
                                                  T.StructField("state", T.IntegerType())]))
 
 
+def test_every_file_needs_all_declared_columns(spark):
+    path = new_work_dir(spark, "test-files")
+    spark.createDataFrame([("a", 1)], "id string, seen int").coalesce(1).write.parquet(path)
+    spark.createDataFrame([("b", 2)], "id string, seen int").coalesce(1).write.mode("append").parquet(path)
+    declared = T.StructType([T.StructField("id", T.StringType()), T.StructField("seen", T.IntegerType())])
+    assert read_declared(spark, path, declared).count() == 2
+    spark.createDataFrame([("c",)], "id string").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column seen"):
+        read_declared(spark, path, declared)
+
+
+@pytest.mark.parametrize("n", [1, 3, 50])
+def test_ranges_hold_every_row_once(spark, n):
+    path = new_work_dir(spark, "test-ranges")
+    values = [None, None, -(1 << 62), -1, 0, 5, 5, 9, 10, 11, 1 << 62]
+    spark.createDataFrame([(v,) for v in values], "at bigint").write.parquet(path)
+    ranges = jdbc.RangePartitioning("at", 0, 10, n)
+    found = range_read(spark, path, T.StructType([T.StructField("at", T.LongType())]), ranges)
+    assert sorted(found.collect(), key=str) == sorted([(v,) for v in values], key=str)
+    assert len(range_predicates(ranges)) == min(n, 10)
+
+
 def test_jdbc_options_and_remote_sql():
     # Made-up connection details for the test; no database is contacted.
     conn = jdbc.Connection("jdbc:postgresql://db.example/visits", "org.postgresql.Driver", "reader", "not-a-secret")

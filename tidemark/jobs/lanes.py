@@ -8,7 +8,8 @@ from tidemark.jobs import tables
 from tidemark.operators import lanes
 from tidemark.operators.conform import conform_schema, fill_defaults
 from tidemark.operators.inspect import preview
-from tidemark.sources.tables import split_read, table_path
+from tidemark.sources.jdbc import RangePartitioning
+from tidemark.sources.tables import range_read, table_path
 from tidemark.spec import VISIT_COLUMNS, VISIT_SCHEMA, VISITS
 
 LOOKBACK_SECONDS = 259200  # three days
@@ -153,9 +154,13 @@ def conform_visit_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARTITIONED_SOURCE_READ_SQL = READ_VISIT_SOURCE_SQL
 
 
-def partitioned_source_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The source read in parallel splits: exactly the rows of a single read, NULL cursors included."""
-    return split_read(spark, table_path(tables_dir, "visit_source"), VISIT_SCHEMA)
+#: A range for each month of the first half of 2025.
+MONTHS = RangePartitioning("created_at", 1735689600, 1751328000, 6)
+
+
+def partitioned_source_read(spark: SparkSession, tables_dir: str, ranges: RangePartitioning = MONTHS) -> DataFrame:
+    """The source read in parallel ranges of a column: exactly the rows of a single read, NULLs and outliers included."""
+    return range_read(spark, table_path(tables_dir, "visit_source"), VISIT_SCHEMA, ranges)
 
 
 PREVIEW_SOURCE_SQL = "SELECT * FROM visit_source ORDER BY id LIMIT 10"

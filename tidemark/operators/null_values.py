@@ -41,19 +41,34 @@ def _stand_in(value: Column, dtype: T.DataType, cursor: bool) -> Column:
     return F.coalesce(F.get(free, F.lit(0)), _below_all(value, dtype), _above_all(value, dtype))
 
 
+def _free_number(rows: DataFrame, column: str, dtype: T.DataType) -> str | None:
+    """The first number that no row holds: one more number than there are values is looked through."""
+    values = rows.select(F.col(f"`{column}`").alias("value")).filter("value IS NOT NULL").distinct()
+    low, n = _LOWEST.get(dtype, 0), values.count()
+    end = min(low + n + 1, -low) if low else n + 1
+    numbers = rows.sparkSession.range(low, end).select(F.col("id").cast(dtype).alias("value"))
+    return numbers.join(values, "value", "left_anti").agg(F.min("value").cast("string")).first()[0]
+
+
 def null_stand_ins(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per nullable column: rows with NULL, rows that hold the default stand-in, and a value that no row holds.
 
     Cursor columns get a value below all others, which never moves a sync mark.  Numbers are -1 to -64 if one
-    of them is free, else beyond the values at either end.  Repeated keys count once.
+    of them is free, else beyond the values at either end, else any free one.  Repeated keys count once.
     """
-    found = []
-    for field in spec.schema.fields:
-        if field.name not in spec.required:
-            value = F.col(f"`{field.name}`")
-            stand_in = _stand_in(value, field.dataType, field.name in (spec.created, spec.updated))
-            found.append(F.struct(
-                F.lit(field.name).alias("column_name"), F.count_if(value.isNull()).alias("null_visits"),
-                F.count_if(value == default_for(field.dataType)).alias("default_visits"),
-                stand_in.cast(field.dataType).cast("string").alias("stand_in")))
-    return rows.dropDuplicates(list(spec.key)).agg(F.array(*found).alias("_found")).select(F.inline("_found"))
+    found, cursors = [], (spec.created, spec.updated)
+    types = {f.name: f.dataType for f in spec.schema.fields if f.name not in spec.required}
+    for name, dtype in types.items():
+        value = F.col(f"`{name}`")
+        found.append(F.struct(
+            F.lit(name).alias("column_name"), F.count_if(value.isNull()).alias("null_visits"),
+            F.count_if(value == default_for(dtype)).alias("default_visits"),
+            _stand_in(value, dtype, name in cursors).cast(dtype).cast("string").alias("stand_in")))
+    rows = rows.dropDuplicates(list(spec.key))
+    result = rows.agg(F.array(*found).alias("_found")).select(F.inline("_found"))
+    chosen = []  # one row per column
+    for name, nulls, defaults, value in result.collect():
+        if value is None and name not in cursors:
+            value = _free_number(rows, name, types[name])
+        chosen.append((name, nulls, defaults, value))
+    return rows.sparkSession.createDataFrame(chosen, result.schema)

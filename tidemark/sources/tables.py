@@ -6,9 +6,14 @@ missing column or a changed type fails the job instead of silently turning into
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.jdbc import RangePartitioning
 from tidemark.spec import TableSpec
 
 
@@ -32,10 +37,33 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+def _file_schemas(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """One file for each different schema among the files, by the schema's text.  Only footers are read."""
+    parquet, hadoop = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def schema_of(file: str) -> str:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(hadoop.Path(spark._jvm.java.net.URI(file)), conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(pool.map(schema_of, files), files))
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: str | None = None) -> DataFrame:
-    """Read Parquet at ``path`` with exactly the columns, order and types of ``schema``."""
-    found = spark.read.parquet(path).schema  # footer only
-    check_schema(found, schema, table or path)
+    """Read Parquet at ``path`` with exactly the columns, order and types of ``schema``.
+
+    Every file is checked, since Spark reads a column that a file lacks as NULL.
+    """
+    found = spark.read.parquet(path)
+    check_schema(found.schema, schema, table or path)
+    files = found.inputFiles()
+    if len(files) > 1:
+        for file in _file_schemas(spark, files).values():
+            check_schema(spark.read.parquet(file).schema, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -49,13 +77,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spec: TableSpec
     return read_declared(spark, path, schema, name)
 
 
-def split_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table in parallel byte-range splits, with its declared schema.
+def range_predicates(ranges: RangePartitioning) -> list[Column]:
+    """One predicate per range.  The first range also takes NULL and what lies below the bounds, the last what lies above."""
+    column, n = F.col(f"`{ranges.column}`"), ranges.num_partitions
+    cuts = sorted({ranges.lower + (ranges.upper - ranges.lower) * i // n for i in range(1, n)} - {ranges.lower})
+    if not cuts:
+        return [F.lit(True)]
+    between = [(column >= a) & (column < b) for a, b in zip(cuts, cuts[1:])]
+    return [column.isNull() | (column < cuts[0]), *between, column >= cuts[-1]]
+
+
+def range_read(spark: SparkSession, path: str, schema: T.StructType, ranges: RangePartitioning) -> DataFrame:
+    """Read a Parquet table in parallel ranges of a numeric column: exactly the rows of a single read.
 
-    For files, Spark already reads ranges in parallel: each task takes one split of at most
-    ``spark.sql.files.maxPartitionBytes`` and decodes it in columnar batches.  Unlike range predicates
-    on a value column, splits never read a byte twice and never lose a NULL.  The value-range form
-    lives with the JDBC reader (:class:`tidemark.sources.jdbc.RangePartitioning`), where the database
-    evaluates each range.
+    Each range is a scan of its own whose predicate reaches the files, so it passes over row groups outside it
+    and decodes the rest in columnar batches.  This pays for tables that are about ordered by the column.
     """
-    return read_declared(spark, path, schema)
+    rows = read_declared(spark, path, schema)
+    return reduce(DataFrame.unionAll, [rows.filter(p) for p in range_predicates(ranges)])
