@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from tidemark.operators import integrity
 from tidemark.operators.changes import edited_columns
 from tidemark.operators.integrity import Relationship, Table
 from tidemark.operators.null_values import null_stand_ins
+from tidemark.operators.rules import propose_rules
 from tidemark.session import new_work_dir
-from tidemark.spec import APP_USERS, BRANCHES, CASHIERS, STORES, VISIT_COLUMNS, VISITS
+from tidemark.spec import APP_USERS, BRANCHES, CASHIERS, DIMENSIONS, STORES, VISIT_COLUMNS, VISITS
 
 WALK_IN_CUSTOMER = "usr_walkin_guest"
 
@@ -297,3 +300,11 @@ def change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def choose_null_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each nullable visit column, how often the replica's stand-in for NULL is a real value, and a better one."""
     return null_stand_ins(tables.visit_source(spark, tables_dir), VISITS)
+
+
+def propose_table_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys, required columns, dependencies and references that hold in the source tables, as rules for their specs."""
+    parents = {name: getattr(tables, name)(spark, tables_dir) for name in DIMENSIONS}
+    found = [propose_rules(rows, parents).select(F.lit(name).alias("table_name"), "rule", "columns", "target")
+             for name, rows in {"visit_source": tables.visit_source(spark, tables_dir), **parents}.items()]
+    return reduce(DataFrame.unionAll, found)
