@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.sizing import written_side
 from tidemark.jobs import tables
 from tidemark.jobs.replica import CURRENT_VISITS_LIVE_SQL
-from tidemark.operators import reports, versions
+from tidemark.operators import reports, summaries, versions
 
 
 def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,3 +139,9 @@ def late_commit_exposure_by_day(spark: SparkSession, tables_dir: str) -> DataFra
     """Per day of the change cursor, inserts and updates committed after a 30-minute sync had passed them."""
     from tidemark.operators.changes import late_commit_exposure
     return late_commit_exposure(tables.visit_changes(spark, tables_dir))
+
+
+def branch_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and day: customers of the last 7 and 30 days and their median receipt, from stored daily summaries."""
+    visits = summaries.live_rows(tables.visit_target(spark, tables_dir))
+    return summaries.activity_trend(written_side(summaries.daily_summaries(visits)))
