@@ -223,6 +223,19 @@ def cascade_delete_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/removed")
 
 
+def withdraw_branches(t: dict[str, Table], rels: list[Relationship], roots: DataFrame) -> DataFrame:
+    """Delete branches and all that depends on them, though the foreign keys form a cycle; the removed keys by depth.
+
+    The surviving rows of each table are written beside them.
+    """
+    out = new_work_dir(roots.sparkSession, "withdrawn")
+    integrity.cascade_depths(t, rels, "branches", roots).write.parquet(f"{out}/removed")
+    removed = roots.sparkSession.read.parquet(f"{out}/removed")
+    for table in t.values():
+        integrity.surviving_rows(table, rels, removed).write.parquet(f"{out}/{table.name}")
+    return removed
+
+
 ERASE_CUSTOMER_SQL = f"""
 SELECT 'app_users' AS table_name, count(*) FILTER (WHERE id = '{WALK_IN_CUSTOMER}') AS removed_rows FROM app_users
 UNION ALL SELECT 'visit_source', count(*) FILTER (WHERE customer_id = '{WALK_IN_CUSTOMER}') FROM visit_source

@@ -162,6 +162,43 @@ def cascade_delete(tables: dict[str, Table], rels: list[Relationship], root: str
     return removed, survivors
 
 
+def cascade_depths(tables: dict[str, Table], rels: list[Relationship], root: str, root_keys: DataFrame) -> DataFrame:
+    """(table_name, id, depth) of every key that a delete of ``root_keys`` removes, whether or not foreign keys form cycles.
+
+    ``depth`` is the fewest foreign keys that lead from a root to the row.  Each round follows only the keys that
+    the one before removed, so a cycle ends where it meets keys that are already gone.  Tables that nothing
+    refers to, such as a fact table, wait until the others are settled and are then read once.
+    """
+    inner = [r for r in rels if any(r.child == other.parent for other in rels)]
+    start = root_keys.select(F.lit(root).alias("table_name"), F.col(root_keys.columns[0]).alias("id"), F.lit(0).alias("depth"))
+    removed = newest = written_side(start.filter("id IS NOT NULL").distinct())
+    while inner and not newest.isEmpty():
+        reached = _union([_dependants(tables[r.child], r, newest) for r in inner])
+        further = reached.groupBy("table_name", "id").agg(F.min("depth").alias("depth"))
+        newest = written_side(further.join(removed, ["table_name", "id"], "left_anti"))
+        removed = removed.unionByName(newest)
+    last = [_dependants(tables[r.child], r, removed) for r in rels if r not in inner]
+    return _union([removed, *last]).groupBy("table_name", "id").agg(F.min("depth").alias("depth"))
+
+
+def _dependants(child: Table, r: Relationship, removed: DataFrame) -> DataFrame:
+    """Keys of the child rows that refer to a removed row, one step deeper."""
+    gone = removed.filter(F.col("table_name") == r.parent).select(F.col("id").alias("_gone"), "depth")
+    return (child.df.select(F.col(child.spec.key[0]).alias("id"), F.col(r.column).alias("_refers")).join(gone, F.col("_refers") == F.col("_gone"))
+            .select(F.lit(r.child).alias("table_name"), "id", (F.col("depth") + 1).alias("depth")))
+
+
+def surviving_rows(table: Table, rels: list[Relationship], removed: DataFrame) -> DataFrame:
+    """The rows of a table whose own key isn't removed and that refer to no removed row."""
+    rows = table.df
+    for column, name in [(table.spec.key[0], table.name), *[(r.column, r.parent) for r in rels if r.child == table.name]]:
+        if name == table.name and all(r.parent != name for r in rels):
+            continue  # removed only through what it refers to
+        gone = removed.filter(F.col("table_name") == name).select(F.col("id").alias("_gone"))
+        rows = rows.join(gone, F.col(column) == F.col("_gone"), "left_anti")
+    return rows
+
+
 def parents_first(names: list[str], rels: list[Relationship]) -> list[str]:
     order, seen = [], set()
 
