@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sizing import written_side
 from tidemark.jobs import tables
-from tidemark.operators import integrity
+from tidemark.operators import integrity, repairs
 from tidemark.operators.changes import edited_columns
 from tidemark.operators.integrity import Relationship, Table
 from tidemark.operators.null_values import null_stand_ins
@@ -236,6 +236,15 @@ def withdraw_branches(t: dict[str, Table], rels: list[Relationship], roots: Data
     return removed
 
 
+def parents_for_orphans(visits: DataFrame, t: dict[str, Table]) -> DataFrame:
+    """Per reference of the visits that names no parent: its visits, and the parents it was probably meant for."""
+    columns = [(r.column, r.parent) for r in VISIT_RELATIONSHIPS]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c, _ in columns])
+    ids = reduce(DataFrame.unionAll, [t[parent].df.select(F.lit(c).alias("column_name"), "id") for c, parent in columns])
+    orphans = written_side(repairs.orphan_values(visits.dropDuplicates(["id"]).select(F.inline(pairs)), ids))
+    return repairs.suggest_parents(orphans, ids).select("column_name", "value", F.col("uses").alias("visits"), "parents")
+
+
 ERASE_CUSTOMER_SQL = f"""
 SELECT 'app_users' AS table_name, count(*) FILTER (WHERE id = '{WALK_IN_CUSTOMER}') AS removed_rows FROM app_users
 UNION ALL SELECT 'visit_source', count(*) FILTER (WHERE customer_id = '{WALK_IN_CUSTOMER}') FROM visit_source
