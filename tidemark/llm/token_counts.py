@@ -1,7 +1,8 @@
 """Token counts of whole texts, without keeping any token.
 
 Each Arrow batch is cut into pieces, and the pieces are encoded in groups of about equal size in bytes, so
-a task holds the tokens of one group at most, however many or long its texts are.
+a task holds the tokens of one group at most, however many or long its texts are.  Words that come up again
+keep the length they had.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 
 GROUP_BYTES = 1 << 20
 PIECE_CHARS = 1 << 16
+#: Memory for the lengths of words seen before, at about 100 bytes a word besides its letters.
+KNOWN_BYTES = 100_000_000
+#: White space with the word after it.  Tokenizers don't count the four ASCII separators as white space.
+_WORD = regex.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 #: Places where every token ends: before white space that follows something else, and between a letter, a
 #: digit and a mark of any script.
 _BEFORE_SPACE = regex.compile(r"(?<=\S)(?=[ \n])")
@@ -54,7 +59,7 @@ def _special_strings(content: str) -> list[str] | None:
     before, added = parts.get("pre_tokenizer") or {}, parts.get("added_tokens") or []
     plain = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
              and not parts.get("normalizer"))
-    free = not any(a["single_word"] or a["lstrip"] or a["rstrip"] for a in added)
+    free = not any(a["single_word"] or a["lstrip"] or a["rstrip"] or _WORD.fullmatch(a["content"]) is None for a in added)
     return [a["content"] for a in added] if plain and free else None
 
 
@@ -95,12 +100,35 @@ def _groups(texts: pa.Array, special: list[str] | None) -> Iterator[tuple[list[i
         yield rows, group
 
 
+class _Lengths(dict):
+    """The number of tokens of each word seen so far."""
+
+    def __init__(self, content: str):
+        self.encode, self.held = _tokenizer(content).encode_batch_fast, 0
+
+    def of(self, words: list[list[str]]) -> list[int]:
+        """The number of tokens of each list of words; words not seen before are encoded in one batch."""
+        new = list(set().union(*words).difference(self))
+        self.update(zip(new, map(len, self.encode(new, add_special_tokens=False))))
+        self.held += sum(map(len, new)) + 100 * len(new)
+        lengths = [sum(map(self.__getitem__, part)) for part in words]
+        if self.held > KNOWN_BYTES:
+            self.clear()
+            self.held = 0
+        return lengths
+
+
+@lru_cache(maxsize=2)
+def _lengths(content: str) -> _Lengths:
+    return _Lengths(content)
+
+
 def count_tokens(content: str, texts: pa.Array) -> np.ndarray:
     """The number of tokens of each text."""
-    counts = np.zeros(len(texts), np.int64)
-    for rows, group in _groups(texts, _special_strings(content)):
-        encoded = _tokenizer(content).encode_batch_fast(group, add_special_tokens=False)
-        np.add.at(counts, rows, np.fromiter(map(len, encoded), np.int64, len(encoded)))
+    counts, special = np.zeros(len(texts), np.int64), _special_strings(content)
+    for rows, group in _groups(texts, special):
+        words = [[piece] if special is None else _WORD.findall(piece) for piece in group]
+        np.add.at(counts, rows, _lengths(content).of(words))
     return counts
 
 
