@@ -22,8 +22,8 @@ FEATURES = 1 << 15
 LEXICON_WORDS = 50_000
 FIT_TEXTS = 500
 KNOWN_WORDS = 300_000
-#: Words times languages held at once.
-CELLS = 24_000_000
+#: Words times languages scored at once.
+CELLS = 2_000_000
 
 
 def word_features(word: bytes) -> list[int]:
