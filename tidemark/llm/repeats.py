@@ -247,7 +247,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kept = F.arrow_udf(_kept, "struct<removed:long,spans:array<array<long>>,digest:string>")
     cut = involved.join(spans, "id").select("id", kept("text", "spans").alias("k")).select("id", "k.*").dropDuplicates(["id"])
     whole = texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
+    found_spans = F.coalesce("spans", F.array().cast("array<array<long>>"))
     return whole.join(cut, "id", "left").select(
         F.col("id").alias("doc_id"), "n_bytes", F.coalesce("removed", F.lit(0)).alias("n_removed"),
-        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"), F.coalesce("digest", "whole").alias("kept_sha256"),
-        F.coalesce("spans", F.array().cast("array<array<long>>")).alias("spans"))
+        F.size(found_spans).cast("long").alias("n_spans"), F.coalesce("digest", "whole").alias("kept_sha256"),
+        found_spans.alias("spans"))
