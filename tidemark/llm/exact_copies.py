@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import staged, unused_names
+
 SALTS = 32
 
 
@@ -51,8 +53,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input rows that stay, one per distinct text, with all their columns."""
-    kept = copy_groups(docs, id_col, text_col).select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
-    rows = docs.withColumn("_digest", F.sha2(one_spaced(F.col(text_col)), 256))
-    same = rows["_digest"].eqNullSafe(kept["_digest"]) & rows[id_col].eqNullSafe(kept["_keep"])
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    """The input rows that stay, one per distinct text, with all their columns.
+
+    Null texts count as empty.  A text whose digest occurs once has no copy, so only the others are shuffled and
+    compared.
+    """
+    digest, keep = unused_names(docs, "_digest", "_keep")
+    rows = docs.withColumn(digest, F.unhex(F.sha2(one_spaced(F.col(text_col)), 256)))
+    repeated = staged(rows.groupBy(digest).agg(F.count("*").alias(keep)).where(F.col(keep) > 1).select(digest), "repeated")
+    copies = rows.join(repeated, digest, "left_semi")
+    kept = copy_groups(copies, id_col, text_col).select(F.unhex("digest").alias(digest), F.col("keep_id").alias(keep))
+    same = copies[digest].eqNullSafe(kept[digest]) & copies[id_col].eqNullSafe(kept[keep])
+    first = copies.join(kept, same, "left_semi").dropDuplicates([id_col, digest])
+    return rows.join(repeated, digest, "left_anti").unionByName(first).drop(digest)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.perplexity import frequent_words
-from tidemark.llm.tables import hash_sample, staged
+from tidemark.llm.tables import hash_sample, staged, unused_names
 from tidemark.llm.words import blocks, codes, split
 
 FEATURES = 1 << 15
@@ -251,6 +251,7 @@ def keep_told(docs: DataFrame, model: dict, least: float = 0.3, id_col: str = "d
 
     Texts without letters go, and so do those in which no language has the share ``least`` of the words.
     """
+    own, lang = unused_names(docs, "_id", "_told")
     told = (document_languages(docs, model, id_col, text_col).where((F.col("lang_pred") != "und") & (F.col("score") >= least))
-            .select(F.col("doc_id").alias("_id"), F.col("lang_pred").alias("_told")).dropDuplicates(["_id"]))
-    return docs.join(told, docs[id_col] == told["_id"]).withColumn(lang_col, F.coalesce(lang_col, "_told")).drop("_id", "_told")
+            .select(F.col("doc_id").alias(own), F.col("lang_pred").alias(lang)).dropDuplicates([own]))
+    return docs.join(told, docs[id_col] == told[own]).withColumn(lang_col, F.coalesce(lang_col, lang)).drop(own, lang)

@@ -26,3 +26,11 @@ def hash_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
     """About ``size`` rows, the same ones each time: those whose hashed id falls in the share that gives so many."""
     share = size / max(rows.count(), 1)
     return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for further columns: those given, with underscores until no column of ``df`` has them."""
+    taken = {c.lower() for c in df.columns}
+    while taken & {n.lower() for n in names}:
+        names = tuple(f"_{n}" for n in names)
+    return list(names)
