@@ -3,7 +3,6 @@
 from tidemark.functions.columns import (
     default_for,
     fill_nulls,
-    rows_equal,
     strip_key_text,
     utc_day,
 )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +40,6 @@ def fill_nulls(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> Data
     return df.select(*cols, *keep)
 
 
-def rows_equal(columns: list[str], left: str, right: str) -> Column:
-    """NULL-safe equality of two aliased rows over ``columns`` (``left.c <=> right.c`` for all c)."""
-    return reduce(lambda a, b: a & b,
-                  [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
-
-
 # White space in the Unicode sense (Java's (?U)\s), so a carriage return or a tab counts too.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _EDGE_QUOTES = r"^'+|'+$"

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.sizing import written_side
 from tidemark.operators.lanes import Marks
 
 LONG_MIN = -(1 << 63)
@@ -47,7 +48,7 @@ def _replay(source: DataFrame, changes: DataFrame, start: Marks, first_run_at: i
             ) -> DataFrame:
     """Per run k: marks before (wu_prev, wc_prev) and after (wu, wc), and the two lane counts."""
     spark = source.sparkSession
-    v = versions(source, changes, first_run_at, interval, runs).cache()
+    v = written_side(versions(source, changes, first_run_at, interval, runs))
     wu0 = start.last_updated if start.last_updated is not None else LONG_MIN
     wc0 = start.last_created if start.last_created is not None else LONG_MIN
     ks = spark.range(1, runs + 1).select(F.col("id").alias("k0"))

@@ -61,10 +61,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so that any shared file system works."""
     jvm = spark.sparkContext._jvm
@@ -81,13 +77,6 @@ def write_marker(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).create(p, True).close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    return bool(s.getFileSystem(conf).rename(s, d))
-
-
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -98,5 +87,5 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-__all__ = ["local_session", "shared_root", "new_work_dir", "exists", "write_marker", "rename", "list_dir",
-           "local_path", "is_local_fs"]
+__all__ = ["local_session", "shared_root", "new_work_dir", "exists", "write_marker", "list_dir",
+           "local_path"]
