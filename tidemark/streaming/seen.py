@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 #: Numbers that share one state entry.  It bounds an entry's size and spreads the numbers over the tasks.
 BLOCK = 1 << 14
@@ -35,15 +35,11 @@ def joined(lows: np.ndarray, highs: np.ndarray, new: np.ndarray) -> tuple[np.nda
     return low[starts], high[np.append(starts[1:] - 1, len(high) - 1)]
 
 
-class _Unseen(StatefulProcessor):
-    def __init__(self, columns: list[str]):
-        self.columns = columns
+def _unseen(columns: list[str]):
+    """What picks the rows of one block whose numbers are new to the stream."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "lows array<bigint>, highs array<bigint>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        lows, highs = (np.array(part, np.int64) for part in (self.seen.get() if self.seen.exists() else ([], [])))
+    def each(_, rows: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+        lows, highs = (np.array(part, np.int64) for part in (seen.get if seen.exists else ([], [])))
         changed = False
         for batch in rows:
             batch = batch.drop_duplicates("lsn")
@@ -51,20 +47,20 @@ class _Unseen(StatefulProcessor):
             if len(new):
                 changed = True
                 lows, highs = joined(lows, highs, new["lsn"].to_numpy())
-                yield new[self.columns]
+                yield new[columns]
         if changed:
-            self.seen.update((lows.tolist(), highs.tolist()))
+            seen.update((lows.tolist(), highs.tolist()))
 
-    def close(self) -> None:
-        pass
+    return each
 
 
 def unseen_changes(stream: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of each change that the stream delivers for the first time; ``lsn`` numbers the changes.
 
     Deliveries of one ``lsn`` carry the same change, so it doesn't matter which of them comes through.
+    Any of Spark's state stores can hold what has been seen.
     """
     schema = T.StructType([stream.schema[c] for c in columns])
     picked = stream.select(F.floor(F.col("lsn") / BLOCK).alias("_block"), "lsn", *[c for c in columns if c != "lsn"])
-    return picked.groupBy("_block").transformWithStateInPandas(
-        statefulProcessor=_Unseen(columns), outputStructType=schema, outputMode="Append", timeMode="None")
+    return picked.groupBy("_block").applyInPandasWithState(
+        _unseen(columns), schema, "lows array<bigint>, highs array<bigint>", "append", GroupStateTimeout.NoTimeout)
