@@ -114,6 +114,19 @@ def test_branch_windows_count_distinct_changes(spark, landing):
     assert got == {T0: (4, 3, 1, 0), T0 + 1800: (1, 0, 0, 1)}
 
 
+def test_branch_windows_need_no_special_state_store(spark, landing):
+    setting, work = "spark.sql.streaming.stateStore.providerClass", new_work_dir(spark, "test-plain-store")
+    sink, before = stream.BatchSink(spark, f"{work}/sink"), spark.conf.get(setting)
+    for rows in EXTRACTS:
+        land(local_path(landing), rows)
+    spark.conf.unset(setting)
+    try:
+        run(stream.branch_windows(stream.change_stream(spark, landing, 1), sink, f"{work}/ckpt"))
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(tuple(r)[1:3] for r in stream.read_branch_windows(sink).collect()) == [(T0, 4), (T0 + 1800, 1)]
+
+
 def test_merging_the_same_changes_again_writes_nothing(spark):
     table = CurrentTable(spark, new_work_dir(spark, "test-merge"), "id", VISIT_COLUMNS)
     rows = spark.createDataFrame([change(1, "c", "a", T0, 1, T0), change(2, "d", "b", T0, 1, T0)], CHANGE_SCHEMA)
