@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.jobs import tables
 from tidemark.operators import rules
@@ -68,3 +69,17 @@ def test_references_required_and_spec(spark, sf0001):
 def test_tables_without_two_rows_give_no_rules(spark):
     one = spark.createDataFrame([("a", 1)] * 3, "id string, n int")
     assert rules.propose_rules(one, {"t": one}).count() == 0 == rules.propose_rules(one.limit(0), {"t": one}).count()
+
+
+def test_few_candidates_are_checked_on_all_rows(spark, monkeypatch):
+    checked, holding = [], rules._holding
+
+    def counted(coded, candidates, one_in=1):
+        checked.extend(candidates if one_in == 1 else [])
+        return holding(coded, candidates, one_in)
+
+    monkeypatch.setattr(rules, "_holding", counted)
+    monkeypatch.setattr(rules, "SAMPLE", 20)
+    df = spark.range(6000).select("id", *[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(40)).alias(f"c{i}") for i in range(7)])
+    assert found(df) == plain_rules(df.toPandas())
+    assert len(checked) < 30  # eight columns are checked alone, and hardly any set of two or three

@@ -3,17 +3,18 @@
 The search goes level by level, from single columns to sets of three, and never looks at a set that contains
 what is already decided.  A bounded sample refutes most candidates on the driver: for every column it holds
 all rows of some values, so rows that agree in a column are there to disagree in others.  What the sample
-can't refute is checked on all rows.
+can't refute is tried on a share of the groups of rows that agree, and only what is left then is checked on all rows.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,8 @@ from tidemark.spec import ForeignKey, TableSpec
 SAMPLE = 500
 #: Candidates that one pass over the rows checks.
 AT_ONCE = 500
+#: One in so many groups is tried before all rows are.
+TRIED = (64, 8)
 #: Columns, and those that they may determine; columns that determine all others are a key.
 Candidate = tuple[tuple[int, ...], tuple[int, ...]]
 RULES_DDL = "rule string, columns array<string>, target string"
@@ -32,7 +35,8 @@ RULES_DDL = "rule string, columns array<string>, target string"
 def _coded(rows: DataFrame) -> DataFrame:
     """Each different row as an array with a 64-bit code for each value, NULL included."""
     codes = [F.xxhash64(F.col(f"`{c}`"), F.col(f"`{c}`").isNull()) for c in rows.columns]
-    return written_side(rows.select(F.array(*codes).alias("codes")).distinct())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return written_side(rows.select(F.array(*codes).alias("codes")).repartition(tasks, "codes").distinct())
 
 
 def _sample(coded: DataFrame, width: int) -> np.ndarray:
@@ -50,23 +54,70 @@ def _open_targets(sample: np.ndarray, columns: tuple[int, ...]) -> tuple[bool, n
     return not agree.any(), ~(rows[1:][agree] != rows[:-1][agree]).any(axis=0)
 
 
-def _holding(coded: DataFrame, candidates: list[Candidate]) -> set[Candidate]:
-    """The candidates that hold for all rows."""
-    broken = set()
+def _together(codes: np.ndarray, columns: tuple[int, ...], seed: int) -> np.ndarray:
+    """One 64-bit code for the values of some columns of each row."""
+    out = np.full(len(codes), seed, np.uint64)
+    for c in columns:
+        out = (out ^ codes[:, c]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def _groups(candidates: list[Candidate], one_in: int):
+    """Per candidate and group of rows that agree in its columns, the least and greatest code of its targets."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        broken: set[int] = set()
+        for batch in batches:
+            codes = batch.column(0).flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
+            last = None
+            for n, (columns, targets) in enumerate(candidates):
+                if n in broken or not len(codes):
+                    continue
+                if columns != last:
+                    left = _together(codes, columns, 1)
+                    order = np.argsort(left)
+                    order = order[left[order] % np.uint64(one_in) == 0]
+                    rows, last = codes[order], columns
+                    left, other = left[order], _together(rows, columns, 2)
+                    first = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (other[1:] != other[:-1]))[: len(left)])
+                if not len(left):
+                    continue
+                right = _together(rows, targets, 3).view(np.int64)
+                low, high = np.minimum.reduceat(right, first), np.maximum.reduceat(right, first)
+                apart = np.flatnonzero(low != high)[:1]
+                if len(apart):  # one such group is enough
+                    broken.add(n)
+                own = apart if len(apart) else slice(None)
+                parts = [left[first][own].view(np.int64), other[first][own].view(np.int64), low[own], high[own]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts[0]), n, np.int32)), *map(pa.array, parts)],
+                                                 names=["n", "left1", "left2", "low", "high"])
+
+    return each
+
+
+def _holding(coded: DataFrame, candidates: list[Candidate], one_in: int = 1) -> set[Candidate]:
+    """The candidates that hold for all rows, or for one in so many groups of rows that agree in their columns."""
+    held: set[Candidate] = set()
     for start in range(0, len(candidates), AT_ONCE):
-        part = [{"n": start + i, "columns": columns, "targets": targets}
-                for i, (columns, targets) in enumerate(candidates[start: start + AT_ONCE])]
-        tried = F.from_json(F.lit(json.dumps(part)), "array<struct<n:int,columns:array<int>,targets:array<int>>>")
-
-        def sides(c: Column) -> Column:
-            left, right = (F.transform(c[side], lambda i: F.get("codes", i)) for side in ("columns", "targets"))
-            return F.struct(c["n"].alias("n"), F.xxhash64(F.lit(1), left).alias("left1"), F.xxhash64(F.lit(2), left).alias("left2"),
-                            F.xxhash64(right).alias("right"))
-
-        pairs = coded.select(F.inline(F.transform(tried, sides)))
-        groups = pairs.groupBy("n", "left1", "left2").agg(F.min("right").alias("low"), F.max("right").alias("high"))
-        broken |= {r["n"] for r in groups.filter("low <> high").select("n").distinct().collect()}
-    return {c for i, c in enumerate(candidates) if i not in broken}
+        part = candidates[start: start + AT_ONCE]
+        found = coded.mapInArrow(_groups(part, one_in), "n int, left1 long, left2 long, low long, high long")
+        groups = found.groupBy("n", "left1", "left2").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        broken = {r["n"] for r in groups.filter("low <> high").select("n").distinct().collect()}
+        held |= {c for i, c in enumerate(part) if i not in broken}
+    return held
+
+
+def _likely(coded: DataFrame, candidates: list[Candidate], everything: tuple[int, ...]) -> list[Candidate]:
+    """The candidates without the targets that a share of the groups refutes."""
+    single = [(columns, t) for columns, targets in candidates for t in ([targets] if targets == everything else [(t,) for t in targets])]
+    for one_in in TRIED:
+        single = sorted(_holding(coded, single, one_in))
+    still: dict[tuple[int, ...], list[int]] = {}
+    for columns, targets in single:
+        if targets != everything:
+            still.setdefault(columns, []).extend(targets)
+    return [c for c in single if c[1] == everything] + [(columns, tuple(targets)) for columns, targets in still.items()]
 
 
 def keys_and_dependencies(rows: DataFrame, most: int = 3) -> tuple[list[tuple[str, ...]], list[tuple[tuple[str, ...], str]]]:
@@ -89,9 +140,10 @@ def keys_and_dependencies(rows: DataFrame, most: int = 3) -> tuple[list[tuple[st
                 still = tuple(t for t in sorted(varied - set(columns))
                               if targets[t] and not any(known <= set(columns) for known in found[t]))
                 candidates += [(columns, everything)] * key + [(columns, still)] * bool(still)
+        candidates = _likely(coded, candidates, everything)
         holding = _holding(coded, candidates)
         keys += sorted(columns for columns, targets in holding if targets == everything)
-        # Most sets determine all that the sample left open, or are keys; only the others are tried target by target.
+        # Most sets determine all that is still open, or are keys; only the others are checked target by target.
         single = [(columns, (t,)) for columns, targets in set(candidates) - holding
                   if targets != everything and len(targets) > 1 and columns not in keys for t in targets]
         for columns, targets in sorted(holding | _holding(coded, single)):
