@@ -185,6 +185,18 @@ def test_language_model_is_a_distribution_and_carries_state():
     assert np.allclose(wide, narrow, atol=1e-4) and wide[0] > wide[1]
 
 
+def test_a_word_costs_little_in_a_large_vocabulary():
+    start = gru.counted_model(np.ones(10_000))
+    learned = gru.train([np.array([2, 3, 4, 5, 1] * 200)], 0, 1, start=start)
+    for name, most in (("x", 5), ("v", 1), ("w", 1)):
+        changed = (learned[name] != start[name]).reshape(len(start[name]), -1).any(axis=1)
+        assert 0 < changed.sum() <= most
+    choices = sum(table.shape[-1] for name, table in start.items() if name.endswith("0"))
+    assert choices < 4 * 10_000 ** (1 / 3)  # what a word is picked from, over all levels
+    every = gru.log_likelihoods(learned, [np.array([w]) for w in range(10_000)])
+    assert abs(np.exp(every).sum() - 1) < 1e-3
+
+
 def test_language_model_learns_from_the_rows_of_every_task(spark):
     rows = spark.range(0, 800, 1, 2).select("id", F.when(F.col("id") < 400, F.repeat(F.lit("a b c "), 200)).otherwise(F.repeat(F.lit("d e f "), 200)).alias("text"))
     table = np.sort(perplexity.codes([b"a", b"b", b"c", b"d", b"e", b"f", b"\n"]))

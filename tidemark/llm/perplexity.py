@@ -18,7 +18,8 @@ END_WORD = codes([END_TOKEN])
 LOOKUP_WORDS = 400_000
 VOCABULARY = 2_000
 FIRST_TEXTS = 3_000
-TRAIN_WORDS = 1_000_000
+TRAIN_WORDS = 4_000_000
+WORDS_PER_WEIGHT = 2
 PIECE = 4_096
 RATE = 0.005
 
@@ -80,19 +81,31 @@ def _numbered(text: bytes | None, table: np.ndarray, numbering: np.ndarray) -> n
     return number
 
 
+def _placed(text: bytes | None, places: _Places, numbering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place, or inverted code, and number of each token."""
+    words = [*split(text), END_TOKEN]
+    at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+    number = _numbers(at, numbering) if len(numbering) else np.zeros(len(words), np.int64)
+    number[-1] = gru.END
+    return at, number.astype(np.int32)
+
+
 def _more(model: dict, texts: list[np.ndarray], words: int) -> dict[str, np.ndarray]:
-    """The model after these texts; many words run in wider streams, which take less time a word."""
-    return gru.train(texts, 0, 1, RATE, model, width=min(max(words // 5_000, gru.STREAMS), 4 * gru.STREAMS))
+    """The model after these texts; many words run in wider streams, with longer steps, which take less time a word."""
+    width = min(max(words // 4_000, gru.STREAMS), 16 * gru.STREAMS)
+    return gru.train(texts, 0, 1, RATE * (width / gru.STREAMS) ** 0.5, model, width=width)
 
 
 def _trained(table: np.ndarray, numbering: np.ndarray, model: dict):
     """Each task goes on learning from its own texts and returns its weights in pieces, with its number of words."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, texts, held, total = model, [], 0, 0
+        own, texts, held, total, places = model, [], 0, 0, _Places(table)
         for _, some in blocks(batches):
+            if len(places) > KNOWN_WORDS:
+                places.clear()
             for text in some:
-                texts.append(_numbered(text, table, numbering).astype(np.int32))
+                texts.append(_placed(text, places, numbering)[1])
                 held += len(texts[-1])
                 if held >= TRAIN_WORDS:
                     own, texts, held, total = _more(own, texts, held), [], 0, total + held
@@ -137,14 +150,11 @@ def _scored(table: np.ndarray, n: np.ndarray, numbering: np.ndarray, model: dict
                 if len(places) > KNOWN_WORDS:
                     places.clear()
                 for text in some:
-                    words = [*split(text), END_TOKEN]
-                    at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-                    number = _numbers(at, numbering) if len(table) else np.zeros(len(words), np.int64)
-                    number[-1] = gru.END
+                    at, number = _placed(text, places, numbering)
                     known, other = at >= 0, number == gru.OTHER
-                    texts.append(number.astype(np.int32))
+                    texts.append(number)
                     rest.append(~at[~known])
-                    sums.append((len(words), known.sum(), logs[at[known]].sum(), other.sum(), logs[at[known & other]].sum()))
+                    sums.append((len(at), known.sum(), logs[at[known]].sum(), other.sum(), logs[at[known & other]].sum()))
             if texts:
                 columns = [pa.array(c) for c in np.array(sums, float).T]
                 yield pa.RecordBatch.from_arrays(
@@ -181,7 +191,9 @@ def language_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_
     numbering[top] = np.arange(2, len(top) + 2)
     first = hash_sample(learned, "id", FIRST_TEXTS).orderBy(F.xxhash64("id"), "id").select(F.col("text").cast("binary")).collect()
     model = gru.train([_numbered(text, table, numbering) for (text,) in first], len(top) + 2)
-    model = train_on_all(learned, table, numbering, model)
+    # A task sends back its weights, so each gets at least WORDS_PER_WEIGHT words for every weight it sends.
+    tasks = int(total) // (WORDS_PER_WEIGHT * sum(w.size for w in model.values()))
+    model = train_on_all(learned.coalesce(max(tasks, 1)), table, numbering, model)
 
     schema = ("id long, row long, tokens double, known double, logs double, others double, other_logs double, "
               "sequence double, rest array<long>")
