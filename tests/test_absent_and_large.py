@@ -10,6 +10,7 @@ from tidemark.jobs import lanes, sync
 from tidemark.operators import synth
 from tidemark.plans import replica
 from tidemark.plans.current_table import CurrentTable
+from tidemark.sources.jdbc import Connection
 
 
 def test_long_lists_are_numbered_once_and_repeatably(spark):
@@ -46,7 +47,7 @@ def test_database_errors_are_not_taken_for_an_absent_table(spark, monkeypatch):
         raise RuntimeError("database does not exist")
 
     monkeypatch.setattr("tidemark.sources.jdbc.jdbc_query_scan", fails)
-    target = replica.JdbcReplica(spark, None, "visits")
+    target = replica.JdbcReplica(spark, Connection("jdbc:postgresql://db/shop"), "visits")
     with pytest.raises(RuntimeError, match="database"):
         target.read()
     monkeypatch.setattr("tidemark.sources.jdbc.jdbc_query_scan", lambda *_: spark.createDataFrame([(0,)], "n int"))
