@@ -176,6 +176,11 @@ def test_license_notices_name_the_right_license(spark):
                                                             (5, "BSD-2-Clause"), (5, "BSD-3-Clause"), (6, "BSD-2-Clause")]
 
 
+def test_license_notices_compare_each_place_once(docs):
+    plan = licenses.license_notices(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("zip_with(") == 1 and plan.count("aggregate(") == 2
+
+
 def test_language_model_is_a_distribution_and_carries_state():
     model = gru.train([np.array([2, 3, 4, 5, 1] * 10)] * 30, 8, rounds=80)
     start = [gru.log_likelihoods(model, [np.array([w])])[0] for w in range(8)]

@@ -118,6 +118,11 @@ def _best_run(least: float) -> Column:
     return F.aggregate(F.transform("ours", shared), zero, step)
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generated column: Spark works it out once a row and doesn't copy it into filters on it."""
+    return F.explode(F.array(value))
+
+
 def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None, least: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice and licence: doc_id, place (of its first word), license, dice, notice (in plain words).
@@ -133,7 +138,7 @@ def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None,
     signs = sorted({word for word, *_ in given})
     spots = F.filter(F.transform("words", lambda w, i: F.when(w.isin(signs), F.struct(i.alias("at"), w.alias("word")))), lambda x: x.isNotNull())
     near = (docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), text_words(F.col(text_col)).alias("words"))
-            .withColumn("spots", spots).where(F.size("spots") > 0)
+            .withColumn("spots", _once(spots)).where(F.size("spots") > 0)
             .select("doc_id", "row", "words", F.explode("spots").alias("spot")).select("doc_id", "row", "words", "spot.at", "spot.word")
             .join(F.broadcast(theirs), "word")
             .withColumn("slack", F.floor(F.size("pairs") * (2 - least) / least + 1e-9).cast("int") - F.size("pairs"))
@@ -141,7 +146,7 @@ def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None,
             .select("doc_id", "row", "at", "license", "pairs", "slack", "start", "low",
                     F.slice("words", F.col("low") + 1, F.col("start") + F.size("pairs") + 1 + F.col("slack") - F.col("low")).alias("region")))
     enough = F.size(F.array_intersect("ours", "pairs")) >= F.size(F.array_distinct("pairs")) * least / (2 - least) - 1e-9
-    runs = (near.withColumn("ours", word_pairs(F.col("region"))).where(enough).withColumn("run", _best_run(least))
+    runs = (near.withColumn("ours", _once(word_pairs(F.col("region")))).where(enough).withColumn("run", _once(_best_run(least)))
             .withColumn("first", F.col("run.first")).withColumn("last", F.col("run.last"))
             .where((F.col("first") + F.col("low") <= F.col("at")) & (F.col("at") <= F.col("last") + F.col("low") + 1))
             .withColumn("own", F.slice("ours", F.col("first") + 1, F.col("last") - F.col("first") + 1))
