@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import staged, unused_names
 
 SALTS = 32
+FILTER_BITS = 27
 
 
 def one_spaced(text: Column) -> Column:
@@ -52,17 +53,28 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")))
 
 
+def _word(slot: Column) -> Column:
+    return F.shiftright(slot, 6)
+
+
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows that stay, one per distinct text, with all their columns.
 
     Null texts count as empty.  A text whose digest occurs once has no copy, so only the others are shuffled and
-    compared.
+    compared.  A bit filter of fixed size, broadcast as 64-bit words, tells the two apart.  More repeated digests
+    than it can hold let more rows through to the comparison and lose none.
     """
-    digest, keep = unused_names(docs, "_digest", "_keep")
+    digest, keep, slot, word, bits = unused_names(docs, "_digest", "_keep", "_slot", "_word", "_bits")
     rows = docs.withColumn(digest, F.unhex(F.sha2(one_spaced(F.col(text_col)), 256)))
-    repeated = staged(rows.groupBy(digest).agg(F.count("*").alias(keep)).where(F.col(keep) > 1).select(digest), "repeated")
-    copies = rows.join(repeated, digest, "left_semi")
+    repeated = rows.groupBy(F.xxhash64(digest).alias(slot)).agg(F.count("*").alias(keep)).where(F.col(keep) > 1)
+    taken = repeated.select(F.pmod(slot, F.lit(1 << FILTER_BITS)).alias(slot))
+    words = staged(taken.groupBy(_word(F.col(slot)).alias(word)).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias(bits)), "repeated")
+    own = F.pmod(F.xxhash64(digest), F.lit(1 << FILTER_BITS))
+    told = rows.join(F.broadcast(words), _word(own) == F.col(word), "left")
+    maybe = F.coalesce(F.getbit(F.col(bits), F.pmod(own, F.lit(64)).cast("int")), F.lit(0)) == 1
+    copies, alone = (told.where(which).select(*rows.columns) for which in (maybe, ~maybe))
     kept = copy_groups(copies, id_col, text_col).select(F.unhex("digest").alias(digest), F.col("keep_id").alias(keep))
     same = copies[digest].eqNullSafe(kept[digest]) & copies[id_col].eqNullSafe(kept[keep])
     first = copies.join(kept, same, "left_semi").dropDuplicates([id_col, digest])
-    return rows.join(repeated, digest, "left_anti").unionByName(first).drop(digest)
+    return alone.unionByName(first).drop(digest)
