@@ -150,6 +150,19 @@ def test_repeated_passages(docs, texts):
     assert found == want and want[12][1] > 0
 
 
+def test_repeated_passages_shuffle_texts_once(spark, docs):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        found = repeats.repeated_spans(docs)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum("ReusedExchange" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
 def test_license_notices(spark, docs):
     wrapped = dict(licenses.NOTICES)["MIT"].replace("persons to whom", "people to whom")
     more = spark.createDataFrame([(1, "kanar.\nReleased under the MIT license\nlopel"), (2, "mipel\n\n" + wrapped + "\n\nsofo"), (3, "license")],

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.run_index import RunIndex
-from tidemark.llm.tables import staged
 from tidemark.llm.words import blocks, mixed
 
 LENGTH, ANCHOR = 100, 28
@@ -240,12 +239,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sharing = (texts.mapInArrow(_anchored, "to long, anchor long, id long, certain boolean").repartition("to")
                .mapInArrow(_sharing, "id long, anchor long").groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
-    involved = staged(texts.join(sharing, "id"), "involved")
-    found = (involved.mapInArrow(_regions, "anchor long, id long, start long, size long, bytes binary")
+    # Both joins of the texts are by id, so Spark shuffles the texts once and reads them twice.
+    found = (texts.join(sharing, "id").mapInArrow(_regions, "anchor long, id long, start long, size long, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, "id long, start long, end long"))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     kept = F.arrow_udf(_kept, "struct<removed:long,spans:array<array<long>>,digest:string>")
-    cut = involved.join(spans, "id").select("id", kept("text", "spans").alias("k")).select("id", "k.*").dropDuplicates(["id"])
+    cut = texts.join(spans, "id").select("id", kept("text", "spans").alias("k")).select("id", "k.*").dropDuplicates(["id"])
     whole = texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     found_spans = F.coalesce("spans", F.array().cast("array<array<long>>"))
     return whole.join(cut, "id", "left").select(
