@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import (chat, components, exact_copies, gru, languages, leaks, licenses, near_copies, perplexity, pieces,
-                          quality, repeats)
+                          quality, repeats, words)
 
 DOCS = "doc_id long, text string, lang string, source string, digest string, id string, n long, _keep string"
 WORDS = [a + b for a in "ka lo mi ru te so".split() for b in "nar pel dit fo gus hem".split()]
@@ -226,6 +227,17 @@ def test_language_model_learns_from_the_rows_of_every_task(spark):
         assert gru.log_likelihoods(learned, number)[0] > gru.log_likelihoods(start, number)[0] + 2
 
 
+def test_each_different_word_is_looked_up_once(monkeypatch):
+    seen = []
+    monkeypatch.setattr(words, "xxh3_64_intdigest", lambda word: seen.append(word) or len(word))
+    monkeypatch.setattr(words, "KNOWN_WORDS", 0)  # nothing is remembered from text to text
+    texts = ["b  AA\x0bb\x1cb ", None, "", " \n", "aa b\n", "É aa"] * 3
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["id", "text"])
+    counts = pa.Table.from_batches(list(perplexity._counted(iter([batch]))))
+    assert sum(counts["n"].to_pylist()) == sum(len((t or "").encode().split()) + 1 for t in texts)
+    assert sorted(seen) == sorted({w for t in texts for w in (t or "").encode().lower().split()})
+
+
 def test_scores_of_counts(docs, texts):
     words = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in texts.items()}
     learned = [w for i, own in words.items() if i != 9 for w in own]

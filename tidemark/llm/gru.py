@@ -13,6 +13,7 @@ OTHER, END = 0, 1
 HIDDEN = 32
 WINDOW = 24
 STREAMS = 64
+CACHED = 1 << 14
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -42,16 +43,19 @@ def new_model(words: int, seed: int = 7) -> dict[str, np.ndarray]:
 
 def _step(m: dict, word: np.ndarray, h: np.ndarray):
     """The next state, with what its gradient needs."""
-    a, b = m["x"][word], h @ m["u"]
-    gates = _sigmoid(a[:, : 2 * HIDDEN] + b[:, : 2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = reset * b[:, 2 * HIDDEN:]
+    a, u = m["x"].take(word, 0), m["u"]
+    keep, reset, inner = (h @ u[:, k: k + HIDDEN] for k in range(0, 3 * HIDDEN, HIDDEN))  # each in one piece of memory
+    keep += a[:, :HIDDEN]
+    reset += a[:, HIDDEN: 2 * HIDDEN]
+    _sigmoid(keep)
+    _sigmoid(reset)
+    new = reset * inner
     new += a[:, 2 * HIDDEN:]
     np.tanh(new, new)
     next_ = h - new
     next_ *= keep
     next_ += new
-    return next_, (h, keep, reset, new, b[:, 2 * HIDDEN:])
+    return next_, (h, keep, reset, new, inner)
 
 
 def _choice(w: np.ndarray, w0: np.ndarray, which: np.ndarray, states: np.ndarray, target: np.ndarray, learn: bool):
@@ -126,7 +130,7 @@ def counted_model(counts: np.ndarray) -> dict[str, np.ndarray]:
 def _added_up(rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different words, and the sum of the rows of each."""
     order = np.argsort(words, kind="stable")
-    rows, first = rows[order], np.flatnonzero(np.diff(words[order], prepend=-1))
+    rows, first = rows.take(order, 0), np.flatnonzero(np.diff(words[order], prepend=-1))
     out, n, ones = rows[first], np.diff(first, append=len(words)), np.ones(len(words), rows.dtype)
     for i in np.flatnonzero(n > 1).tolist():
         low = first[i]
@@ -134,6 +138,18 @@ def _added_up(rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return words[order[first]], out
 
 
+def _learn(weights: np.ndarray, moments: tuple[np.ndarray, np.ndarray], used: np.ndarray, slope: np.ndarray, pace: float, step: int) -> None:
+    """Move the rows in use against their slope, so few at a time that they stay in the processor's cache."""
+    rows = max(1, CACHED // slope[0].size)
+    for low in range(0, len(slope), rows):
+        own, g = used[low: low + rows], slope[low: low + rows]
+        mean, square = (part.take(own, 0) for part in moments)
+        mean += 0.1 * (g - mean)
+        square += 0.01 * (g * g - square)
+        moments[0][own], moments[1][own] = mean, square
+        weights[own] -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+
+
 def train(texts: list[np.ndarray], words: int, rounds: int = 2, rate: float = 0.01, start: dict | None = None,
           width: int = STREAMS) -> dict[str, np.ndarray]:
     """Fit a model to texts of word numbers, each ending in END, by truncated backpropagation.
@@ -172,21 +188,16 @@ def train(texts: list[np.ndarray], words: int, rounds: int = 2, rate: float = 0.
                 da[t, :, HIDDEN: 2 * HIDDEN] = dnew * inner * reset * (1 - reset)
                 da[t, :, 2 * HIDDEN:] = dnew
                 db[t] = da[t]
-                db[t, :, 2 * HIDDEN:] *= reset
+                db[t, :, 2 * HIDDEN:] = dnew * reset
                 dh = (held + db[t] @ m["u"].T) * going[t]
-            everything = slice(None)
             before = np.concatenate([kept[0] for kept in saved])
-            grads["u"] = everything, before.T @ db.reshape(-1, 3 * HIDDEN)
+            grads["u"] = np.arange(HIDDEN), before.T @ db.reshape(-1, 3 * HIDDEN)
             grads["x"] = _added_up(da.reshape(-1, 3 * HIDDEN), inputs.reshape(-1))
             last, step = target[-1], step + 1
             pace = rate * min(1, step / 20) * (1 - 0.9 * step / steps)
             for k, (used, g) in grads.items():
                 g /= target.size
-                mean, square = (part[used] for part in moments[k])
-                mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
-                moments[k][0][used], moments[k][1][used] = mean, square
-                m[k][used] -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                _learn(m[k], moments[k], used, g, pace, step)
     return m
 
 

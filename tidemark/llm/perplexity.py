@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import gru
 from tidemark.llm.tables import hash_sample, staged
-from tidemark.llm.words import KNOWN_WORDS, blocks, codes, split
+from tidemark.llm.words import blocks, codes, distinct_words, split
 
 END_TOKEN = b"\n"  # no word has white space
 END_WORD = codes([END_TOKEN])
@@ -29,9 +29,10 @@ def _tokens(text: bytes | None) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in blocks(batches):
-        words, n = np.unique(np.concatenate([_tokens(t) for t in texts]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+    for rows, _ in blocks(batches):
+        words, which, _ = distinct_words(rows.column(1))
+        n = np.append(np.bincount(which, minlength=len(words)), len(rows))
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(words, END_WORD).view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -62,18 +63,6 @@ def _numbers(places: np.ndarray, numbering: np.ndarray) -> np.ndarray:
     return np.where(places >= 0, numbering[np.maximum(places, 0)], gru.OTHER)
 
 
-class _Places(dict):
-    """Each word's place in a table of codes, or its inverted code, which is negative, where it has none."""
-
-    def __init__(self, table: np.ndarray):
-        self.known = dict(zip(table.tolist(), range(len(table))))
-
-    def __missing__(self, word: bytes) -> int:
-        code = int(codes([word])[0])
-        at = self[word] = self.known.get(code, ~code)
-        return at
-
-
 def _numbered(text: bytes | None, table: np.ndarray, numbering: np.ndarray) -> np.ndarray:
     words = _tokens(text)
     number = _numbers(_find(table, words), numbering) if len(table) else np.zeros(len(words), np.int64)
@@ -81,13 +70,22 @@ def _numbered(text: bytes | None, table: np.ndarray, numbering: np.ndarray) -> n
     return number
 
 
-def _placed(text: bytes | None, places: _Places, numbering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place, or inverted code, and number of each token."""
-    words = [*split(text), END_TOKEN]
-    at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+def _placed(texts: pa.Array, table: np.ndarray, numbering: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place in the table, or inverted code, and number of each token of all texts, and where each text's tokens begin.
+
+    Each different word is looked up once.
+    """
+    words, which, sizes = distinct_words(texts)
+    words = np.append(words, END_WORD)
+    at = _find(table, words)
     number = _numbers(at, numbering) if len(numbering) else np.zeros(len(words), np.int64)
     number[-1] = gru.END
-    return at, number.astype(np.int32)
+    ends = np.cumsum(sizes + 1) - 1
+    token = np.full(len(which) + len(sizes), len(words) - 1)
+    inside = np.ones(len(token), bool)
+    inside[ends] = False
+    token[inside] = which
+    return np.where(at >= 0, at, ~words.view(np.int64))[token], number.astype(np.int32)[token], ends - sizes
 
 
 def _more(model: dict, texts: list[np.ndarray], words: int) -> dict[str, np.ndarray]:
@@ -100,12 +98,11 @@ def _trained(table: np.ndarray, numbering: np.ndarray, model: dict):
     """Each task goes on learning from its own texts and returns its weights in pieces, with its number of words."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, texts, held, total, places = model, [], 0, 0, _Places(table)
-        for _, some in blocks(batches):
-            if len(places) > KNOWN_WORDS:
-                places.clear()
-            for text in some:
-                texts.append(_placed(text, places, numbering)[1])
+        own, texts, held, total = model, [], 0, 0
+        for rows, _ in blocks(batches):
+            _, number, starts = _placed(rows.column(1), table, numbering)
+            for text in np.split(number, starts[1:]):
+                texts.append(text)
                 held += len(texts[-1])
                 if held >= TRAIN_WORDS:
                     own, texts, held, total = _more(own, texts, held), [], 0, total + held
@@ -143,20 +140,18 @@ def _scored(table: np.ndarray, n: np.ndarray, numbering: np.ndarray, model: dict
     logs = np.log10(n + 0.5)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw, places = np.random.default_rng(), _Places(table)
+        draw = np.random.default_rng()
         for batch in batches:
             texts, rest, sums = [], [], []
-            for _, some in blocks([batch]):
-                if len(places) > KNOWN_WORDS:
-                    places.clear()
-                for text in some:
-                    at, number = _placed(text, places, numbering)
-                    known, other = at >= 0, number == gru.OTHER
-                    texts.append(number)
-                    rest.append(~at[~known])
-                    sums.append((len(at), known.sum(), logs[at[known]].sum(), other.sum(), logs[at[known & other]].sum()))
+            for rows, _ in blocks([batch]):
+                at, number, starts = _placed(rows.column(1), table, numbering)
+                known, other = at >= 0, number == gru.OTHER
+                log = np.where(known, logs[np.maximum(at, 0)], 0) if len(logs) else np.zeros(len(at))
+                texts += np.split(number, starts[1:])
+                rest += np.split(~at[~known], np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))[:-1])
+                sums.append([np.diff(starts, append=len(at)), *(np.add.reduceat(c, starts, dtype=float) for c in (known, log, other, log * other))])
             if texts:
-                columns = [pa.array(c) for c in np.array(sums, float).T]
+                columns = [pa.array(c) for c in np.concatenate(sums, axis=1).astype(float)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(draw.integers(1 << 62, size=len(texts))), *columns,
                      pa.array(gru.log_likelihoods(model, texts) / np.log(10)), pa.array(rest, pa.list_(pa.int64()))],

@@ -64,3 +64,17 @@ def runs(word_codes: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         total = total * np.uint64(0x9E3779B97F4A7C15) + word_codes[k: size - n + 1 + k]
     return mixed(total)
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the different words of some texts, the place among them of each word in turn, and each text's number of words."""
+    lower = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    lists = pc.ascii_split_whitespace(lower)
+    words, sizes = lists.flatten(), pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    empty = pc.binary_length(lower).to_numpy(zero_copy_only=False) == 0
+    if empty.any():  # such a text is split into one word without letters
+        words, sizes = words.filter(pc.greater(pc.binary_length(words), 0)), np.where(empty, 0, sizes)
+    found = words.dictionary_encode()
+    different = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    own = np.fromiter(map(xxh3_64_intdigest, different), np.uint64, len(different)) >> np.uint64(1)
+    return own, found.indices.to_numpy(), sizes
