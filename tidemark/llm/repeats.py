@@ -25,6 +25,8 @@ from tidemark.llm.words import blocks, mixed
 
 LENGTH, ANCHOR = 100, 28
 PIECE_BYTES = 1_000_000
+CACHED = 1 << 14
+COMPARED_ROWS = 10_000
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _FACTORS = mixed(np.arange(1000, 1016, dtype=np.uint64)) | np.uint64(1)
 
@@ -64,21 +66,26 @@ def regions(pieces: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarra
     """Runs of strings with one anchor: piece number, first string's start, number of strings, anchor."""
     sizes = np.array([len(p[2]) for p in pieces], np.int64)
     text = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
-    if len(text) < LENGTH:
+    if not len(sizes) or sizes.max() < LENGTH:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    anchors = rolling(text, ANCHOR)
+    anchors, place = np.empty(len(text) - ANCHOR + 1, np.uint64), np.empty(len(text) - LENGTH + 1, np.int64)
     low = np.uint64(0xFFFFFFFF)
-    order = (anchors & ~low) | np.arange(len(anchors), dtype=np.uint64)  # equal hashes: the first one
-    place = (sliding_min(order, LENGTH - ANCHOR + 1) & low).astype(np.int64)
-    owner = np.repeat(np.arange(len(pieces)), sizes)
-    start = np.flatnonzero(owner[: len(place)] == owner[LENGTH - 1:])
-    if not len(start):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    place = place[start]
-    first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)]))
-    count = np.diff(np.append(first, len(start)))
-    which = owner[start[first]]
-    return which, start[first] - (np.cumsum(sizes) - sizes)[which], count, anchors[place[first]]
+    for at in range(0, len(place), CACHED):  # so few strings at a time that their hashes stay in the processor's cache
+        own = rolling(text[at: at + CACHED + LENGTH - 1], ANCHOR)
+        anchors[at: at + len(own)] = own
+        order = (own & ~low) | np.arange(at, at + len(own), dtype=np.uint64)  # equal hashes: the first one
+        place[at: at + CACHED] = sliding_min(order, LENGTH - ANCHOR + 1) & low
+    begins = np.cumsum(sizes) - sizes
+    stops = begins + np.maximum(sizes - LENGTH + 1, 0)  # after the last string of each piece
+    new = np.zeros(len(text) + 1, bool)
+    new[1: len(place)] = place[1:] != place[:-1]
+    new[begins] = new[stops] = True
+    first = np.flatnonzero(new)
+    which = np.searchsorted(begins, first, "right") - 1
+    count = np.diff(first, append=len(text))
+    used = first < stops[which]
+    which, first, count = which[used], first[used], count[used]
+    return which, first - begins[which], count, anchors[place[first]]
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,29 +121,23 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regions whose anchor (third column: a text's list of them) is shared, by anchor.  One equal to an earlier region of the same block is repeated for certain: no bytes."""
     for rows, texts in blocks(batches, size=PIECE_BYTES):
         pieces = _pieces(rows.column(0).to_pylist(), texts)
-        seen: dict[bytes, tuple[int, int]] = {}
-        out: tuple[list, ...] = ([], [], [], [], [])
         found = regions(pieces)
         shared = rows.column(2)
         holder = np.repeat(rows.column(0).to_numpy(), pc.list_value_length(shared).to_numpy(zero_copy_only=False))
         # A document and its anchor as one number, to look up all of them together.
         wanted = mixed(holder.view(np.uint64)) ^ shared.flatten().to_numpy().view(np.uint64)
-        own = mixed(np.array([p[0] for p in pieces], np.int64).view(np.uint64))[found[0]] ^ found[3]
-        use = np.isin(own, wanted)
-        for which, start, count, anchor in zip(*(a[use].tolist() for a in found)):
-            doc, offset, text = pieces[which]
-            size, at = count + LENGTH - 1, (doc, offset + start)
-            own = text[start: start + size]
-            first = seen.setdefault(own, at)
-            if first == at:
-                row = (anchor, *at, size, own)
-            else:
-                row = (hash(at) & 0xFFFFFFFF, *at, size, None)
-            for column, value in zip(out, row):
-                column.append(value)
+        docs, offsets = (np.array([p[i] for p in pieces], np.int64) for i in (0, 1))
+        use = np.isin(mixed(docs.view(np.uint64))[found[0]] ^ found[3], wanted)
+        which, start, count, anchor = (a[use] for a in found)
+        size, doc, at = count + LENGTH - 1, docs[which], offsets[which] + start
+        texts = [pieces[k][2][low:high] for k, low, high in zip(which.tolist(), start.tolist(), (start + size).tolist())]
+        seen: dict[bytes, int] = {}
+        first = np.fromiter(map(seen.setdefault, texts, range(len(texts))), np.int64, len(texts))
+        again = (doc[first] != doc) | (at[first] != at)
+        to = np.where(again, mixed(mixed(doc.view(np.uint64)) ^ at.view(np.uint64)), anchor)  # those go to any task
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(out[0], np.uint64).view(np.int64)), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int64()),
-             pa.array(out[3], pa.int64()), pa.array(out[4], pa.binary())], names=["anchor", "id", "start", "size", "bytes"])
+            [pa.array(to.view(np.int64)), pa.array(doc), pa.array(at), pa.array(size), pa.array(np.array(texts, object), pa.binary(), mask=again)],
+            names=["anchor", "id", "start", "size", "bytes"])
 
 
 def _marked(anchors: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
@@ -202,11 +203,11 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, rest = rest.slice(0, 10_000), rest.slice(10_000)
             anchors = part.column("anchor").to_numpy()
             last = int(np.searchsorted(anchors, anchors[-1]))
-            if last or (held and held[-1].column("anchor")[-1].as_py() != anchors[0]):
-                if before := [*held, *([part.slice(0, last)] if last else [])]:
-                    yield compare(pa.Table.from_batches(before))
-                held = []
-            held.append(part.slice(last))
+            whole = last or (held and held[-1].column("anchor")[-1].as_py() != anchors[0])
+            if whole and sum(map(len, held)) + last >= COMPARED_ROWS:
+                yield compare(pa.Table.from_batches([*held, part.slice(0, last)]))
+                held, part = [], part.slice(last)
+            held.append(part)
     if held:
         yield compare(pa.Table.from_batches(held))
 
