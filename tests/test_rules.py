@@ -83,3 +83,28 @@ def test_few_candidates_are_checked_on_all_rows(spark, monkeypatch):
     df = spark.range(6000).select("id", *[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(40)).alias(f"c{i}") for i in range(7)])
     assert found(df) == plain_rules(df.toPandas())
     assert len(checked) < 30  # eight columns are checked alone, and hardly any set of two or three
+
+
+def shared_day(spark):
+    """Rows of which many agree in a column, a third of them without a value there."""
+    return spark.range(900).selectExpr("id", "IF(id % 3 = 0, NULL, id DIV 4) AS day", "id % 5 AS a", "id % 7 AS b", "id % 11 AS c", "id % 13 AS d",
+                                       "id % 17 AS e", "IF(id = 601, 1, 0) AS odd")
+
+
+def test_groups_cut_by_batches_are_put_together(spark, monkeypatch):
+    monkeypatch.setattr(rules, "SAMPLE", 2)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        df = shared_day(spark)
+        assert found(df) == plain_rules(df.toPandas())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_column_sets_that_share_a_column_pass_on_few_groups(spark):
+    coded = rules._coded(shared_day(spark).filter("day IS NOT NULL"))
+    candidates = [((1, other), (7,)) for other in range(2, 7)] + [((1,), (7,))]
+    passed_on = rules._found(coded, candidates, 1)
+    assert passed_on.count() < 600  # the table has 600 rows, and most groups of each candidate have one
+    assert rules._holding(coded, candidates) == {c for c in candidates if c != ((1,), (7,))}

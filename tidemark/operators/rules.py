propose_table_specs: check column sets on sorted rows

Symptom: On 613,325 visits the search for keys and dependencies spilled 876 MB to disk and was ended at 2.3 GB of disk.
Evidence: One stage made 34,049,093 groups from 613,325 rows, nearly one per row and column set, and each task held millions of them to combine them (up to 449 MB spilled in a task). Many sets were only open because the sample missed rows without a value.
Fix: Column sets that share a column are checked on rows sorted by it, so a task decides its groups batch by batch and passes on only those cut at a batch's edge. The sample also holds rows of each column's most frequent value.
Effect: at 1 GB of input CPU 4200 -> 1933 s, shuffle 19.08 -> 8.01 GB, spill 11.69 -> 0.00 GB, read 22.62 -> 26.50 GB, longest task 80 -> 23 s, peak JVM execution memory of a task 906 -> 1426 MB; at 6 GB of input CPU 11272 -> 7413 s, shuffle 79.86 -> 47.99 GB, spill 32.11 -> 7.33 GB, read 138.82 -> 164.24 GB, longest task 68 -> 46 s, peak JVM execution memory of a task 1778 -> 1174 MB; with hot keys, at 1 GB of input CPU 2350 -> 1712 s, shuffle 12.10 -> 6.29 GB, spill 4.25 -> 0.00 GB, read 21.02 -> 24.24 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 883 -> 1510 MB.

@@ -4,6 +4,9 @@ The search goes level by level, from single columns to sets of three, and never
 what is already decided.  A bounded sample refutes most candidates on the driver: for every column it holds
 all rows of some values, so rows that agree in a column are there to disagree in others.  What the sample
 can't refute is tried on a share of the groups of rows that agree, and only what is left then is checked on all rows.
+
+Column sets that share a column are checked on rows sorted by it.  Rows that agree then lie together, so a task
+decides nearly all groups by itself and passes on only those that may go on in another batch.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ SAMPLE = 500
 #: Candidates that one pass over the rows checks.
 AT_ONCE = 500
 #: One in so many groups is tried before all rows are.
-TRIED = (64, 8)
+TRIED = 64
 #: Columns, and those that they may determine; columns that determine all others are a key.
 Candidate = tuple[tuple[int, ...], tuple[int, ...]]
 RULES_DDL = "rule string, columns array<string>, target string"
@@ -39,10 +42,24 @@ def _coded(rows: DataFrame) -> DataFrame:
     return written_side(rows.select(F.array(*codes).alias("codes")).repartition(tasks, "codes").distinct())
 
 
+def _collected(rows: DataFrame, width: int) -> np.ndarray:
+    return rows.toArrow().column("codes").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def _sample(coded: DataFrame, width: int) -> np.ndarray:
     """Sampled rows with each value as a number: equal numbers in a column are equal values."""
     parts = [coded.orderBy(F.xxhash64(F.get("codes", F.lit(i))), F.xxhash64("codes")).limit(SAMPLE) for i in range(width)]
-    table = np.array([r["codes"] for r in reduce(DataFrame.unionAll, parts).distinct().collect()], np.int64).reshape(-1, width)
+    # Many rows share a frequent value, such as NULL, so those are most likely to agree in other columns too.
+    some = _collected(coded.orderBy(F.xxhash64("codes")).limit(SAMPLE * width), width)
+    rows, chance = coded.count(), F.pmod(F.xxhash64("codes"), F.lit(1 << 20))
+    frequent = F.lit(False)
+    for i, column in enumerate(some.T):
+        values, counts = np.unique(column, return_counts=True)
+        if counts.max(initial=0) > 1:
+            share = SAMPLE * len(some) / (counts.max() * rows)
+            frequent |= (F.get("codes", F.lit(i)) == int(values[counts.argmax()])) & (chance < int(share * (1 << 20)))
+    parts.append(coded.filter(frequent).limit(SAMPLE * width))
+    table = _collected(reduce(DataFrame.unionAll, parts).distinct(), width)
     return np.column_stack([np.unique(column, return_inverse=True)[1] for column in table.T])
 
 
@@ -63,15 +80,18 @@ def _together(codes: np.ndarray, columns: tuple[int, ...], seed: int) -> np.ndar
     return out
 
 
-def _groups(candidates: list[Candidate], one_in: int):
-    """Per candidate and group of rows that agree in its columns, the least and greatest code of its targets."""
+def _groups(candidates: dict[int, Candidate], one_in: int = 1, sorted_rows: bool = False):
+    """Per candidate and group of rows that agree in its columns, the least and greatest code of its targets.
+
+    Rows sorted by their first code, one of each candidate's columns, give only the groups that the batch may have cut.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         broken: set[int] = set()
         for batch in batches:
             codes = batch.column(0).flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
             last = None
-            for n, (columns, targets) in enumerate(candidates):
+            for n, (columns, targets) in candidates.items():
                 if n in broken or not len(codes):
                     continue
                 if columns != last:
@@ -88,7 +108,7 @@ def _groups(candidates: list[Candidate], one_in: int):
                 apart = np.flatnonzero(low != high)[:1]
                 if len(apart):  # one such group is enough
                     broken.add(n)
-                own = apart if len(apart) else slice(None)
+                own = apart if len(apart) else np.flatnonzero(np.isin(rows[first, 0], codes[[0, -1], 0])) if sorted_rows else slice(None)
                 parts = [left[first][own].view(np.int64), other[first][own].view(np.int64), low[own], high[own]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts[0]), n, np.int32)), *map(pa.array, parts)],
                                                  names=["n", "left1", "left2", "low", "high"])
@@ -96,13 +116,36 @@ def _groups(candidates: list[Candidate], one_in: int):
     return each
 
 
+def _found(coded: DataFrame, candidates: list[Candidate], one_in: int) -> DataFrame:
+    """The groups of all candidates, each by its number."""
+    ddl = "n int, left1 long, left2 long, low long, high long"
+    sharing: dict[tuple[int, ...], dict[int, Candidate]] = {}
+    for n, candidate in enumerate(candidates):
+        sharing.setdefault(candidate[0][:1], {})[n] = candidate
+    parts, others = [], {}
+    for shared, some in sharing.items():
+        used = [*shared, *sorted({c for columns, targets in some.values() for c in columns + targets} - set(shared))]
+        # Sorting moves the codes in use of each row, and groups of unsorted rows move five numbers per candidate.
+        if one_in > 1 or not shared or len(used) >= 5 * len(some):
+            others |= some
+            continue
+        place = {c: i for i, c in enumerate(used)}
+        placed = {n: (tuple(place[c] for c in columns), tuple(place[c] for c in targets)) for n, (columns, targets) in some.items()}
+        # The second key lets several tasks share the rows of a frequent value.
+        rows = (coded.select(F.array(*[F.get("codes", F.lit(c)) for c in used]).alias("codes"), F.xxhash64("codes").alias("row"))
+                .orderBy(F.get("codes", F.lit(0)), "row").select("codes"))
+        parts.append(rows.mapInArrow(_groups(placed, sorted_rows=True), ddl))
+    if others:
+        parts.append(coded.mapInArrow(_groups(others, one_in), ddl))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def _holding(coded: DataFrame, candidates: list[Candidate], one_in: int = 1) -> set[Candidate]:
     """The candidates that hold for all rows, or for one in so many groups of rows that agree in their columns."""
     held: set[Candidate] = set()
     for start in range(0, len(candidates), AT_ONCE):
         part = candidates[start: start + AT_ONCE]
-        found = coded.mapInArrow(_groups(part, one_in), "n int, left1 long, left2 long, low long, high long")
-        groups = found.groupBy("n", "left1", "left2").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        groups = _found(coded, part, one_in).groupBy("n", "left1", "left2").agg(F.min("low").alias("low"), F.max("high").alias("high"))
         broken = {r["n"] for r in groups.filter("low <> high").select("n").distinct().collect()}
         held |= {c for i, c in enumerate(part) if i not in broken}
     return held
@@ -111,8 +154,7 @@ def _holding(coded: DataFrame, candidates: list[Candidate], one_in: int = 1) ->
 def _likely(coded: DataFrame, candidates: list[Candidate], everything: tuple[int, ...]) -> list[Candidate]:
     """The candidates without the targets that a share of the groups refutes."""
     single = [(columns, t) for columns, targets in candidates for t in ([targets] if targets == everything else [(t,) for t in targets])]
-    for one_in in TRIED:
-        single = sorted(_holding(coded, single, one_in))
+    single = sorted(_holding(coded, single, TRIED))
     still: dict[tuple[int, ...], list[int]] = {}
     for columns, targets in single:
         if targets != everything:
@@ -129,12 +171,14 @@ def keys_and_dependencies(rows: DataFrame, most: int = 3) -> tuple[list[tuple[st
     sample = _sample(coded, len(names))
     everything = tuple(range(len(names)))
     varied = set(everything) - {target for _, (target,) in _holding(coded, [((), (t,)) for t in everything])}
+    # Those with most different values come first, since sorting by them leaves the smallest groups.
+    ranked = sorted(varied, key=lambda c: (-sample[:, c].max(initial=0), c))
     keys: list[tuple[int, ...]] = []
     found: dict[int, list[set[int]]] = {t: [] for t in varied}
     for size in range(1, most + 1):
         candidates = []
         # A column with a single value can always be left out.
-        for columns in combinations(sorted(varied), size):
+        for columns in combinations(ranked, size):
             if not any(set(k) <= set(columns) for k in keys):
                 key, targets = _open_targets(sample, columns)
                 still = tuple(t for t in sorted(varied - set(columns))
@@ -151,7 +195,7 @@ def keys_and_dependencies(rows: DataFrame, most: int = 3) -> tuple[list[tuple[st
                 for target in targets:
                     found[target].append(set(columns))
     named = [(tuple(names[c] for c in sorted(columns)), names[t]) for t, sets in found.items() for columns in sets]
-    return [tuple(names[c] for c in k) for k in keys], named
+    return [tuple(names[c] for c in sorted(k)) for k in keys], named
 
 
 def references(rows: DataFrame, parents: dict[str, DataFrame], key: str = "id", least: float = 0.99) -> list[tuple[str, str]]:
