@@ -43,6 +43,14 @@ def test_each_table_is_scanned_once_and_only_digests_are_shuffled(spark, sf001):
     assert not any("order_id" in c for c in shuffled_columns(compared))
 
 
+def test_current_rows_of_the_replica_are_shuffled_once(spark, sf001):
+    """Older versions and copies go in one shuffle by key; copies and rows without a cursor or key count once."""
+    assert len(shuffled_columns(drift.replica_digests(tables.visit_target(spark, sf001)))) == 1
+    target = visits(spark, [("a", 1, 5), ("a", 1, 5), ("a", 2, 5), ("a", 1, 4), ("b", 1, None), ("b", 1, None), (None, 1, 1), (None, 1, 1)])
+    found = [r["id"] for r in drift.replica_digests(target).collect()]
+    assert sorted(found, key=str) == [None, "a", "a", "b"]
+
+
 def test_only_ranges_that_differ_are_compared_by_key(spark, sf0001):
     source = tables.visit_source(spark, sf0001)
     replica = fill_nulls(source, VISITS)

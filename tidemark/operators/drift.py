@@ -37,23 +37,27 @@ def filled_source(source: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
 
 
 def _digested(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
-    """Each different row as its key, a 128-bit digest of all columns, and the columns in ``keep``."""
+    """Each row as its key, a 128-bit digest of all columns, and the columns in ``keep``."""
     nulls = reduce(lambda a, b: a + b, [F.when(F.col(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(0)
                                         for i, c in enumerate(spec.columns)])  # hashes pass over NULLs
     values = [F.col(f"`{c}`") for c in spec.columns]
     return rows.select(F.col(spec.key[0]), *keep, F.xxhash64(F.lit(1), nulls, *values).alias("_d1"),
-                       F.xxhash64(F.lit(2), nulls, *values).alias("_d2")).distinct()
+                       F.xxhash64(F.lit(2), nulls, *values).alias("_d2"))
 
 
 def source_digests(source: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """Keys and digests of the source rows as the replica would hold them."""
-    return _digested(fill_nulls(source, spec), spec)
+    return _digested(fill_nulls(source, spec), spec).distinct()
 
 
 def replica_digests(target: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
-    """Keys and digests of the replica's current rows.  A rank cuts older versions inside the map tasks."""
+    """Keys and digests of the replica's current rows.
+
+    A rank cuts older versions inside the map tasks.  Copies go after it, when the rows of a key already lie together.
+    """
     newest = Window.partitionBy(spec.key[0]).orderBy(F.col(spec.updated).desc_nulls_last())
-    return _digested(target, spec, spec.updated).withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").drop("_rank", spec.updated)
+    ranked = _digested(target, spec, spec.updated).withColumn("_rank", F.rank().over(newest))
+    return ranked.filter("_rank = 1").drop("_rank", spec.updated).distinct()
 
 
 def _status(source: DataFrame, current: DataFrame, key: str) -> DataFrame:
